@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType, TimestampNTZType
 
-from tidemart.functions.dates import date_from_parts
 from tidemart.operators.joins import lookup_join
 from tidemart.schemas import BRONZE_SCHEMAS, FEED_TABLES
 
@@ -46,34 +45,35 @@ def _fields(line: Column) -> Column:
     return F.split(F.regexp_replace(line, "\r$", ""), ",", -1)
 
 
-def _text_date(raw: Column) -> Column:
-    y = F.substring(raw, 1, 4).cast("int")
-    m = F.substring(raw, 6, 2).cast("int")
-    d = F.substring(raw, 9, 2).cast("int")
-    return date_from_parts(y, m, d)
-
-
 def convert(raw: Column, dtype: DataType) -> tuple[Column, Column]:
-    """(value, ok) for one text field: NULL when empty; ``ok`` is false when a non-empty field fails."""
+    """(value, ok) for one text field: NULL when empty; ``ok`` is false when a non-empty field fails.
+
+    Dates are parsed strictly (``2001-02-30`` fails). ``ok`` is derived from a
+    small expression so that a whole feed's checks stay within one compiled
+    method.
+    """
     empty = raw == F.lit("")
     if isinstance(dtype, StringType):
         return F.when(~empty, raw), F.lit(True)
     if isinstance(dtype, (IntegerType, LongType)):
-        value = F.when(raw.rlike(_INT_RE), raw.try_cast(dtype))
+        parsed = F.when(raw.rlike(_INT_RE), raw.try_cast(dtype))
+        value = parsed
     elif isinstance(dtype, DateType):
-        value = F.when(raw.rlike(_DATE_RE), _text_date(raw))
+        parsed = F.when(raw.rlike(_DATE_RE), F.try_to_date(raw, "yyyy-MM-dd"))
+        value = parsed
     elif isinstance(dtype, TimestampNTZType):
         hh = F.substring(raw, 12, 2).cast("int")
         mi = F.substring(raw, 15, 2).cast("int")
         ss = F.substring(raw, 18, 2).cast("int")
         has_time = F.length(raw) > 10
-        time_ok = ~has_time | (hh.between(0, 23) & mi.between(0, 59) & ss.between(0, 59))
-        day = F.when(raw.rlike(_TS_RE) & time_ok, _text_date(raw))
+        time_ok = ~has_time | ((hh <= 23) & (mi <= 59) & (ss <= 59))
+        parsed = F.when(raw.rlike(_TS_RE) & time_ok,
+                        F.try_to_date(F.substring(raw, 1, 10), "yyyy-MM-dd"))
         seconds = F.when(has_time, hh * 3600 + mi * 60 + ss).otherwise(F.lit(0))
-        value = F.timestamp_add("SECOND", seconds, day.cast("timestamp_ntz"))
+        value = F.timestamp_add("SECOND", seconds, parsed.cast("timestamp_ntz"))
     else:
         raise TypeError(f"unsupported feed column type {dtype}")
-    return F.when(~empty, value), empty | value.isNotNull()
+    return F.when(~empty, value), empty | parsed.isNotNull()
 
 
 _FIELDS = "__fields"
