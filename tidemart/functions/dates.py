@@ -6,27 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def date_from_parts(y: Column, m: Column, d: Column) -> Column:
-    """The calendar date of integer parts, or NULL when they name no real day.
+def date_from_yyyymmdd(v: str | Column) -> Column:
+    """An integer ``yyyymmdd`` as a date; NULL for NULL, 0, not eight digits, or no such day.
 
-    Inputs are clamped before ``make_date`` so that no row can raise under ANSI
-    mode; the validity test decides whether the result is kept.
+    Spark's date parser is strict (``20010230`` gives NULL) and ``try_to_date``
+    never raises, so the rule holds with ANSI mode on or off.
     """
-    ok_ym = y.between(1, 9999) & m.between(1, 12)
-    first = F.make_date(F.when(ok_ym, y).otherwise(F.lit(2000)),
-                        F.when(ok_ym, m).otherwise(F.lit(1)), F.lit(1))
-    valid = ok_ym & (d >= F.lit(1)) & (d <= F.dayofmonth(F.last_day(first)))
-    return F.when(valid, F.date_add(first, (F.when(valid, d).otherwise(F.lit(1)) - F.lit(1)).cast("int")))
-
-
-def date_from_yyyymmdd(v: str | Column) -> Column:
-    """An integer ``yyyymmdd`` as a date; NULL for NULL, 0, not eight digits, or no such day."""
     v = F.col(v) if isinstance(v, str) else v
-    v = v.cast("bigint")
-    y = F.call_function("div", v, F.lit(10000)).cast("int")
-    m = (F.call_function("div", v, F.lit(100)) % 100).cast("int")
-    d = (v % 100).cast("int")
-    return F.when(v.between(10000000, 99999999), date_from_parts(y, m, d))
+    return F.when(v.between(10000000, 99999999), F.try_to_date(v.cast("string"), "yyyyMMdd"))
 
 
 def months_between_calendar(start: Column, end: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,17 +40,20 @@ def surrogate_keys(df: DataFrame, order: Sequence[Column], name: str,
     A global ``row_number`` would move every row into one task. Instead rows
     are range-partitioned on the order and sorted within partitions; a reliable
     checkpoint fixes that layout (range bounds are sampled, so they must not be
-    recomputed); per-partition row counts give each partition its offset, and
+    recomputed; the layout is persisted while it is checkpointed so that it is
+    computed once); per-partition row counts give each partition its offset, and
     each row's key is its offset plus its position in the partition. Only one
     number per partition reaches the driver.
     """
     checkpoint_dir(df.sparkSession)
     n = num_partitions or shuffle_partitions(df.sparkSession)
     pos = "__pos"
-    laid_out = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn(pos, F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    staged = (df.repartitionByRange(n, *order)
+              .sortWithinPartitions(*order)
+              .withColumn(pos, F.monotonically_increasing_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    laid_out = staged.checkpoint(eager=True)
+    staged.unpersist()
     part = F.shiftright(F.col(pos), _PARTITION_SHIFT).cast("int")
     counts = {r[0]: r[1] for r in laid_out.groupBy(part.alias("p")).count().collect()}
     offsets, running = [], 0

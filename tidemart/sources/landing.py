@@ -31,70 +31,71 @@ from tidemart.schemas import BRONZE_SCHEMAS, FEED_TABLES
 # A file with more bad lines than this loads nothing.
 MAX_BAD_LINES = 10
 
-_INT_RE = r"^-?[0-9]+$"
-_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+
+
+FEED_PATTERN = r"([^/]*)_[0-9]{8}_[^/]*$"
 
 
 def feed_of(file_name: Column) -> Column:
     """The feed named by a delivered file: the base name's part before ``_<yyyymmdd>_``."""
-    return F.regexp_extract(file_name, r"([^/]*)_[0-9]{8}_[^/]*$", 1)
+    return F.regexp_extract(file_name, FEED_PATTERN, 1)
 
 
-def _fields(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, "\r$", ""), ",", -1)
+# The parsing rules are written as Spark SQL expression text and handed to
+# ``selectExpr`` in one call per projection: one expression per field, built
+# from the declared bronze schemas.
 
+_FIELDS = "__fields"
+_SPLIT_SQL = f"split(regexp_replace(line, '\\r$', ''), ',', -1) AS {_FIELDS}"
+_FEED_SQL = f"regexp_extract(file_name, '{FEED_PATTERN}', 1) AS feed"
+_INT_SQL = "'^-?[0-9]+$'"
+_DATE_SQL = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}$'"
+_TS_SQL = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$'"
 
-def convert(raw: Column, dtype: DataType) -> tuple[Column, Column]:
-    """(value, ok) for one text field: NULL when empty; ``ok`` is false when a non-empty field fails.
 
-    Dates are parsed strictly (``2001-02-30`` fails). ``ok`` is derived from a
-    small expression so that a whole feed's checks stay within one compiled
-    method.
-    """
-    empty = raw == F.lit("")
+def _parsed_sql(raw: str, dtype: DataType) -> str | None:
+    """SQL for a non-empty field converted to ``dtype`` (NULL when it does not convert)."""
     if isinstance(dtype, StringType):
-        return F.when(~empty, raw), F.lit(True)
+        return None
     if isinstance(dtype, (IntegerType, LongType)):
-        parsed = F.when(raw.rlike(_INT_RE), raw.try_cast(dtype))
-        value = parsed
-    elif isinstance(dtype, DateType):
-        parsed = F.when(raw.rlike(_DATE_RE), F.try_to_date(raw, "yyyy-MM-dd"))
-        value = parsed
-    elif isinstance(dtype, TimestampNTZType):
-        hh = F.substring(raw, 12, 2).cast("int")
-        mi = F.substring(raw, 15, 2).cast("int")
-        ss = F.substring(raw, 18, 2).cast("int")
-        has_time = F.length(raw) > 10
-        time_ok = ~has_time | ((hh <= 23) & (mi <= 59) & (ss <= 59))
-        parsed = F.when(raw.rlike(_TS_RE) & time_ok,
-                        F.try_to_date(F.substring(raw, 1, 10), "yyyy-MM-dd"))
-        seconds = F.when(has_time, hh * 3600 + mi * 60 + ss).otherwise(F.lit(0))
-        value = F.timestamp_add("SECOND", seconds, parsed.cast("timestamp_ntz"))
-    else:
-        raise TypeError(f"unsupported feed column type {dtype}")
-    return F.when(~empty, value), empty | parsed.isNotNull()
-
+        return f"CASE WHEN {raw} RLIKE {_INT_SQL} THEN try_cast({raw} AS {dtype.simpleString()}) END"
+    if isinstance(dtype, DateType):
+        return f"CASE WHEN {raw} RLIKE {_DATE_SQL} THEN try_to_date({raw}, 'yyyy-MM-dd') END"
+    if isinstance(dtype, TimestampNTZType):
+        time_ok = (f"(length({raw}) = 10 OR (int(substr({raw}, 12, 2)) <= 23 AND int(substr({raw}, 15, 2)) <= 59"
+                   f" AND int(substr({raw}, 18, 2)) <= 59))")
+        return (f"CASE WHEN {raw} RLIKE {_TS_SQL} AND {time_ok} "
+                f"THEN try_to_date(substr({raw}, 1, 10), 'yyyy-MM-dd') END")
+    raise TypeError(f"unsupported feed column type {dtype}")
+
+
+def _value_sql(raw: str, dtype: DataType) -> str:
+    """SQL for the typed value of a field: NULL when empty."""
+    if isinstance(dtype, StringType):
+        return f"CASE WHEN {raw} <> '' THEN {raw} END"
+    parsed = _parsed_sql(raw, dtype)
+    if isinstance(dtype, TimestampNTZType):
+        secs = (f"CASE WHEN length({raw}) > 10 THEN int(substr({raw}, 12, 2)) * 3600"
+                f" + int(substr({raw}, 15, 2)) * 60 + int(substr({raw}, 18, 2)) ELSE 0 END")
+        parsed = f"timestampadd(SECOND, {secs}, CAST({parsed} AS TIMESTAMP_NTZ))"
+    return f"CASE WHEN {raw} <> '' THEN {parsed} END"
 
-_FIELDS = "__fields"
 
+def _reason_sql(table: str) -> str:
+    """SQL giving ``field_count``, ``conversion`` or NULL (good) for a line of ``table``'s feed."""
+    fields = BRONZE_SCHEMAS[table].fields
+    checks = []
+    for i, f in enumerate(fields):
+        parsed = _parsed_sql(f"{_FIELDS}[{i}]", f.dataType)
+        if parsed is not None:
+            checks.append(f"({_FIELDS}[{i}] <> '' AND ({parsed}) IS NULL)")
+    bad = " OR ".join(checks) if checks else "FALSE"
+    return (f"CASE WHEN size({_FIELDS}) <> {len(fields)} THEN 'field_count' "
+            f"WHEN {bad} THEN 'conversion' END")
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add the split fields as their own column, computed once per line."""
-    return lines.withColumn(_FIELDS, _fields(F.col("line")))
 
-
-def _feed_parse(fields: Column, table: str) -> tuple[Column, list[Column]]:
-    """(reason, typed values) for lines of one feed; reason is NULL for a good line."""
-    schema = BRONZE_SCHEMAS[table]
-    values, ok = [], None
-    for i, field in enumerate(schema.fields):
-        v, good = convert(F.get(fields, i), field.dataType)
-        values.append(v.cast(field.dataType).alias(field.name))
-        ok = good if ok is None else ok & good
-    reason = (F.when(F.size(fields) != F.lit(len(schema.fields)), F.lit("field_count"))
-              .when(~ok, F.lit("conversion")))
-    return reason, values
+def _lines_with_fields(landing: DataFrame) -> DataFrame:
+    return landing.where("line_no > 1").selectExpr("file_name", "line_no", "line", _FEED_SQL, _SPLIT_SQL)
 
 
 def classify_lines(landing: DataFrame, feeds: dict[str, str] = FEED_TABLES) -> DataFrame:
@@ -102,15 +103,9 @@ def classify_lines(landing: DataFrame, feeds: dict[str, str] = FEED_TABLES) -> D
 
     Reasons are ``field_count``, ``conversion`` and ``unknown_feed``.
     """
-    lines = _with_fields(landing.where(F.col("line_no") > 1).withColumn("feed", feed_of(F.col("file_name"))))
-    fields = F.col(_FIELDS)
-    reason = None
-    for feed, table in feeds.items():
-        r, _ = _feed_parse(fields, table)
-        reason = (F.when(F.col("feed") == F.lit(feed), r) if reason is None
-                  else reason.when(F.col("feed") == F.lit(feed), r))
-    reason = reason.otherwise(F.lit("unknown_feed"))
-    return lines.select("file_name", "line_no", "feed", "line", reason.alias("reason"))
+    branches = " ".join(f"WHEN '{feed}' THEN {_reason_sql(table)}" for feed, table in feeds.items())
+    reason = f"CASE feed {branches} ELSE 'unknown_feed' END AS reason"
+    return _lines_with_fields(landing).selectExpr("file_name", "line_no", "feed", "line", reason)
 
 
 def file_status(landing: DataFrame, max_errors: int = MAX_BAD_LINES) -> DataFrame:
@@ -151,14 +146,15 @@ def rejected_lines(landing: DataFrame, max_errors: int = MAX_BAD_LINES) -> DataF
 def ingest_feed(landing: DataFrame, feed: str, max_errors: int = MAX_BAD_LINES) -> DataFrame:
     """Typed rows of the good lines of one feed's loaded files: file_name, line_no, then the columns."""
     table = FEED_TABLES[feed]
-    lines = _with_fields(landing.where(F.col("line_no") > 1)
-                         .where(feed_of(F.col("file_name")) == F.lit(feed)))
-    reason, values = _feed_parse(F.col(_FIELDS), table)
-    parsed = lines.select("file_name", "line_no", reason.alias("reason"), *values)
+    schema = BRONZE_SCHEMAS[table]
+    lines = _lines_with_fields(landing).where(F.col("feed") == F.lit(feed))
+    values = [f"{_value_sql(f'{_FIELDS}[{i}]', fld.dataType)} AS {fld.name}"
+              for i, fld in enumerate(schema.fields)]
+    parsed = lines.selectExpr("file_name", "line_no", f"{_reason_sql(table)} AS reason", *values)
     failed = _failed_files(parsed, max_errors)
     good = lookup_join(parsed.where(F.col("reason").isNull()), failed, "file_name", "__failed_file",
                        how="left_anti")
-    return good.select("file_name", "line_no", *BRONZE_SCHEMAS[table].fieldNames())
+    return good.select("file_name", "line_no", *schema.fieldNames())
 
 
 def landing_lines_from_files(spark: SparkSession, root: str, patterns: Sequence[str] = ("*/*.csv",)) -> DataFrame:

@@ -21,10 +21,29 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a source that has fewer splits than the cluster has cores over all cores.
+
+    A table stored as one large Parquet row group is read by a single task, and
+    every narrow operator after the scan would run in that task. Large tables
+    come in many splits, so for them this returns the scan unchanged and adds
+    no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_parquet_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its declared schema."""
     schema = LANDING_LINES if name == "landing_lines" else BRONZE_SCHEMAS[name]
-    return conform(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"), schema)
+    df = conform(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"), schema)
+    return spread(df) if name in SPREAD_TABLES else df
+
+
+# Tables large enough that a single-split copy is worth spreading before the work on it.
+SPREAD_TABLES = ("crm_sales_details", "landing_lines")
 
 
 def read_bronze(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
