@@ -162,7 +162,9 @@ def landing_lines_from_files(spark: SparkSession, root: str, patterns: Sequence[
 
     ``file_name`` is the file's folder and name (``source_crm/<file>.csv``). Files are read as text split
     on ``\\n`` only, so a carriage return stays on its line for the parser to
-    remove. Line numbers are exact even when a large file is split across
+    remove; a leading byte-order mark is dropped by the reader, and as it can
+    only precede the header line, no data line changes. Line numbers are
+    exact even when a large file is split across
     tasks: each split's lines are counted, the counts are prefix-summed per
     file (one row per split), and each line adds its position in its split.
     """
