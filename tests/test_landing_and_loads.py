@@ -39,10 +39,11 @@ def test_line_rules(spark):
              "-7,CU7,K,L,S,M,2001-1-01"]            # date not yyyy-MM-dd
     df = landing(spark, {"source_crm/cust_info_20020101_1.csv": lines,
                          "source_crm/mystery_20020101_1.csv": ["h", "x"]})
-    rejected = {(r.file_name.split("_")[0].split("/")[1], r.line_no): r.reason for r in L.rejected_lines(df).collect()}
-    assert rejected == {("cust", 3): "field_count", ("cust", 4): "field_count", ("cust", 5): "field_count",
-                        ("cust", 6): "conversion", ("cust", 7): "conversion", ("cust", 8): "conversion",
-                        ("cust", 9): "conversion", ("mystery", 2): "unknown_feed"}
+    rejected = {(r.feed, r.line_no): r.reason for r in L.rejected_lines(df).collect()}
+    assert rejected == {("cust_info", 3): "field_count", ("cust_info", 4): "field_count",
+                        ("cust_info", 5): "field_count", ("cust_info", 6): "conversion",
+                        ("cust_info", 7): "conversion", ("cust_info", 8): "conversion",
+                        ("cust_info", 9): "conversion", ("mystery", 2): "unknown_feed"}
     good = L.ingest_feed(df, "cust_info").collect()
     assert [(r.line_no, r.cst_id, r.cst_firstname, r.cst_lastname, r.cst_gndr, r.cst_create_date) for r in good] == [
         (2, 1, " Ann ", None, "F", D(2001, 2, 28))]
