@@ -1,0 +1,7 @@
+"""Streaming: none.
+
+The warehouse is a snapshot: every load replaces whole tables from the
+latest delivery, and no query depends on arrival order, watermarks or state
+kept between loads. Continuous operation is a scheduled ``warehouse_refresh``
+per delivery rather than a streaming query.
+"""
