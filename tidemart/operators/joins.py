@@ -44,10 +44,12 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
 
 def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 how: str = "left", broadcast_rows: int = BROADCAST_ROW_LIMIT,
-                hot_share: float = HOT_KEY_SHARE) -> DataFrame:
+                hot_share: float = HOT_KEY_SHARE, left_unique: bool = False) -> DataFrame:
     """Equi-join ``left`` (large) to ``right`` (a dimension) on one column.
 
-    ``how`` is ``left``, ``left_anti`` or ``left_semi``. The right key column is
+    ``how`` is ``left``, ``left_anti`` or ``left_semi``. ``left_unique`` says the
+    left side has one row per key (an aggregate), so no key can be hot and
+    the search for hot keys is skipped. The right key column is
     dropped from the result of a left join. Row multiplicity is preserved: a
     left row matching two right rows appears twice.
     """
@@ -67,7 +69,7 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     elif how == "left_semi":
         nulls = None
     rest = left.where(lk.isNotNull())
-    hot = hot_keys(rest, left_key, hot_share)
+    hot = [] if left_unique else hot_keys(rest, left_key, hot_share)
     parts: list[DataFrame] = [] if nulls is None else [nulls]
     if hot:
         hot_right = r.where(F.col(rk).isin(hot))

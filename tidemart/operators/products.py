@@ -60,7 +60,7 @@ def sales_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Total sales per category over all lines, undated ones included; no category is a NULL row."""
     per_key = fact.groupBy("product_key").agg(F.sum("sales_amount").alias("total_sales"))
     cats = products.select(F.col("product_key").alias("__pk"), "category")
-    return (lookup_join(per_key, cats, "product_key", "__pk")
+    return (lookup_join(per_key, cats, "product_key", "__pk", left_unique=True)
             .groupBy("category").agg(F.sum("total_sales").alias("total_sales")))
 
 

@@ -94,7 +94,7 @@ def report_customers(fact: DataFrame, customers: DataFrame, as_of: dt.date) -> D
     )
     attrs = customers.select(F.col("customer_key").alias("__ck"), "customer_number",
                              "first_name", "last_name", "birthdate")
-    j = lookup_join(per_key, attrs, "customer_key", "__ck")
+    j = lookup_join(per_key, attrs, "customer_key", "__ck", left_unique=True)
     age = age_at(F.col("birthdate"), as_of)
     lifespan = months_between_calendar(F.col("first_order"), F.col("last_order"))
     out = j.select(
@@ -134,7 +134,7 @@ def report_products(fact: DataFrame, products: DataFrame, as_of: dt.date) -> Dat
     )
     attrs = products.select(F.col("product_key").alias("__pk"), "product_name", "category",
                             "subcategory", "cost")
-    j = lookup_join(per_key, attrs, "product_key", "__pk")
+    j = lookup_join(per_key, attrs, "product_key", "__pk", left_unique=True)
     lifespan = months_between_calendar(F.col("first_sale"), F.col("last_sale_date"))
     j = j.withColumn("lifespan", lifespan)
     return j.select(

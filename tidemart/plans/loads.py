@@ -56,8 +56,9 @@ def bronze_load(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
     rows_loaded, rejected_lines, seconds``.
     """
     started = time.perf_counter()
+    status = L.file_status(landing, max_errors).persist()
     per_feed = {r["feed"]: r for r in (
-        L.file_status(landing, max_errors).groupBy("feed")
+        status.groupBy("feed")
         .agg(F.count(F.lit(1)).alias("files"),
              F.count(F.when(F.col("status") == "failed", 1)).alias("failed_files"),
              F.sum("bad_lines").alias("rejected_lines"))
@@ -65,9 +66,10 @@ def bronze_load(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
     run_id = warehouse.new_run_id()
     writes: dict[str, TableWrite] = {}
     for feed, table in FEED_TABLES.items():
-        rows = conform(L.ingest_feed(landing, feed, max_errors), BRONZE_SCHEMAS[table])
+        rows = conform(L.ingest_feed(landing, feed, max_errors, status), BRONZE_SCHEMAS[table])
         writes[table] = warehouse.write("bronze", table, rows, run_id)
-    rejects = warehouse.write(QUARANTINE, "landing_rejects", L.rejected_lines(landing, max_errors), run_id)
+    rejects = warehouse.write(QUARANTINE, "landing_rejects", L.rejected_lines(landing, max_errors, status), run_id)
+    status.unpersist()
     warehouse.commit("bronze", run_id, writes.values())
     warehouse.commit(QUARANTINE, run_id, [rejects])
     log.info("bronze load took %.2fs", time.perf_counter() - started)

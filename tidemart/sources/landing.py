@@ -133,25 +133,41 @@ def _failed_files(classified: DataFrame, max_errors: int) -> DataFrame:
             .select(F.col("file_name").alias("__failed_file")))
 
 
-def rejected_lines(landing: DataFrame, max_errors: int = MAX_BAD_LINES) -> DataFrame:
-    """Every bad data line with its file, line number, feed, text, reason and whether its file failed."""
+def failed_files(status: DataFrame) -> DataFrame:
+    """The files of a :func:`file_status` result that load nothing (column ``__failed_file``)."""
+    return status.where(F.col("status") == F.lit("failed")).select(F.col("file_name").alias("__failed_file"))
+
+
+def rejected_lines(landing: DataFrame, max_errors: int = MAX_BAD_LINES,
+                   status: DataFrame | None = None) -> DataFrame:
+    """Every bad data line with its file, line number, feed, text, reason and whether its file failed.
+
+    ``status``, the :func:`file_status` of the same lines, may be passed in to
+    avoid classifying the lines a second time.
+    """
     classified = classify_lines(landing)
     bad = classified.where(F.col("reason").isNotNull())
-    failed = _failed_files(classified, max_errors).withColumn("__flag", F.lit(True))
+    failed = (failed_files(status) if status is not None
+              else _failed_files(classified, max_errors)).withColumn("__flag", F.lit(True))
     flagged = lookup_join(bad, failed, "file_name", "__failed_file")
     return flagged.select("file_name", "line_no", "feed", "line", "reason",
                           F.coalesce(F.col("__flag"), F.lit(False)).alias("file_failed"))
 
 
-def ingest_feed(landing: DataFrame, feed: str, max_errors: int = MAX_BAD_LINES) -> DataFrame:
-    """Typed rows of the good lines of one feed's loaded files: file_name, line_no, then the columns."""
+def ingest_feed(landing: DataFrame, feed: str, max_errors: int = MAX_BAD_LINES,
+                status: DataFrame | None = None) -> DataFrame:
+    """Typed rows of the good lines of one feed's loaded files: file_name, line_no, then the columns.
+
+    ``status``, the :func:`file_status` of the same lines, may be passed in so
+    that the failed files are not recomputed for every feed.
+    """
     table = FEED_TABLES[feed]
     schema = BRONZE_SCHEMAS[table]
     lines = _lines_with_fields(landing).where(F.col("feed") == F.lit(feed))
     values = [f"{_value_sql(f'{_FIELDS}[{i}]', fld.dataType)} AS {fld.name}"
               for i, fld in enumerate(schema.fields)]
     parsed = lines.selectExpr("file_name", "line_no", f"{_reason_sql(table)} AS reason", *values)
-    failed = _failed_files(parsed, max_errors)
+    failed = failed_files(status) if status is not None else _failed_files(parsed, max_errors)
     good = lookup_join(parsed.where(F.col("reason").isNull()), failed, "file_name", "__failed_file",
                        how="left_anti")
     return good.select("file_name", "line_no", *schema.fieldNames())
