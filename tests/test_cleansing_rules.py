@@ -121,3 +121,18 @@ def test_silver_keeps_every_sales_row_and_takes_no_shuffle(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert F is not None
+
+
+def test_future_dates_drop_or_blank(spark):
+    rows = [("CU1", AS_OF, "F"), ("CU2", D(2002, 1, 2), "M"), ("CU3", None, "M")]
+    df = spark.createDataFrame(rows, ERP_CUST_AZ12)
+    assert [r.cid for r in S.screen_future_dates(df, "bdate", AS_OF).collect()] == ["CU1"]
+    kept = [(r.cid, r.bdate) for r in S.screen_future_dates(df, "bdate", AS_OF, "null").collect()]
+    assert kept == [("CU1", AS_OF), ("CU2", None), ("CU3", None)]
+    assert S.silver_demographics(df, AS_OF, "null").count() == 3
+
+
+def test_audit_stamp_is_one_value(spark):
+    stamped = S.audit_stamp(spark.range(4), dt.datetime(2002, 1, 1, 12, 30))
+    assert stamped.schema["dwh_create_date"].dataType.simpleString() == "timestamp_ntz"
+    assert {r.dwh_create_date for r in stamped.collect()} == {dt.datetime(2002, 1, 1, 12, 30)}

@@ -57,6 +57,31 @@ def silver_customers(crm_cust_info: DataFrame) -> DataFrame:
     )
 
 
+def derive_end_dates(df: DataFrame, key: str, start: str, tie: str, name: str) -> DataFrame:
+    """Add ``name``: the day before the next version of the same ``key`` starts; NULL for the last.
+
+    Versions are ordered by ``start`` (NULL first) then ``tie``. The window is
+    partitioned by the key, so each product's few versions meet in one task.
+    """
+    w = Window.partitionBy(key).orderBy(F.col(start).asc_nulls_first(), F.col(tie).asc_nulls_first())
+    return df.withColumn(name, F.date_sub(F.lead(F.col(start).cast("date")).over(w), 1))
+
+
+def screen_future_dates(df: DataFrame, col: str, as_of: dt.date, mode: str = "drop") -> DataFrame:
+    """Screen dates after ``as_of``: ``drop`` keeps rows dated up to ``as_of`` (NULL dates go too);
+    ``null`` keeps every row and blanks the later dates."""
+    if mode == "drop":
+        return df.where(F.col(col) <= F.lit(as_of))
+    if mode == "null":
+        return df.withColumn(col, F.when(F.col(col) <= F.lit(as_of), F.col(col)))
+    raise ValueError(f"unknown mode {mode!r}")
+
+
+def audit_stamp(df: DataFrame, loaded_at: dt.datetime, name: str = "dwh_create_date") -> DataFrame:
+    """Add the load time as a last ``TIMESTAMP_NTZ`` column, equal for every row."""
+    return df.withColumn(name, F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz"))
+
+
 def silver_products(crm_prd_info: DataFrame) -> DataFrame:
     """Split the key, fill cost, decode the line and derive end dates from the next version.
 
@@ -64,10 +89,8 @@ def silver_products(crm_prd_info: DataFrame) -> DataFrame:
     version of the same raw key starts (versions ordered by start, NULL first,
     then ``prd_id``); the last version stays open.
     """
-    w = Window.partitionBy("prd_key").orderBy(F.col("prd_start_dt").asc_nulls_first(),
-                                              F.col("prd_id").asc_nulls_first())
-    next_start = F.lead(F.col("prd_start_dt").cast("date")).over(w)
-    return crm_prd_info.select(
+    ended = derive_end_dates(crm_prd_info.drop("prd_end_dt"), "prd_key", "prd_start_dt", "prd_id", "__end")
+    return ended.select(
         "prd_id",
         C.category_id("prd_key").alias("cat_id"),
         C.product_number("prd_key").alias("prd_key"),
@@ -75,7 +98,7 @@ def silver_products(crm_prd_info: DataFrame) -> DataFrame:
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         C.decode("prd_line", PRODUCT_LINE).alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        F.date_sub(next_start, 1).alias("prd_end_dt"),
+        F.col("__end").alias("prd_end_dt"),
     )
 
 
@@ -98,9 +121,13 @@ def silver_sales(crm_sales_details: DataFrame) -> DataFrame:
     )
 
 
-def silver_demographics(erp_cust_az12: DataFrame, as_of: dt.date) -> DataFrame:
-    """Strip the NAS prefix, keep rows born by ``as_of`` (NULL dates drop) and decode gender."""
-    return erp_cust_az12.where(F.col("bdate") <= F.lit(as_of)).select(
+def silver_demographics(erp_cust_az12: DataFrame, as_of: dt.date, future_dates: str = "drop") -> DataFrame:
+    """Strip the NAS prefix, screen birth dates after ``as_of`` and decode gender.
+
+    By default rows born after ``as_of`` or without a birth date are dropped;
+    ``future_dates="null"`` keeps them and blanks the later dates instead.
+    """
+    return screen_future_dates(erp_cust_az12, "bdate", as_of, future_dates).select(
         C.strip_prefix("cid", ERP_ID_PREFIX).alias("cid"),
         "bdate",
         C.decode("gen", ERP_GENDER).alias("gen"),

@@ -57,9 +57,14 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     return surrogate_keys(rows, order, "customer_key").select(*DIM_CUSTOMER_COLUMNS)
 
 
+def current_versions(df: DataFrame, end: str = "prd_end_dt") -> DataFrame:
+    """Versions that have no end date, i.e. are current."""
+    return df.where(F.col(end).isNull())
+
+
 def current_product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions (no end date) with their category attributes, before numbering."""
-    current = products.where(F.col("prd_end_dt").isNull())
+    current = current_versions(products)
     cats = categories.select(F.col("id").alias("__cat_id"), "cat", "subcat", "maintenance")
     joined = lookup_join(current, cats, "cat_id", "__cat_id")
     return joined.select(

@@ -94,11 +94,10 @@ def silver_load(spark: SparkSession, bronze: dict[str, DataFrame], warehouse: Wa
     """
     started = time.perf_counter()
     loaded_at = load_timestamp(spark)
-    stamp = F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("dwh_create_date")
     run_id = warehouse.new_run_id()
     writes = []
     for table, df in silver.build_silver(bronze, as_of).items():
-        writes.append(warehouse.write("silver", table, df.select("*", stamp), run_id))
+        writes.append(warehouse.write("silver", table, silver.audit_stamp(df, loaded_at), run_id))
     warehouse.commit("silver", run_id, writes)
     log.info("silver load took %.2fs", time.perf_counter() - started)
     return spark.createDataFrame([(w.table_name, w.rows, w.seconds) for w in writes], SILVER_SUMMARY)
