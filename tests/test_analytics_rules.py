@@ -145,11 +145,19 @@ def test_skew_safe_join_equals_plain_join(spark):
     left = spark.createDataFrame([(i % 3 if i % 10 else None, i) for i in range(300)] + [(7, 999)], "k int, v int")
     right = spark.createDataFrame([(0, "x"), (1, "y"), (1, "y2"), (5, "z")], "k int, w string")
     plain = left.join(right.withColumnRenamed("k", "rk"), F.col("k") == F.col("rk"), "left").drop("rk")
-    split = lookup_join(left, right.withColumnRenamed("k", "rk"), "k", "rk", broadcast_rows=0, hot_share=0.2)
-    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-    anti = lookup_join(left, right.withColumnRenamed("k", "rk"), "k", "rk", how="left_anti", broadcast_rows=0,
-                       hot_share=0.2)
-    assert sorted(r.v for r in anti.collect()) == sorted(r.v for r in left.collect() if r.k is None or r.k in (2, 7))
+    expected_anti = sorted(r.v for r in left.collect() if r.k is None or r.k in (2, 7))
+    expected_semi = sorted(r.v for r in left.collect() if r.k in (0, 1))
+    # 0 rows: plain shuffle join; 3 rows: the hot keys' 3 dimension rows are broadcast on their own.
+    for bound in (0, 3):
+        r = right.withColumnRenamed("k", "rk")
+        split = lookup_join(left, r, "k", "rk", broadcast_rows=bound, hot_share=0.2)
+        assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+        anti = lookup_join(left, r, "k", "rk", how="left_anti", broadcast_rows=bound, hot_share=0.2)
+        assert sorted(x.v for x in anti.collect()) == expected_anti
+        semi = lookup_join(left, r, "k", "rk", how="left_semi", broadcast_rows=bound, hot_share=0.2)
+        assert sorted(x.v for x in semi.collect()) == expected_semi
+    hot_plan = lookup_join(left, right.withColumnRenamed("k", "rk"), "k", "rk", broadcast_rows=3, hot_share=0.2)
+    assert "BroadcastHashJoin" in hot_plan._jdf.queryExecution().executedPlan().toString()
 
 
 def test_orphan_checks_keep_null_keys(spark):

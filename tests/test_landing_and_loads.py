@@ -156,3 +156,21 @@ def test_failed_write_keeps_the_published_table(spark, scratch):
         wh.write("silver", "t_keep", broken, wh.new_run_id())
     assert sorted(r.id for r in spark.table("silver.t_keep").collect()) == [0, 1, 2]
     assert Warehouse(spark, root).published("silver")["t_keep"] == good.path
+
+
+def test_star_without_broadcast_equals_star_with_it(spark, data_dir, monkeypatch):
+    from tidemart.operators import joins
+    from tidemart.operators import reports as R
+
+    folder = os.path.join(data_dir, "sf0.001")
+    st = jobs.build_star(spark, folder)
+    fact_b = [tuple(r) for r in st.fact.collect()]
+    report_b = [tuple(r) for r in R.report_customers(st.fact, st.customers, D(2002, 1, 1)).collect()]
+    # Dimensions above this bound are joined by shuffle, with NULL and hot keys split off.
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 10)
+    from tidemart.operators import star as G
+    G_fact = G.fact_sales(st.silver["crm_sales_details"], st.products, st.customers)
+    fact_s = [tuple(r) for r in G_fact.collect()]
+    report_s = [tuple(r) for r in R.report_customers(G_fact, st.customers, D(2002, 1, 1)).collect()]
+    assert multiset_diff(fact_b, fact_s) == ([], [])
+    assert multiset_diff(report_b, report_s) == ([], [])

@@ -43,18 +43,21 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
 
 
 def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                how: str = "left", broadcast_rows: int = BROADCAST_ROW_LIMIT,
-                hot_share: float = HOT_KEY_SHARE, left_unique: bool = False) -> DataFrame:
+                how: str = "left", broadcast_rows: int | None = None,
+                hot_share: float | None = None, left_unique: bool = False) -> DataFrame:
     """Equi-join ``left`` (large) to ``right`` (a dimension) on one column.
 
     ``how`` is ``left``, ``left_anti`` or ``left_semi``. ``left_unique`` says the
     left side has one row per key (an aggregate), so no key can be hot and
-    the search for hot keys is skipped. The right key column is
+    the search for hot keys is skipped. ``broadcast_rows`` and ``hot_share``
+    default to the module settings at call time. The right key column is
     dropped from the result of a left join. Row multiplicity is preserved: a
     left row matching two right rows appears twice.
     """
     if how not in ("left", "left_anti", "left_semi"):
         raise ValueError(f"unsupported join type {how!r}")
+    broadcast_rows = BROADCAST_ROW_LIMIT if broadcast_rows is None else broadcast_rows
+    hot_share = HOT_KEY_SHARE if hot_share is None else hot_share
     rk = "__rk"
     r = right.withColumnRenamed(right_key, rk)
     cond = F.col(left_key) == F.col(rk)
