@@ -56,8 +56,11 @@ def test_line_rules(spark):
 def test_file_with_more_than_ten_bad_lines_loads_nothing(spark):
     bad = [HEADER] + ["1,CU1,A,B,S,M,2001-01-01"] + ["x"] * 11
     ok = [HEADER] + ["2,CU2,A,B,S,M,2001-01-01"] + ["x"] * 10
-    df = landing(spark, {"source_crm/cust_info_20020101_1.csv": bad, "source_crm/cust_info_20020102_2.csv": ok})
+    df = landing(spark, {"source_crm/cust_info_20020101_1.csv": bad, "source_crm/cust_info_20020102_2.csv": ok,
+                         "source_crm/cust_info_20020103_3.csv": [HEADER]})
     assert [r.cst_id for r in L.ingest_feed(df, "cust_info").collect()] == [2]
+    status = {r.file_name[-5:]: (r.data_lines, r.bad_lines, r.loaded_rows, r.status) for r in L.file_status(df).collect()}
+    assert status == {"1.csv": (12, 11, 0, "failed"), "2.csv": (11, 10, 1, "loaded"), "3.csv": (0, 0, 0, "loaded")}
     failed = {r.file_name: r.file_failed for r in L.rejected_lines(df).collect()}
     assert failed == {"source_crm/cust_info_20020101_1.csv": True, "source_crm/cust_info_20020102_2.csv": False}
 

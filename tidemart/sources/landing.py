@@ -109,15 +109,19 @@ def classify_lines(landing: DataFrame, feeds: dict[str, str] = FEED_TABLES) -> D
 
 
 def file_status(landing: DataFrame, max_errors: int = MAX_BAD_LINES) -> DataFrame:
-    """Per delivered file: feed, data lines, bad lines, rows loaded and ``loaded`` or ``failed``."""
-    files = (landing.select("file_name").distinct()
-             .withColumn("feed", feed_of(F.col("file_name"))))
-    counts = (classify_lines(landing).groupBy("file_name")
-              .agg(F.count(F.lit(1)).alias("data_lines"),
-                   F.count("reason").alias("bad_lines")))
-    stats = lookup_join(files, counts, "file_name", "file_name")
-    data = F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint")
-    bad = F.coalesce(F.col("bad_lines"), F.lit(0)).cast("bigint")
+    """Per delivered file: feed, data lines, bad lines, rows loaded and ``loaded`` or ``failed``.
+
+    One aggregation over all lines (header lines included, so a file with no
+    data lines still appears), combined map-side per file.
+    """
+    branches = " ".join(f"WHEN '{feed}' THEN {_reason_sql(table)}" for feed, table in FEED_TABLES.items())
+    reason = f"CASE WHEN line_no <= 1 THEN NULL ELSE CASE feed {branches} ELSE 'unknown_feed' END END AS reason"
+    lines = landing.selectExpr("file_name", "line_no", _FEED_SQL, _SPLIT_SQL).selectExpr(
+        "file_name", "feed", "line_no", reason)
+    stats = lines.groupBy("file_name", "feed").agg(
+        F.count(F.when(F.col("line_no") > 1, 1)).alias("data_lines"),
+        F.count("reason").alias("bad_lines"))
+    data, bad = F.col("data_lines"), F.col("bad_lines")
     loaded = bad <= F.lit(max_errors)
     return stats.select(
         "file_name", "feed", data.alias("data_lines"), bad.alias("bad_lines"),
