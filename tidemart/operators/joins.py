@@ -10,8 +10,6 @@ hot key's rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,7 +93,3 @@ def semi_join_on_distinct(left: DataFrame, right: DataFrame, left_key: str, righ
     """
     keys = right.select(F.col(right_key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
     return lookup_join(left, keys, left_key, "__k", how=how)
-
-
-def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*names)

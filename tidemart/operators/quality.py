@@ -13,7 +13,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemart.functions import codes
 from tidemart.functions.cleanse import prefer, trim_spaces
 from tidemart.functions.dates import date_from_yyyymmdd
 from tidemart.operators.joins import lookup_join, semi_join_on_distinct
@@ -146,5 +145,3 @@ def summarize_checks(checks: Mapping[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out.withColumn("passed", F.col("failed_rows") == 0)
 
-
-EARLIEST_BIRTHDATE = codes.EARLIEST_BIRTHDATE

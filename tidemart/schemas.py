@@ -92,5 +92,3 @@ FEED_TABLES: dict[str, str] = {
     "LOC_A101": "erp_loc_a101",
     "PX_CAT_G1V2": "erp_px_cat_g1v2",
 }
-
-GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales", "report_customers", "report_products")

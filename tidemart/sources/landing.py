@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType, TimestampNTZType
 
@@ -36,11 +36,6 @@ MAX_BAD_LINES = 10
 FEED_PATTERN = r"([^/]*)_[0-9]{8}_[^/]*$"
 
 
-def feed_of(file_name: Column) -> Column:
-    """The feed named by a delivered file: the base name's part before ``_<yyyymmdd>_``."""
-    return F.regexp_extract(file_name, FEED_PATTERN, 1)
-
-
 # The parsing rules are written as Spark SQL expression text and handed to
 # ``selectExpr`` in one call per projection: one expression per field, built
 # from the declared bronze schemas.
