@@ -10,16 +10,70 @@ from pyspark.sql import functions as F
 
 from tidemart.session import checkpoint_dir, shuffle_partitions
 
+# A key with at least this many rows is not gathered into one task by the per-key windows.
+LARGE_GROUP_ROWS = 1_000_000
+# At most this many large keys are split off; 1 / share bounds them anyway.
+MAX_LARGE_GROUPS = 200
+
 # monotonically_increasing_id() keeps the partition index above this bit.
 _PARTITION_SHIFT = 33
 _ROW_MASK = (1 << _PARTITION_SHIFT) - 1
 
 
+def large_groups(df: DataFrame, key: str, min_rows: int | None = None) -> list:
+    """Non-NULL values of ``key`` with at least ``min_rows`` rows: one map-side-combined count per key."""
+    min_rows = LARGE_GROUP_ROWS if min_rows is None else min_rows
+    counts = (df.where(F.col(key).isNotNull()).groupBy(key).count()
+              .where(F.col("count") >= min_rows)
+              .orderBy(F.col("count").desc()).limit(MAX_LARGE_GROUPS))
+    return [r[0] for r in counts.collect()]
+
+
 def rank_versions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                  name: str = "version_rank") -> DataFrame:
-    """Number the rows of each key 1, 2, ... in ``order``."""
+                  name: str = "version_rank", min_rows: int | None = None) -> DataFrame:
+    """Number the rows of each key 1, 2, ... in ``order``.
+
+    Ordinary keys are ranked with a window. Keys with at least ``min_rows``
+    rows (a bounded list found by a map-side count) are ranked without
+    gathering them in one task: their rows get a global position in
+    (key, order) from :func:`surrogate_keys`, and a row's rank is its position
+    minus the first position of its key.
+    """
+    key = keys[0] if len(keys) == 1 else None
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
+    hot = large_groups(df, key, min_rows) if key is not None else []
+    if not hot:
+        return df.withColumn(name, F.row_number().over(w))
+    cold = df.where(~F.col(key).isin(hot) | F.col(key).isNull()).withColumn(name, F.row_number().over(w))
+    pos = "__pos_in_order"
+    numbered = surrogate_keys(df.where(F.col(key).isin(hot)), [F.col(key).asc_nulls_first(), *order], pos)
+    firsts = numbered.groupBy(key).agg(F.min(pos).alias("f")).collect()
+    first = F.create_map(*[F.lit(x) for r in firsts for x in (r[0], r["f"])])
+    ranked = numbered.withColumn(name, (F.col(pos) - first[F.col(key)] + 1).cast("int")).drop(pos)
+    return cold.unionByName(ranked)
+
+
+def next_in_key(df: DataFrame, key: str, order: Sequence[Column], value: str, name: str,
+                min_rows: int | None = None) -> DataFrame:
+    """Add ``name``: ``value`` of the next row of the same ``key`` in ``order`` (NULL for the last).
+
+    A window ``lead`` for ordinary keys; rows of hot keys are numbered in
+    (key, order) and joined to their successor on position + 1, a unique key,
+    so no task receives a hot key's rows.
+    """
+    w = Window.partitionBy(key).orderBy(*order)
+    hot = large_groups(df, key, min_rows)
+    if not hot:
+        return df.withColumn(name, F.lead(value).over(w))
+    cold = df.where(~F.col(key).isin(hot) | F.col(key).isNull()).withColumn(name, F.lead(value).over(w))
+    pos = "__pos_in_order"
+    numbered = surrogate_keys(df.where(F.col(key).isin(hot)), [F.col(key).asc_nulls_first(), *order], pos)
+    following = numbered.select((F.col(pos) - 1).alias("__prev_pos"), F.col(key).alias("__next_key"),
+                                F.col(value).alias("__next_value"))
+    joined = numbered.join(following, F.col(pos) == F.col("__prev_pos"), "left")
+    nxt = F.when(F.col(key) == F.col("__next_key"), F.col("__next_value"))
+    hot_rows = joined.withColumn(name, nxt).drop(pos, "__prev_pos", "__next_key", "__next_value")
+    return cold.unionByName(hot_rows)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions import cleanse as C
@@ -23,7 +23,7 @@ from tidemart.functions.codes import (
     PRODUCT_LINE,
 )
 from tidemart.functions.dates import date_from_yyyymmdd
-from tidemart.operators.keys import latest_per_key, rank_versions
+from tidemart.operators.keys import latest_per_key, next_in_key, rank_versions
 
 CUSTOMER_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname",
                     "cst_marital_status", "cst_gndr", "cst_create_date"]
@@ -60,11 +60,13 @@ def silver_customers(crm_cust_info: DataFrame) -> DataFrame:
 def derive_end_dates(df: DataFrame, key: str, start: str, tie: str, name: str) -> DataFrame:
     """Add ``name``: the day before the next version of the same ``key`` starts; NULL for the last.
 
-    Versions are ordered by ``start`` (NULL first) then ``tie``. The window is
-    partitioned by the key, so each product's few versions meet in one task.
+    Versions are ordered by ``start`` (NULL first) then ``tie``; hot keys are
+    handled without gathering their versions in one task.
     """
-    w = Window.partitionBy(key).orderBy(F.col(start).asc_nulls_first(), F.col(tie).asc_nulls_first())
-    return df.withColumn(name, F.date_sub(F.lead(F.col(start).cast("date")).over(w), 1))
+    order = [F.col(start).asc_nulls_first(), F.col(tie).asc_nulls_first()]
+    with_next = next_in_key(df, key, order, start, "__next_start")
+    return (with_next.withColumn(name, F.date_sub(F.col("__next_start").cast("date"), 1))
+            .drop("__next_start"))
 
 
 def screen_future_dates(df: DataFrame, col: str, as_of: dt.date, mode: str = "drop") -> DataFrame:
