@@ -81,10 +81,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
     Written as ``row_number() == 1`` so that Spark plans a group limit on both
     sides of the shuffle: each task keeps only its best row per key before
-    rows are exchanged.
+    rows are exchanged, so even a very large key sends one row per task.
     """
     rank = "__rank"
-    return rank_versions(df, keys, order, rank).filter(F.col(rank) == 1).drop(rank)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) == 1).drop(rank)
 
 
 def surrogate_keys(df: DataFrame, order: Sequence[Column], name: str,
