@@ -177,3 +177,44 @@ def test_star_without_broadcast_equals_star_with_it(spark, data_dir, monkeypatch
     report_s = [tuple(r) for r in R.report_customers(G_fact, st.customers, D(2002, 1, 1)).collect()]
     assert multiset_diff(fact_b, fact_s) == ([], [])
     assert multiset_diff(report_b, report_s) == ([], [])
+
+
+def test_loaded_layers_equal_their_queries(spark, data_dir, scratch):
+    from tidemart.schemas import FEED_TABLES
+
+    folder = os.path.join(data_dir, "sf0.001")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir=scratch))
+    land = read_parquet_table(spark, folder, "landing_lines")
+    summary = {r.table_name: r for r in loads.bronze_load(spark, land, wh).collect()}
+    status = L.file_status(land).collect()
+    for feed, table in FEED_TABLES.items():
+        expected = [tuple(r)[2:] for r in L.ingest_feed(land, feed).collect()]
+        got = [tuple(r) for r in wh.table("bronze", table).collect()]
+        assert multiset_diff(got, expected) == ([], []), table
+        mine = [s for s in status if s.feed == feed]
+        row = summary[table]
+        assert (row.files, row.failed_files, row.rows_loaded, row.rejected_lines) == (
+            len(mine), sum(s.status == "failed" for s in mine), len(expected), sum(s.bad_lines for s in mine))
+    bronze = {t: wh.table("bronze", t) for t in FEED_TABLES.values()}
+    silver_rows = {r.table_name: r.rows_written for r in loads.silver_load(spark, bronze, wh, D(2002, 1, 1)).collect()}
+    built = S.build_silver(bronze, D(2002, 1, 1))
+    for table, df in built.items():
+        got = [tuple(r) for r in wh.table("silver", table).drop("dwh_create_date").collect()]
+        assert multiset_diff(got, [tuple(r) for r in df.collect()]) == ([], []), table
+        assert silver_rows[table] == len(got)
+    silver_tables = {t: wh.table("silver", t) for t in FEED_TABLES.values()}
+    gold_rows = {r.table_name: r.rows for r in loads.gold_publish(spark, silver_tables, wh, D(2002, 1, 1)).collect()}
+    from tidemart.operators import reports as R
+    from tidemart.operators import star as G
+
+    s = {t: df.drop("dwh_create_date") for t, df in silver_tables.items()}
+    customers = G.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    products = G.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    fact = G.fact_sales(s["crm_sales_details"], products, customers)
+    expected = {"dim_customers": customers, "dim_products": products, "fact_sales": fact,
+                "report_customers": R.report_customers(fact, customers, D(2002, 1, 1)),
+                "report_products": R.report_products(fact, products, D(2002, 1, 1))}
+    for table, df in expected.items():
+        got = [tuple(r) for r in spark.table(f"gold.{table}").collect()]
+        assert multiset_diff(got, [tuple(r) for r in df.collect()]) == ([], []), table
+        assert gold_rows[table] == len(got)
