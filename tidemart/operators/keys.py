@@ -12,7 +12,7 @@ from tidemart.session import checkpoint_dir, shuffle_partitions
 
 # A key with at least this many rows is not gathered into one task by the per-key windows.
 LARGE_GROUP_ROWS = 1_000_000
-# At most this many large keys are split off; 1 / share bounds them anyway.
+# At most this many large keys, the largest first, are split off; any further ones keep the window.
 MAX_LARGE_GROUPS = 200
 
 # monotonically_increasing_id() keeps the partition index above this bit.
