@@ -164,3 +164,16 @@ def test_orphan_checks_keep_null_keys(spark):
     dim = spark.createDataFrame([(1,)], "customer_key bigint")
     f = fact(spark, [("a", 1, 1), ("b", 1, None), ("c", 1, 3), ("c", 1, 3)]).select(*FACT_COLUMNS)
     assert sorted((r.order_number for r in Q.check_orphans(f, dim, "customer_key").collect())) == ["b", "c", "c"]
+
+
+def test_surrogate_keys_survive_merged_ranges(spark):
+    rows = [((i * 37) % 101, f"s{(i * 11) % 13}") for i in range(500)]
+    df = spark.createDataFrame(rows, "a int, b string")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        keyed = surrogate_keys(df, [F.col("a").asc(), F.col("b").asc()], "k").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert sorted(r.k for r in keyed) == list(range(1, 501))
+    assert [(r.a, r.b) for r in sorted(keyed, key=lambda r: r.k)] == sorted(rows)

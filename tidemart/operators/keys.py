@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemart.session import checkpoint_dir, shuffle_partitions
+from tidemart.session import checkpoint_dir
 
 # A key with at least this many rows is not gathered into one task by the per-key windows.
 LARGE_GROUP_ROWS = 1_000_000
@@ -98,12 +98,14 @@ def surrogate_keys(df: DataFrame, order: Sequence[Column], name: str,
     recomputed; the layout is persisted while it is checkpointed so that it is
     computed once); per-partition row counts give each partition its offset, and
     each row's key is its offset plus its position in the partition. Only one
-    number per partition reaches the driver.
+    number per partition reaches the driver. Without ``num_partitions`` the
+    session's shuffle partitioning applies, and adaptive execution may merge
+    adjacent ranges of a small input, which keeps the order.
     """
     checkpoint_dir(df.sparkSession)
-    n = num_partitions or shuffle_partitions(df.sparkSession)
     pos = "__pos"
-    staged = (df.repartitionByRange(n, *order)
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    staged = (ranged
               .sortWithinPartitions(*order)
               .withColumn(pos, F.monotonically_increasing_id())
               .persist(StorageLevel.MEMORY_AND_DISK))

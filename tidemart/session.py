@@ -26,6 +26,3 @@ def warehouse_root(spark: SparkSession) -> str:
     """Default root folder for the bronze, silver and gold layers: under the session's warehouse."""
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tidemart"
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
