@@ -158,6 +158,8 @@ def test_skew_safe_join_equals_plain_join(spark):
         assert sorted(x.v for x in semi.collect()) == expected_semi
     hot_plan = lookup_join(left, right.withColumnRenamed("k", "rk"), "k", "rk", broadcast_rows=3, hot_share=0.2)
     assert "BroadcastHashJoin" in hot_plan._jdf.queryExecution().executedPlan().toString()
+    shuffled = lookup_join(left, right.withColumnRenamed("k", "rk"), "k", "rk", broadcast_rows=0, hot_share=0.2)
+    assert "SortMergeJoin" in shuffled._jdf.queryExecution().executedPlan().toString()
 
 
 def test_orphan_checks_keep_null_keys(spark):

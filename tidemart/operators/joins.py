@@ -77,7 +77,8 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
         if row_count_at_most(hot_right, broadcast_rows) is not None:
             parts.append(rest.where(lk.isin(hot)).join(F.broadcast(hot_right), cond, how).drop(rk))
             rest = rest.where(~lk.isin(hot))
-    parts.append(rest.join(r, cond, how).drop(rk))
+    # Past the proven bound the dimension is shuffled, never broadcast on an estimate of its size.
+    parts.append(rest.join(r.hint("merge"), cond, how).drop(rk))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
