@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import decontamination, secret_scan, word_bpe
+from tidemart.llm import chat_format, decontamination, secret_scan, token_ledger, url_rules, word_bpe
 from tidemart.llm import near_duplicates as _near_duplicates
 from tidemart.llm import quality_rules as _quality_rules
+from tidemart.session import checkpoint_dir
+
+#: Verdict and start of the URLs it holds for, subdomains included.
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,3 +56,23 @@ def token_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document and benchmark item that it contains."""
     return decontamination.contained_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def chat_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation that no longer one continues, rendered as text."""
+    return chat_format.format_chats(_table(spark, tables_dir, "conversations"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    return url_rules.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, from a new ledger that is sent its batch twice."""
+    ledger = token_ledger.TokenLedger(spark, f"{checkpoint_dir(spark)}/token-ledger-{uuid.uuid4().hex}")
+    inserted = _table(spark, tables_dir, "documents").withColumn("sign", F.lit(1))
+    counts = token_ledger.signed_counts(inserted, "byte_bpe_50k")
+    ledger.commit("documents", counts)
+    ledger.commit("documents", counts)
+    return ledger.totals()

@@ -1,9 +1,9 @@
 """Byte-pair encoding of texts by batched merge rounds over numpy arrays.
 
-The distinct new words of a batch lie in one flat array of symbols. Each round looks up the
+A batch of texts is cut into words as one array of code points, and words are recognised by a
+64-bit hash. The words not met before lie in one flat array of symbols. Each round looks up the
 ranks of all neighbouring pairs by binary search over the sorted keys of the vocabulary's
 merges, and every word merges its lowest-ranked pair; words without a known pair are done.
-Encoded words are remembered, so a word costs merge rounds only once for each worker.
 """
 
 from __future__ import annotations
@@ -21,8 +21,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.llm.shingles import POWERS, mix, pieces
+
 WORD_END = "</w>"
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 2_000_000
+SPACE, LETTER, NUMBER, OTHER, MARK = range(5)
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -44,6 +47,20 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
+def _letter_tables() -> tuple[np.ndarray, np.ndarray]:
+    """For every code point: its kind, and its lower-case form without regard to neighbours."""
+    surrogates = range(0xD800, 0xE000)
+    every = "".join("\n" if i in surrogates else chr(i) for i in range(0x110000))
+    kinds = np.full(len(every), OTHER, np.uint8)
+    for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        for found in regex.finditer(pattern, every):
+            kinds[found.start():found.end()] = kind
+    kinds[surrogates.start:surrogates.stop] = MARK
+    lower = np.frombuffer(every.replace("\u0130", "i").replace("Σ", "σ").lower().encode("utf-32-le"), np.uint32).copy()
+    lower[surrogates.start:surrogates.stop] = surrogates
+    return kinds, lower
+
+
 class WordBpe:
     """Encoder and decoder for a vocabulary file with word ends and lower-cased text."""
 
@@ -64,22 +81,21 @@ class WordBpe:
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([vocabulary[a + b] for a, b in pairs])
-        self.words = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        # Lone surrogates cannot occur in a text, so they can stand for the vocabulary's marks.
+        self.marks = {text: chr(0xD800 + i) for i, text in enumerate(self.special)}
+        self.kinds, self.lower = _letter_tables()
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.hashes = np.zeros(0, np.uint64)
         self.starts = self.lengths = self.ids = np.zeros(0, np.int64)
 
-    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-empty ``words``, one after the other, and how many each has."""
-        raw = [w.encode() for w in words]
-        sizes = np.array([len(w) for w in raw])
-        data = np.frombuffer(b"".join(raw), np.uint8)
+    def merge(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words given as UTF-8 bytes one after the other, and how many each word has."""
+        count = len(sizes)
         symbols = self.inner[data]
         symbols[np.cumsum(sizes) - 1] = self.final[data[np.cumsum(sizes) - 1]]
-        owner = np.repeat(np.arange(len(words)), sizes)
+        owner = np.repeat(np.arange(count), sizes)
         done_symbols, done_owner = [], []
         while len(symbols):
             keys = symbols[:-1] * self.size + symbols[1:]
@@ -101,44 +117,83 @@ class WordBpe:
             stays = ~done & ~np.append(False, chosen[:-1])
             symbols, owner = symbols[stays], owner[stays]
         symbols, owner = np.concatenate(done_symbols), np.concatenate(done_owner)
-        return symbols[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
-
-    def split(self, text: str) -> list[str]:
-        """Words of a text in their encoded form; marks of the vocabulary stay whole."""
-        out = []
-        for i, part in enumerate(self.marks.split(text) if "<|" in text else [text]):
-            if i % 2:
-                out.append(part)
-            elif part:
-                if not unicodedata.is_normalized("NFC", part):
-                    part = unicodedata.normalize("NFC", part)
-                out += self.words.findall(part.replace("Σ", "σ").lower())
-        return out
+        return symbols[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=count)
+
+    def split(self, points: np.ndarray) -> np.ndarray:
+        """The place of each word's first code point, for lower-cased text.
+
+        Words are runs of letters, single numbers, runs of other characters, and the endings
+        's 't 're 've 'm 'll 'd where an apostrophe does not continue a run.
+        """
+        kinds = self.kinds[points]
+        before = np.concatenate(([SPACE], kinds[:-1]))
+        first = (kinds != SPACE) & ((kinds != before) | (kinds == NUMBER) | (kinds == MARK))
+        for quote in np.flatnonzero((points == ord("'")) & (before != OTHER)).tolist():
+            ending = points[quote + 1:quote + 3].tobytes().decode("utf-32-le", "surrogatepass")
+            length = 1 if ending[:1] in ("s", "t", "m", "d") and ending else 2 if ending in ("re", "ve", "ll") else 0
+            if length:
+                first[quote + 1] = False
+                if quote + 1 + length < len(points):
+                    first[quote + 1 + length] |= kinds[quote + 1 + length] != SPACE
+        return np.flatnonzero(first)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the bounds of each text's part."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.forget()
-        split = [self.split(text) for text in texts]
-        new = list({word for words in split for word in words}.difference(self.known))
-        if new:
-            self._learn(new)
-        counts = np.array([len(words) for words in split])
-        number = self.known.__getitem__
-        words = np.fromiter((number(w) for part in split for w in part), np.int64, counts.sum())
-        lengths = self.lengths[words]
-        bounds = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], np.cumsum(counts)))]
-        return self.ids[_ranges(self.starts[words], lengths)], bounds
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if w not in self.special]
-        marks = [w for w in words if w in self.special]
-        ids, lengths = self.merge(plain) if plain else (np.zeros(0, np.int64), np.zeros(0, np.int64))
-        ids = np.concatenate((ids, np.array([self.special[w] for w in marks], np.int64)))
-        lengths = np.concatenate((lengths, np.ones(len(marks), np.int64)))
-        self.known |= {w: len(self.known) + i for i, w in enumerate(plain + marks)}
-        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
-        self.lengths, self.ids = np.concatenate((self.lengths, lengths)), np.concatenate((self.ids, ids))
+        clean = []
+        for text in texts:
+            if "<|" in text:
+                for mark, letter in self.marks.items():
+                    text = text.replace(mark, letter)
+            clean.append(unicodedata.normalize("NFC", text).replace("\u0130", "i\u0307"))
+        joined = "\n".join([*clean, ""])
+        points = self.lower[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)]
+        starts = self.split(points)
+        # A word ends before the next one or at white space, whichever comes first.
+        blank = np.flatnonzero(self.kinds[points] == SPACE)
+        ends = np.minimum(np.append(starts[1:], len(points)), blank[np.searchsorted(blank, starts)]) if len(starts) else starts
+        POWERS.until(len(points))
+        sums = np.zeros(len(points) + 1, np.uint64)
+        np.cumsum(mix(points.astype(np.uint64) + np.uint64(1)) * POWERS.up[:len(points)], out=sums[1:])
+        hashes = mix((sums[ends] - sums[starts]) * POWERS.down[starts] + (ends - starts).astype(np.uint64))
+        at = self._find(hashes)
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            if len(self.hashes) > REMEMBERED_WORDS:
+                self.forget()
+                new = np.arange(len(hashes))
+            _, one = np.unique(hashes[new], return_index=True)
+            one = new[one]
+            self._learn(hashes[one], points, starts[one], ends[one])
+            at = self._find(hashes)
+        bounds = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in clean)]))
+        lengths = self.lengths[at]
+        return self.ids[_ranges(self.starts[at], lengths)], np.concatenate(([0], np.cumsum(lengths)))[bounds]
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each word among those remembered, or -1."""
+        if not len(self.hashes):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, at, -1)
+
+    def _learn(self, hashes: np.ndarray, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Encode words given by their places in ``points`` and remember them, sorted by hash."""
+        marks = self.kinds[points[starts]] == MARK
+        plain, sizes = points[_ranges(starts[~marks], (ends - starts)[~marks])], (ends - starts)[~marks]
+        ids, lengths = np.zeros(0, np.int64), np.ones(len(starts), np.int64)
+        if len(plain):
+            width = 1 + (plain >= 0x80) + (plain >= 0x800) + (plain >= 0x10000)
+            data = np.frombuffer(plain.tobytes().decode("utf-32-le").encode(), np.uint8)
+            ids, lengths[~marks] = self.merge(data, np.add.reduceat(width, np.cumsum(sizes) - sizes))
+        places = np.empty(len(starts), np.int64)
+        places[~marks] = np.cumsum(lengths[~marks]) - lengths[~marks]
+        places[marks] = len(ids) + np.arange(marks.sum())
+        special = np.array(list(self.special.values()), np.int64)[points[starts[marks]].astype(np.int64) - 0xD800]
+        order = np.argsort(all_hashes := np.concatenate((self.hashes, hashes)), kind="stable")
+        self.starts = np.concatenate((self.starts, len(self.ids) + places))[order]
+        self.lengths = np.concatenate((self.lengths, lengths))[order]
+        self.ids = np.concatenate((self.ids, ids, special))
+        self.hashes = all_hashes[order]
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens of ``ids`` with a space between them, marks included."""
@@ -150,15 +205,11 @@ def load(path: str) -> WordBpe:
     return WordBpe(path)
 
 
-def _encoded(batch: pa.RecordBatch, column: int, bpe: WordBpe, limit: int = 1_000_000):
-    """Row ranges of a batch of about ``limit`` characters, each with its ids and bounds."""
-    texts, size, first = [], 0, 0
-    for row, text in enumerate(batch.column(column)):
-        texts.append(text.as_py() or "")
-        size += len(texts[-1])
-        if size >= limit or row == len(batch) - 1:
-            yield first, row + 1, *bpe.encode(texts)
-            texts, size, first = [], 0, row + 1
+def _encoded(batch: pa.RecordBatch, column: int, bpe: WordBpe) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Row ranges of a batch of bounded size, each with its ids and bounds."""
+    for first, last, _, _ in pieces(batch.column(column)):
+        texts = batch.column(column).slice(first, last - first).fill_null("")
+        yield first, last, *bpe.encode(texts.to_pylist())
 
 
 def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
