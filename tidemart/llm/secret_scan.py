@@ -103,7 +103,7 @@ def mask_secrets(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text and mask(text, find_secrets(text, path)) for text in map(pa.Scalar.as_py, batch.column(place))]
+            texts = [text and mask(text, find_secrets(text, path)) for text in batch.column(place).to_pylist()]
             columns = list(batch.columns)
             columns[place] = pa.array(texts, batch.column(place).type)
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)

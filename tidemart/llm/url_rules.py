@@ -116,4 +116,4 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], otherwise: st
                  pa.array([verdict or otherwise for _, verdict in found], pa.string())],
                 [*batch.schema.names, "rule", "verdict"])
 
-    return parsed.mapInArrow(judged, StructType(parsed.schema.fields).add("rule", "string").add("verdict", "string"))
+    return parsed.mapInArrow(judged, StructType([*parsed.schema.fields]).add("rule", "string").add("verdict", "string"))
