@@ -7,9 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import chat_format, decontamination, secret_scan, token_ledger, url_rules, word_bpe
+from tidemart.llm import chat_format, decontamination, quality_model, secret_scan, token_ledger, url_rules, word_bpe
 from tidemart.llm import near_duplicates as _near_duplicates
 from tidemart.llm import quality_rules as _quality_rules
+from tidemart.llm.scratch import Scratch
 from tidemart.session import checkpoint_dir
 
 #: Verdict and start of the URLs it holds for, subdomains included.
@@ -76,3 +77,12 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger.commit("documents", counts)
     ledger.commit("documents", counts)
     return ledger.totals()
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the ids is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    features = Scratch(spark).keep(quality_model.features_of(_table(spark, tables_dir, "documents")))
+    labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_model.score(features, quality_model.train(features.join(labels, "doc_id")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -3,13 +3,14 @@
 Every distinct shingle set is posted under each (coordinate, value) pair of its
 signature. Two sets whose Jaccard similarity reaches the threshold agree in at least
 ``MATCHES`` of ``COORDINATES`` positions (a pair exactly at 0.75 is missed about twice
-in a billion), so a set needs to be merged only through its shortest posting lists:
-all but ``MATCHES - 1`` of them. The longest lists, such as those of a passage that
-many documents quote, are skipped and only compared once a pair is found.
-
-Large groups of copies never form all pairs. Each set is first compared with the
-smallest member of the lists it shares; only sets that are still in different
-components are then merged list by list. Every link is confirmed on the full sets.
+in a billion), so sets that share fewer posting lists are dropped. To find pairs, only the
+lists of the first ``PREFIX`` coordinates are merged; the others are skipped and compared once
+a pair is known. A pair at 0.75 shares none of the merged lists about twice in ten billion.
+
+Large groups of copies never form all pairs. Each set is first linked with the member of its
+lists that it meets most often; only sets that are then still in different components are
+compared with each other, and of those only pairs that share one of their rarest shingles, as
+similar sets must. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from tidemart.llm.shingles import distinct_per_text, mix, pieces, shingles
 
 COORDINATES = 64
 MATCHES = 24
+PREFIX = 16
 SIMILARITY_PERCENT = 75
 
 _MULTIPLIERS = (mix(np.arange(7, 7 + COORDINATES, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -84,20 +86,47 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(100 * both >= SIMILARITY_PERCENT * (F.size("a") + F.size("b") - both)).select("u", "v"))
 
 
-def _across_components(postings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of sets that share a posting list, lie in different components and may be similar in size."""
+def _in_mixed_lists(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` whose posting list spans components, with the list's smallest set size."""
+    mixed = (members.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.min("n").alias("smallest"))
+             .where("low < high").select("entry", "smallest"))
+    return members.drop("smallest").join(mixed, "entry")
+
+
+def _across_components(postings: DataFrame, labels: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs of sets that may be similar, share a posting list and lie in different components.
+
+    Similar sets have at least 75/175 of their summed sizes in common. With all shingles in one
+    order, rarest first, two such sets share a shingle among the first of each: as many as may be
+    missing from the common part, and one more. Copies of one text with many small changes all
+    share the text's own shingles, but hardly any of the changes.
+    """
+    enough, whole = SIMILARITY_PERCENT, 100 + SIMILARITY_PERCENT
     placed = (postings.join(labels, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    mixed = (placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("entry"))
-    members = placed.join(mixed, "entry")
+    members = scratch.keep(_in_mixed_lists(placed))
+    listed = (sets.join(members.select("node").distinct(), "node", "left_semi")
+              .select("node", F.explode("members").alias("shingle")))
+    held = listed.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    common = scratch.keep(listed.join(held, "shingle"))
+    counts = common.groupBy("node").agg(F.count("*").alias("common"))
+    able = members.join(counts, "node").where(100 * F.col("common") >= enough * F.col("n"))
+    bounds = (_in_mixed_lists(able).groupBy("node", "n", "common", "component").agg(F.min("smallest").alias("smallest"))
+              .withColumn("needed", F.ceil(enough * (F.col("n") + F.greatest(
+                  "smallest", F.ceil(enough * F.col("n") / 100))) / whole)).where("common >= needed"))
+    rarest = Window.partitionBy("node").orderBy("holders", "shingle")
+    first = (common.join(bounds, "node").withColumn("rank", F.row_number().over(rarest))
+             .where(F.col("rank") <= F.col("common") - F.col("needed") + 1)
+             .select("node", "n", "component", F.col("shingle").alias("entry")))
+    members = scratch.keep(_in_mixed_lists(first))
     parts = members.select("entry", "component").distinct()
     meeting = (parts.withColumnRenamed("component", "left_part")
                .join(parts.withColumnRenamed("component", "right_part"), "entry").where("left_part < right_part"))
-    left = members.select("entry", F.col("component").alias("left_part"), F.col("node").alias("u"), F.col("n").alias("n_u"))
-    right = members.select("entry", F.col("component").alias("right_part"), F.col("node").alias("v"), F.col("n").alias("n_v"))
+    left, right = (members.select("entry", F.col("component").alias(part), F.col("node").alias(x), F.col("n").alias(f"n_{x}"))
+                   for part, x in (("left_part", "u"), ("right_part", "v")))
     return (meeting.join(left, ["entry", "left_part"]).join(right, ["entry", "right_part"])
-            .where(100 * F.least("n_u", "n_v") >= SIMILARITY_PERCENT * F.greatest("n_u", "n_v"))
+            .where(100 * F.least("n_u", "n_v") >= enough * F.greatest("n_u", "n_v"))
             .select("u", "v").distinct())
 
 
@@ -126,10 +155,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lists = (postings.groupBy("entry").agg(F.count("*").alias("length"), F.min("node").alias("hub"))
              .where("length > 1"))
     shared = postings.join(lists, "entry")
-    of_node = Window.partitionBy("node")
-    merged = scratch.keep(
-        shared.withColumn("lists", F.count("*").over(of_node)).where(F.col("lists") >= MATCHES)
-        .withColumn("rank", F.row_number().over(of_node.orderBy("length", "entry"))))
+    often = shared.groupBy("node").agg(F.count("*").alias("lists")).where(F.col("lists") >= MATCHES).select("node")
+    merged = scratch.keep(shared.join(often, "node"))
 
     wanted = merged.select(F.col("node").alias("doc_id")).distinct()
     sets = scratch.keep(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "node long, members array<long>"))
@@ -138,10 +165,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = scratch.keep(_confirmed(nearest.select(F.col("node").alias("u"), F.col("hub").alias("v")), sets))
     labels = components(links, scratch)
 
-    prefix = merged.where(F.col("rank") <= F.col("lists") - MATCHES + 1).select("node", "n", "entry")
+    prefix = merged.where(F.col("entry") < PREFIX << 32).select("node", "n", "entry")
     signature = nodes.select("node", "signature")
     agree = F.size(F.filter(F.zip_with("a", "b", lambda x, y: x == y), lambda same: same))
-    pairs = (_across_components(prefix, labels)
+    pairs = (_across_components(prefix, labels, sets, scratch)
              .join(signature.select(F.col("node").alias("u"), F.col("signature").alias("a")), "u")
              .join(signature.select(F.col("node").alias("v"), F.col("signature").alias("b")), "v")
              .where(agree >= MATCHES).select("u", "v"))
