@@ -141,25 +141,32 @@ def test_surrogate_keys_are_gap_free_and_ordered(spark):
     assert empty == []
 
 
-def test_skew_safe_join_equals_plain_join(spark):
+def test_lookup_join_on_either_side_of_the_bound(spark):
     left = spark.createDataFrame([(i % 3 if i % 10 else None, i) for i in range(300)] + [(7, 999)], "k int, v int")
-    right = spark.createDataFrame([(0, "x"), (1, "y"), (1, "y2"), (5, "z")], "k int, w string")
-    plain = left.join(right.withColumnRenamed("k", "rk"), F.col("k") == F.col("rk"), "left").drop("rk")
-    expected_anti = sorted(r.v for r in left.collect() if r.k is None or r.k in (2, 7))
-    expected_semi = sorted(r.v for r in left.collect() if r.k in (0, 1))
-    # 0 rows: plain shuffle join; 3 rows: the hot keys' 3 dimension rows are broadcast on their own.
-    for bound in (0, 3):
-        r = right.withColumnRenamed("k", "rk")
-        split = lookup_join(left, r, "k", "rk", broadcast_rows=bound, hot_share=0.2)
-        assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-        anti = lookup_join(left, r, "k", "rk", how="left_anti", broadcast_rows=bound, hot_share=0.2)
-        assert sorted(x.v for x in anti.collect()) == expected_anti
-        semi = lookup_join(left, r, "k", "rk", how="left_semi", broadcast_rows=bound, hot_share=0.2)
-        assert sorted(x.v for x in semi.collect()) == expected_semi
-    hot_plan = lookup_join(left, right.withColumnRenamed("k", "rk"), "k", "rk", broadcast_rows=3, hot_share=0.2)
-    assert "BroadcastHashJoin" in hot_plan._jdf.queryExecution().executedPlan().toString()
-    shuffled = lookup_join(left, right.withColumnRenamed("k", "rk"), "k", "rk", broadcast_rows=0, hot_share=0.2)
-    assert "SortMergeJoin" in shuffled._jdf.queryExecution().executedPlan().toString()
+    right = spark.createDataFrame([(0, "x"), (1, "y"), (1, "y2"), (5, "z")], "rk int, w string")
+    expected = sorted([(r.k, r.v, w) for r in left.collect() for w in {0: ["x"], 1: ["y", "y2"]}.get(r.k, [None])], key=str)
+    for bound, node in ((0, "SortMergeJoin"), (1000, "BroadcastHashJoin")):
+        joined = lookup_join(left, right, "k", "rk", broadcast_bytes=bound)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert node in plan and plan.count("Scan") == 2
+        assert sorted(map(tuple, joined.collect()), key=str) == expected
+        anti = lookup_join(left, right, "k", "rk", how="left_anti", broadcast_bytes=bound)
+        assert {r.k for r in anti.collect()} == {None, 2, 7}
+        semi = lookup_join(left, right, "k", "rk", how="left_semi", broadcast_bytes=bound)
+        assert {r.k for r in semi.collect()} == {0, 1}
+
+
+def test_monthly_category_and_country_sales(spark):
+    f = spark.createDataFrame([
+        ("o1", 1, 1, D(2000, 1, 5), 10, 1), ("o1", 1, 1, D(2000, 1, 5), 10, 1), ("o1", 2, 2, D(2000, 1, 9), 7, None),
+        ("o2", None, 3, D(2000, 2, 1), None, 4), ("o3", 3, None, D(2000, 2, 1), 5, 2), ("o4", 1, 1, None, 99, 9)],
+        "order_number string, product_key int, customer_key int, order_date date, sales_amount int, quantity int")
+    products = spark.createDataFrame([(1, "Bikes"), (2, "Bikes"), (3, None)], "product_key int, category string")
+    customers = spark.createDataFrame([(1, "Germany"), (2, "n/a"), (3, None)], "customer_key int, country string")
+    assert [tuple(r) for r in PR.monthly_category_sales(f, products).collect()] == [
+        (D(2000, 1, 1), "Bikes", 27, 2), (D(2000, 2, 1), None, 5, 6)]
+    assert {tuple(r) for r in CU.customer_country_sales(f, customers).collect()} == {
+        ("Germany", 20, 1, 1), ("n/a", 7, 1, 1), (None, 5, 1, 2)}
 
 
 def test_orphan_checks_keep_null_keys(spark):

@@ -138,16 +138,13 @@ def test_audit_stamp_is_one_value(spark):
     assert {r.dwh_create_date for r in stamped.collect()} == {dt.datetime(2002, 1, 1, 12, 30)}
 
 
-def test_large_groups_are_ranked_and_linked_without_one_task(spark):
+def test_ranks_and_successors_within_keys(spark):
     from tidemart.operators.keys import next_in_key, rank_versions
 
-    rows = [(1 if i % 3 else 2, D(2000, 1, 1) + dt.timedelta(days=i % 17), i) for i in range(120)]
-    rows += [(None, D(2001, 1, 1), 500), (None, None, 501), (9, None, 502)]
-    df = spark.createDataFrame(rows, "k int, d date, i int")
-    order = [F.col("d").asc_nulls_first(), F.col("i").asc_nulls_first()]
-    small = {r.i: r.rk for r in rank_versions(df, ["k"], order, "rk").collect()}
-    split = {r.i: r.rk for r in rank_versions(df, ["k"], order, "rk", min_rows=30).collect()}
-    assert split == small
-    lead_window = {r.i: r.nx for r in next_in_key(df, "k", order, "d", "nx").collect()}
-    lead_split = {r.i: r.nx for r in next_in_key(df, "k", order, "d", "nx", min_rows=30).collect()}
-    assert lead_split == lead_window
+    rows = [(1, 5, "a"), (1, 3, "b"), (None, 2, "c"), (None, 1, "d"), (None, None, "e"), (9, None, "f"), (1, 4, "g")]
+    df = spark.createDataFrame(rows, "k int, d int, i string").repartition(3)
+    order = [F.col("d").asc_nulls_first()]
+    assert {r.i: r.rk for r in rank_versions(df, ["k"], order, "rk").collect()} == {
+        "b": 1, "g": 2, "a": 3, "e": 1, "d": 2, "c": 3, "f": 1}
+    assert {r.i: r.nx for r in next_in_key(df, "k", order, "d", "nx").collect()} == {
+        "b": 4, "g": 5, "a": None, "e": 1, "d": 2, "c": None, "f": None}

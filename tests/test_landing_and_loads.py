@@ -170,7 +170,7 @@ def test_star_without_broadcast_equals_star_with_it(spark, data_dir, monkeypatch
     fact_b = [tuple(r) for r in st.fact.collect()]
     report_b = [tuple(r) for r in R.report_customers(st.fact, st.customers, D(2002, 1, 1)).collect()]
     # Dimensions above this bound are joined by shuffle, with NULL and hot keys split off.
-    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 10)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
     from tidemart.operators import star as G
     G_fact = G.fact_sales(st.silver["crm_sales_details"], st.products, st.customers)
     fact_s = [tuple(r) for r in G_fact.collect()]
@@ -218,3 +218,44 @@ def test_loaded_layers_equal_their_queries(spark, data_dir, scratch):
         got = [tuple(r) for r in spark.table(f"gold.{table}").collect()]
         assert multiset_diff(got, [tuple(r) for r in df.collect()]) == ([], []), table
         assert gold_rows[table] == len(got)
+
+
+def test_carriage_returns_count_as_text_but_one_at_the_end(spark):
+    rows = [("d/CUST_AZ12_20200101_1.csv", i, line) for i, line in enumerate([
+        "cid,bdate,gen", "C1,1980-01-01,Male\r", "C2,1980-01-01,Male\r\r", "C3,1980-01-01\r,Male"], 1)]
+    rows += [("d/PRD_x.csv", 2, "?")]
+    rows += [("d/sales_details_20200230_1.csv", i, line) for i, line in enumerate([
+        "header", "SO1,P,1,20000101,20000101,20000101,5,1,5\r", "SO2,P,1,20000101,20000101,20000101,5,1,5\r\r",
+        "SO3,P,1\r,20000101,20000101,20000101,5,1,5"], 1)]
+    landing = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    people = {r.cid: r.gen for r in L.ingest_feed(landing, "CUST_AZ12").collect()}
+    assert people == {"C1": "Male", "C2": "Male\r"}
+    assert [r.sls_ord_num for r in L.ingest_feed(landing, "sales_details").collect()] == ["SO1"]
+    summary = {(r.delivery_date, r.feed, r.reason): (r.rejected_lines, r.data_lines) for r in L.quarantine_summary(landing).collect()}
+    assert summary == {(dt.date(2020, 1, 1), "CUST_AZ12", "conversion"): (1, 3), (None, "sales_details", "conversion"): (2, 3),
+                       (None, "", "unknown_feed"): (1, 1)}
+
+
+def test_failed_publish_leaves_every_table_and_roots_do_not_mix(spark, scratch, monkeypatch):
+    first, second = (Warehouse(spark, f"{scratch}/publish-{x}") for x in "ab")
+    layer = "publish_test"
+
+    def load(house, n):
+        run = house.new_run_id()
+        house.commit(layer, run, [house.write(layer, t, spark.range(n), run) for t in ("t1", "t2")])
+
+    load(first, 3)
+    load(second, 5)
+    assert first.table(layer, "t1").count() == 3 and second.table(layer, "t1").count() == 5
+    register = Warehouse._register
+
+    def stops(self, layer, paths):
+        register(self, layer, dict(list(paths.items())[:1]))
+        monkeypatch.setattr(Warehouse, "_register", register)
+        raise RuntimeError("catalog lost")
+
+    monkeypatch.setattr(Warehouse, "_register", stops)
+    with pytest.raises(RuntimeError):
+        load(second, 7)
+    assert [spark.table(f"{layer}.{t}").count() for t in ("t1", "t2")] == [5, 5]
+    assert second.table(layer, "t1").count() == 5

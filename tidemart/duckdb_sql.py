@@ -20,8 +20,6 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "fact_sales": ("silver_sales", "dim_products", "dim_customers"),
     "sales_with_customers": ("fact_sales", "dim_customers"),
     "sales_with_products": ("fact_sales", "dim_products"),
-    "report_customers": ("sales_with_customers",),
-    "report_products": ("sales_with_products",),
     "sales_by_year_month": ("fact_sales",),
     "sales_by_month": ("fact_sales",),
     "sales_by_month_label": ("fact_sales",),
@@ -71,7 +69,7 @@ ORACLE_QUERIES = (
     "ingest_loc_a101_csv", "ingest_px_cat_csv", "landing_file_status", "rejected_landing_lines",
     "silver_customers", "silver_products", "silver_sales", "silver_demographics", "silver_locations",
     "silver_categories", "customer_version_ranks", "customer_rows_lookup", "sales_preview",
-    "dim_customers", "dim_products", "fact_sales", "report_customers", "report_products",
+    "dim_customers", "dim_products", "fact_sales",
     "sales_with_customers", "sales_with_products", "sales_by_year_month", "sales_by_month",
     "sales_by_month_label", "yearly_sales_and_price", "running_sales", "running_sales_by_year",
     "running_average_price", "yearly_product_sales", "product_sales_vs_average", "product_year_over_year",

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.dates import months_between_calendar
 from tidemart.operators.reports import customer_segment
+from tidemart.operators.joins import lookup_join
+from tidemart.operators.reports import dated_lines
 
 
 def customer_spending(fact: DataFrame) -> DataFrame:
@@ -35,3 +37,16 @@ def customer_segment_counts(fact: DataFrame) -> DataFrame:
     return (customer_segments(fact).groupBy("customer_segment")
             .agg(F.count("customer_key").alias("total_customers"))
             .orderBy(F.col("total_customers").desc()))
+
+
+def customer_country_sales(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales, customers and orders per customer country over dated lines; no country is a NULL row.
+
+    Lines are first summed per customer and order, so that only those sums meet the
+    dimension; an order with lines in two countries counts in both.
+    """
+    per_order = dated_lines(fact).groupBy("customer_key", "order_number").agg(F.sum("sales_amount").alias("sales"))
+    countries = customers.select(F.col("customer_key").alias("__ck"), "country")
+    return (lookup_join(per_order, countries, "customer_key", "__ck").groupBy("country")
+            .agg(F.sum("sales").alias("total_sales"), F.count_distinct("customer_key").alias("total_customers"),
+                 F.count_distinct("order_number").alias("total_orders")))

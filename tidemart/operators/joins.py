@@ -1,88 +1,44 @@
-"""Join helpers that stay safe when one side is large or a key is hot.
+"""Lookup joins: a dimension is broadcast behind a check of its size, and otherwise shuffled.
 
-A dimension side is broadcast only after counting it against a row bound, so
-the broadcast size is proven rather than estimated. Past the bound the join
-falls back to a shuffle join in which NULL keys (which never match) bypass the
-exchange and keys holding a large share of rows are joined against a
-broadcast of just their own dimension rows, so that no single task receives a
-hot key's rows.
+Past the bound the join is one ordinary sort-merge join, so the large side is read
+once and adaptive execution splits the partitions of keys that hold many rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# Largest dimension side, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-# A key on at least this share of the large side's rows is treated as hot.
-HOT_KEY_SHARE = 0.01
-# At most this many hot keys are split off (1 / HOT_KEY_SHARE bounds it anyway).
-MAX_HOT_KEYS = 200
-
+# Largest dimension side, in bytes of values, that is broadcast to every task.
+BROADCAST_BYTES = 64 << 20
 
-def row_count_at_most(df: DataFrame, limit: int) -> int | None:
-    """The row count of ``df`` when it is at most ``limit``; otherwise None. Reads at most limit + 1 rows."""
-    n = df.limit(limit + 1).count()
-    return n if n <= limit else None
 
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
-             max_keys: int = MAX_HOT_KEYS) -> list:
-    """Non-NULL values of ``key`` that hold at least ``share`` of the rows (a bounded list)."""
-    total = df.count()
-    if total == 0:
-        return []
-    threshold = max(2, int(total * share))
-    counts = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-              .where(F.col("count") >= threshold)
-              .orderBy(F.col("count").desc()).limit(max_keys))
-    return [r[0] for r in counts.collect()]
+def value_bytes(df: DataFrame) -> int:
+    """Bytes of all values of ``df``: the length of strings and eight bytes for anything else."""
+    sizes = [F.coalesce(F.octet_length(f.name), F.lit(0)) if isinstance(f.dataType, StringType) else F.lit(8)
+             for f in df.schema.fields]
+    return df.agg(F.sum(reduce(add, sizes).cast("bigint"))).first()[0] or 0
 
 
 def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                how: str = "left", broadcast_rows: int | None = None,
-                hot_share: float | None = None, left_unique: bool = False) -> DataFrame:
+                how: str = "left", broadcast_bytes: int | None = None) -> DataFrame:
     """Equi-join ``left`` (large) to ``right`` (a dimension) on one column.
 
-    ``how`` is ``left``, ``left_anti`` or ``left_semi``. ``left_unique`` says the
-    left side has one row per key (an aggregate), so no key can be hot and
-    the search for hot keys is skipped. ``broadcast_rows`` and ``hot_share``
-    default to the module settings at call time. The right key column is
-    dropped from the result of a left join. Row multiplicity is preserved: a
-    left row matching two right rows appears twice.
+    ``how`` is ``left``, ``left_anti`` or ``left_semi``. ``broadcast_bytes`` defaults
+    to the module setting at call time. The right key column is dropped from the
+    result of a left join. Row multiplicity is preserved: a left row matching two
+    right rows appears twice.
     """
     if how not in ("left", "left_anti", "left_semi"):
         raise ValueError(f"unsupported join type {how!r}")
-    broadcast_rows = BROADCAST_ROW_LIMIT if broadcast_rows is None else broadcast_rows
-    hot_share = HOT_KEY_SHARE if hot_share is None else hot_share
-    rk = "__rk"
-    r = right.withColumnRenamed(right_key, rk)
-    cond = F.col(left_key) == F.col(rk)
-    if row_count_at_most(r, broadcast_rows) is not None:
-        return left.join(F.broadcast(r), cond, how).drop(rk)
-
-    lk = F.col(left_key)
-    value_cols = [c for c in r.columns if c != rk]
-    nulls = left.where(lk.isNull())
-    if how == "left":
-        nulls = nulls.select("*", *[F.lit(None).cast(r.schema[c].dataType).alias(c) for c in value_cols])
-    elif how == "left_semi":
-        nulls = None
-    rest = left.where(lk.isNotNull())
-    hot = [] if left_unique else hot_keys(rest, left_key, hot_share)
-    parts: list[DataFrame] = [] if nulls is None else [nulls]
-    if hot:
-        hot_right = r.where(F.col(rk).isin(hot))
-        if row_count_at_most(hot_right, broadcast_rows) is not None:
-            parts.append(rest.where(lk.isin(hot)).join(F.broadcast(hot_right), cond, how).drop(rk))
-            rest = rest.where(~lk.isin(hot))
-    # Past the proven bound the dimension is shuffled, never broadcast on an estimate of its size.
-    parts.append(rest.join(r.hint("merge"), cond, how).drop(rk))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    bound = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
+    renamed = right.withColumnRenamed(right_key, "__rk")
+    side = F.broadcast(renamed) if value_bytes(renamed) <= bound else renamed.hint("merge")
+    return left.join(side, F.col(left_key) == F.col("__rk"), how).drop("__rk")
 
 
 def semi_join_on_distinct(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

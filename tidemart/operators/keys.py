@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -10,70 +12,40 @@ from pyspark.sql import functions as F
 
 from tidemart.session import checkpoint_dir
 
-# A key with at least this many rows is not gathered into one task by the per-key windows.
-LARGE_GROUP_ROWS = 1_000_000
-# At most this many large keys, the largest first, are split off; any further ones keep the window.
-MAX_LARGE_GROUPS = 200
-
 # monotonically_increasing_id() keeps the partition index above this bit.
 _PARTITION_SHIFT = 33
 _ROW_MASK = (1 << _PARTITION_SHIFT) - 1
 
 
-def large_groups(df: DataFrame, key: str, min_rows: int | None = None) -> list:
-    """Non-NULL values of ``key`` with at least ``min_rows`` rows: one map-side-combined count per key."""
-    min_rows = LARGE_GROUP_ROWS if min_rows is None else min_rows
-    counts = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-              .where(F.col("count") >= min_rows)
-              .orderBy(F.col("count").desc()).limit(MAX_LARGE_GROUPS))
-    return [r[0] for r in counts.collect()]
+def _positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``df`` with ``__pos``: every row's place in the order of (keys, order), so each key's rows adjoin."""
+    return surrogate_keys(df, [*(F.col(k).asc_nulls_first() for k in keys), *order], "__pos")
 
 
 def rank_versions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                  name: str = "version_rank", min_rows: int | None = None) -> DataFrame:
-    """Number the rows of each key 1, 2, ... in ``order``.
-
-    Ordinary keys are ranked with a window. Keys with at least ``min_rows``
-    rows (a bounded list found by a map-side count) are ranked without
-    gathering them in one task: their rows get a global position in
-    (key, order) from :func:`surrogate_keys`, and a row's rank is its position
-    minus the first position of its key.
+                  name: str = "version_rank") -> DataFrame:
+    """Number the rows of each key 1, 2, ... in ``order``; NULL is a key like any other.
+
+    A row's rank is its place among all rows minus the first place of its key, so no
+    task gathers the rows of one key, however many there are.
     """
-    key = keys[0] if len(keys) == 1 else None
-    w = Window.partitionBy(*keys).orderBy(*order)
-    hot = large_groups(df, key, min_rows) if key is not None else []
-    if not hot:
-        return df.withColumn(name, F.row_number().over(w))
-    cold = df.where(~F.col(key).isin(hot) | F.col(key).isNull()).withColumn(name, F.row_number().over(w))
-    pos = "__pos_in_order"
-    numbered = surrogate_keys(df.where(F.col(key).isin(hot)), [F.col(key).asc_nulls_first(), *order], pos)
-    firsts = numbered.groupBy(key).agg(F.min(pos).alias("f")).collect()
-    first = F.create_map(*[F.lit(x) for r in firsts for x in (r[0], r["f"])])
-    ranked = numbered.withColumn(name, (F.col(pos) - first[F.col(key)] + 1).cast("int")).drop(pos)
-    return cold.unionByName(ranked)
-
-
-def next_in_key(df: DataFrame, key: str, order: Sequence[Column], value: str, name: str,
-                min_rows: int | None = None) -> DataFrame:
+    placed = _positions(df, keys, order)
+    firsts = placed.groupBy(*(F.col(k).alias(f"__of_{k}") for k in keys)).agg(F.min("__pos").alias("__first"))
+    same_key = reduce(and_, (F.col(k).eqNullSafe(F.col(f"__of_{k}")) for k in keys))
+    return placed.join(firsts, same_key).select(*df.columns, (F.col("__pos") - F.col("__first") + 1).cast("int").alias(name))
+
+
+def next_in_key(df: DataFrame, key: str, order: Sequence[Column], value: str, name: str) -> DataFrame:
     """Add ``name``: ``value`` of the next row of the same ``key`` in ``order`` (NULL for the last).
 
-    A window ``lead`` for ordinary keys; rows of hot keys are numbered in
-    (key, order) and joined to their successor on position + 1, a unique key,
-    so no task receives a hot key's rows.
+    Rows are joined to their successor by their place among all rows, a unique
+    number, so no task gathers the rows of one key; NULL is a key like any other.
     """
-    w = Window.partitionBy(key).orderBy(*order)
-    hot = large_groups(df, key, min_rows)
-    if not hot:
-        return df.withColumn(name, F.lead(value).over(w))
-    cold = df.where(~F.col(key).isin(hot) | F.col(key).isNull()).withColumn(name, F.lead(value).over(w))
-    pos = "__pos_in_order"
-    numbered = surrogate_keys(df.where(F.col(key).isin(hot)), [F.col(key).asc_nulls_first(), *order], pos)
-    following = numbered.select((F.col(pos) - 1).alias("__prev_pos"), F.col(key).alias("__next_key"),
-                                F.col(value).alias("__next_value"))
-    joined = numbered.join(following, F.col(pos) == F.col("__prev_pos"), "left")
-    nxt = F.when(F.col(key) == F.col("__next_key"), F.col("__next_value"))
-    hot_rows = joined.withColumn(name, nxt).drop(pos, "__prev_pos", "__next_key", "__next_value")
-    return cold.unionByName(hot_rows)
+    placed = _positions(df, [key], order)
+    following = placed.select((F.col("__pos") - 1).alias("__before"), F.col(key).alias("__next_key"),
+                              F.col(value).alias("__next_value"))
+    successor = F.when(F.col(key).eqNullSafe(F.col("__next_key")), F.col("__next_value"))
+    return placed.join(following, F.col("__pos") == F.col("__before"), "left").select(*df.columns, successor.alias(name))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -97,8 +69,8 @@ def surrogate_keys(df: DataFrame, order: Sequence[Column], name: str,
     checkpoint fixes that layout (range bounds are sampled, so they must not be
     recomputed; the layout is persisted while it is checkpointed so that it is
     computed once); per-partition row counts give each partition its offset, and
-    each row's key is its offset plus its position in the partition. Only one
-    number per partition reaches the driver. Without ``num_partitions`` the
+    each row's key is its offset plus its position in the partition. The offsets,
+    one row per partition, are joined to the rows. Without ``num_partitions`` the
     session's shuffle partitioning applies, and adaptive execution may merge
     adjacent ranges of a small input, which keeps the order.
     """
@@ -112,13 +84,9 @@ def surrogate_keys(df: DataFrame, order: Sequence[Column], name: str,
     laid_out = staged.checkpoint(eager=True)
     staged.unpersist()
     part = F.shiftright(F.col(pos), _PARTITION_SHIFT).cast("int")
-    counts = {r[0]: r[1] for r in laid_out.groupBy(part.alias("p")).count().collect()}
-    offsets, running = [], 0
-    for p in range(max(counts, default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(p, 0)
-    if not offsets:
-        offsets = [0]
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), part + F.lit(1))
-    key = offset + F.col(pos).bitwiseAND(F.lit(_ROW_MASK)) + F.lit(1)
-    return laid_out.select(key.cast("bigint").alias(name), *[c for c in df.columns])
+    sizes = laid_out.groupBy(part.alias("__part")).agg(F.count("*").alias("__rows"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__offset"))
+    key = F.col("__offset") + F.col(pos).bitwiseAND(F.lit(_ROW_MASK)) + F.lit(1)
+    return (laid_out.join(F.broadcast(offsets), part == F.col("__part"))
+            .select(key.cast("bigint").alias(name), *df.columns))

@@ -30,22 +30,25 @@ def _versus(value: Column, labels: tuple[str, str, str]) -> Column:
     return (F.when(value > 0, F.lit(above)).when(value < 0, F.lit(below)).otherwise(F.lit(level)))
 
 
-def product_sales_vs_average(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Yearly product sales against the product's truncated mean yearly sales."""
+def _versus_average(fact: DataFrame, products: DataFrame) -> DataFrame:
     by_name = Window.partitionBy("product_name")
     avg = truncated_mean(F.sum("current_sales").over(by_name), F.count("current_sales").over(by_name))
-    out = (yearly_product_sales(fact, products)
+    return (yearly_product_sales(fact, products)
            .withColumn("average_sales", avg.cast("bigint"))
            .withColumn("sales_difference", F.col("current_sales") - F.col("average_sales"))
            .withColumn("average_change", _versus(F.col("sales_difference"),
                                                  (codes.ABOVE_AVERAGE, codes.BELOW_AVERAGE, codes.AVERAGE))))
-    return out.orderBy("product_name", "order_year")
+
+
+def product_sales_vs_average(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Yearly product sales against the product's truncated mean yearly sales."""
+    return _versus_average(fact, products).orderBy("product_name", "order_year")
 
 
 def product_year_over_year(fact: DataFrame, products: DataFrame) -> DataFrame:
     """The comparison with the average plus the change from the product's previous year with sales."""
     by_year = Window.partitionBy("product_name").orderBy("order_year")
-    base = product_sales_vs_average(fact, products)
+    base = _versus_average(fact, products)
     out = (base
            .withColumn("previous_year_sales", F.lag("current_sales").over(by_year))
            .withColumn("difference_per_year", F.col("current_sales") - F.col("previous_year_sales"))
@@ -60,7 +63,7 @@ def sales_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Total sales per category over all lines, undated ones included; no category is a NULL row."""
     per_key = fact.groupBy("product_key").agg(F.sum("sales_amount").alias("total_sales"))
     cats = products.select(F.col("product_key").alias("__pk"), "category")
-    return (lookup_join(per_key, cats, "product_key", "__pk", left_unique=True)
+    return (lookup_join(per_key, cats, "product_key", "__pk")
             .groupBy("category").agg(F.sum("total_sales").alias("total_sales")))
 
 
@@ -98,3 +101,14 @@ def cost_band_counts(products: DataFrame) -> DataFrame:
     return (product_cost_bands(products).groupBy("cost_range")
             .agg(F.count("product_key").alias("total_products"))
             .orderBy(F.col("total_products").desc()))
+
+
+def monthly_category_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly sales and quantity per product category over dated lines, in time order; no category is a NULL row."""
+    month = F.trunc(F.col("order_date"), "month").alias("order_month")
+    per_key = dated_lines(fact).groupBy(month, "product_key").agg(
+        F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"))
+    categories = products.select(F.col("product_key").alias("__pk"), "category")
+    return (lookup_join(per_key, categories, "product_key", "__pk").groupBy("order_month", "category")
+            .agg(F.sum("total_sales").alias("total_sales"), F.sum("total_quantity").alias("total_quantity"))
+            .orderBy("order_month", "category"))

@@ -53,6 +53,12 @@ def build_silver_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = R
     return S.build_silver(read_bronze(spark, tables_dir), as_of)
 
 
+def build_customer_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORTING_DATE) -> list[DataFrame]:
+    """Silver customers, demographics and locations: the three tables of the customer dimension."""
+    return [silver_customers(spark, tables_dir), silver_demographics(spark, tables_dir, as_of),
+            silver_locations(spark, tables_dir)]
+
+
 def build_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     prd = S.silver_products(_bronze(spark, tables_dir, "crm_prd_info"))
     cat = S.silver_categories(_bronze(spark, tables_dir, "erp_px_cat_g1v2"))
@@ -106,6 +112,11 @@ def rejected_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.rejected_lines(_landing(spark, tables_dir))
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected landing lines per delivery date, feed and reason."""
+    return L.quarantine_summary(_landing(spark, tables_dir))
+
+
 def bronze_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     return loads.bronze_load(spark, _landing(spark, tables_dir), Warehouse(spark, warehouse_dir))
 
@@ -171,8 +182,7 @@ def sales_preview(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFr
 # Gold --------------------------------------------------------------------------------------------
 
 def dim_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORTING_DATE) -> DataFrame:
-    s = build_silver_tables(spark, tables_dir, as_of)
-    return G.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    return G.dim_customers(*build_customer_tables(spark, tables_dir, as_of))
 
 
 def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,6 +213,18 @@ def sales_with_products(spark: SparkSession, tables_dir: str, as_of: dt.date = R
     return R.sales_with_products(st.fact, st.products)
 
 
+def monthly_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales per product category."""
+    st = build_star(spark, tables_dir)
+    return PR.monthly_category_sales(st.fact, st.products)
+
+
+def customer_country_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, customers and orders per customer country."""
+    st = build_star(spark, tables_dir)
+    return CU.customer_country_sales(st.fact, st.customers)
+
+
 # Trends ------------------------------------------------------------------------------------------
 
 def sales_by_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,8 +375,7 @@ def check_birthdate_range(spark: SparkSession, tables_dir: str, as_of: dt.date =
 
 
 def check_customer_join_fanout(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORTING_DATE) -> DataFrame:
-    s = build_silver_tables(spark, tables_dir, as_of)
-    return Q.check_customer_join_fanout(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    return Q.check_customer_join_fanout(*build_customer_tables(spark, tables_dir, as_of))
 
 
 def check_single_current_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,14 +403,12 @@ def distinct_category_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_dim_genders(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORTING_DATE) -> DataFrame:
-    s = build_silver_tables(spark, tables_dir, as_of)
-    rows = G.unnumbered_dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    rows = G.unnumbered_dim_customers(*build_customer_tables(spark, tables_dir, as_of))
     return Q.distinct_values(rows, ["gender"])
 
 
 def gender_reconciliation(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORTING_DATE) -> DataFrame:
-    s = build_silver_tables(spark, tables_dir, as_of)
-    return Q.gender_reconciliation(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    return Q.gender_reconciliation(*build_customer_tables(spark, tables_dir, as_of))
 
 
 def products_with_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Storage of the warehouse layers: staged writes, atomic repointing, catalog registration.
+"""Storage of the warehouse layers: staged writes, repointing with rollback, catalog registration.
 
 Every load writes each table to a fresh folder ``<root>/<layer>/<table>/run=<id>``.
 Nothing that readers see changes until all tables of the run are written;
-then one manifest file per run is appended to ``<root>/<layer>/_manifest`` and
-the catalog tables ``<layer>.<table>`` are pointed at the new folders. A load
+then the catalog tables ``<layer>.<table>`` are pointed at the new folders and
+one manifest file per run is appended to ``<root>/<layer>/_manifest``. A load
 that fails part-way therefore leaves the previously published tables in
 place, and a rerun on the same input produces the same tables.
 
@@ -84,12 +84,30 @@ class Warehouse:
         return self.spark.read.parquet(write.path)
 
     def commit(self, layer: str, run_id: str, writes: Iterable[TableWrite]) -> None:
-        """Publish the tables of a run: append its manifest, then repoint the catalog."""
+        """Publish the tables of a run together: repoint the catalog, then append the run's manifest.
+
+        If anything fails on the way, the tables repointed so far get their earlier
+        folders back, and without a manifest the run does not count as published.
+        """
         writes = list(writes)
         rows = [(run_id, w.table_name, w.path, int(w.rows), float(w.seconds)) for w in writes]
-        (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/{layer}/_manifest"))
-        self._register(layer, {w.table_name: w.path for w in writes})
+        earlier = {w.table_name: self._location(layer, w.table_name) for w in writes}
+        try:
+            self._register(layer, {w.table_name: w.path for w in writes})
+            (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(f"{self.root}/{layer}/_manifest"))
+        except Exception:
+            self._register(layer, {table: path for table, path in earlier.items() if path})
+            for table in (t for t, path in earlier.items() if not path):
+                self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
+            raise
+
+    def _location(self, layer: str, table: str) -> str | None:
+        """The folder a catalog table reads now, or None when there is no such table."""
+        if not self.spark.catalog.tableExists(f"{layer}.{table}"):
+            return None
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{table}`")
+        return described.where("col_name = 'Location'").first()["data_type"]
 
     def _register(self, layer: str, paths: dict[str, str]) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
@@ -103,10 +121,10 @@ class Warehouse:
 
     def published(self, layer: str) -> dict[str, str]:
         """Current folder of each published table of a layer, from the manifest (latest run wins)."""
-        try:
-            manifest = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{self.root}/{layer}/_manifest")
-        except Exception:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}/_manifest")
+        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
             return {}
+        manifest = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(path.toString())
         latest = (manifest.groupBy("table_name")
                   .agg(F.max_by("path", "run_id").alias("path")).collect())
         return {r["table_name"]: r["path"] for r in latest}
@@ -119,7 +137,5 @@ class Warehouse:
         return paths
 
     def table(self, layer: str, table: str) -> DataFrame:
-        """The published table, registering it first when this session's catalog lacks it."""
-        if not self.spark.catalog.tableExists(f"{layer}.{table}"):
-            self.attach(layer)
-        return self.spark.table(f"`{layer}`.`{table}`")
+        """The table as last published under this root, whatever the catalog name points to."""
+        return self.spark.read.parquet(self.published(layer)[table])

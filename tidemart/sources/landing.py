@@ -41,11 +41,11 @@ FEED_PATTERN = r"([^/]*)_[0-9]{8}_[^/]*$"
 # from the declared bronze schemas.
 
 _FIELDS = "__fields"
-_SPLIT_SQL = f"split(regexp_replace(line, '\\r$', ''), ',', -1) AS {_FIELDS}"
+_SPLIT_SQL = f"split(if(endswith(line, char(13)), left(line, length(line) - 1), line), ',', -1) AS {_FIELDS}"
 _FEED_SQL = f"regexp_extract(file_name, '{FEED_PATTERN}', 1) AS feed"
-_INT_SQL = "'^-?[0-9]+$'"
-_DATE_SQL = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}$'"
-_TS_SQL = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$'"
+_INT_SQL = "'^-?[0-9]+\\\\z'"
+_DATE_SQL = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}\\\\z'"
+_TS_SQL = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\\\\z'"
 
 
 def _parsed_sql(raw: str, dtype: DataType) -> str | None:
@@ -153,6 +153,21 @@ def rejected_lines(landing: DataFrame, max_errors: int = MAX_BAD_LINES,
                           F.coalesce(F.col("__flag"), F.lit(False)).alias("file_failed"))
 
 
+def quarantine_summary(landing: DataFrame) -> DataFrame:
+    """Rejected lines per delivery date, feed and reason, with their share of the delivered data lines.
+
+    One count over the classified lines by date, feed and reason; the delivered lines are the sum
+    over a date and feed's reasons, good lines included.
+    """
+    date = F.try_to_date(F.regexp_extract("file_name", "_([0-9]{8})_[^/]*$", 1), "yyyyMMdd")
+    counts = (classify_lines(landing).groupBy(date.alias("delivery_date"), "feed", "reason")
+              .agg(F.count("*").alias("rejected_lines")))
+    delivered = Window.partitionBy("delivery_date", "feed")
+    return (counts.withColumn("data_lines", F.sum("rejected_lines").over(delivered))
+            .where(F.col("reason").isNotNull())
+            .withColumn("rejected_share", F.col("rejected_lines") / F.col("data_lines")))
+
+
 def ingest_feed(landing: DataFrame, feed: str, max_errors: int = MAX_BAD_LINES,
                 status: DataFrame | None = None) -> DataFrame:
     """Typed rows of the good lines of one feed's loaded files: file_name, line_no, then the columns.
