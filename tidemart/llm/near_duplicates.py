@@ -99,7 +99,8 @@ def _across_components(postings: DataFrame, labels: DataFrame, sets: DataFrame,
 
     Similar sets have at least 75/175 of their summed sizes in common. With all shingles in one
     order, rarest first, two such sets share a shingle among the first of each: as many as may be
-    missing from the common part, and one more. Copies of one text with many small changes all
+    missing from the common part, and one more. From their first common shingle on, enough must be
+    left in both sets. Copies of one text with many small changes all
     share the text's own shingles, but hardly any of the changes.
     """
     enough, whole = SIMILARITY_PERCENT, 100 + SIMILARITY_PERCENT
@@ -118,15 +119,17 @@ def _across_components(postings: DataFrame, labels: DataFrame, sets: DataFrame,
     rarest = Window.partitionBy("node").orderBy("holders", "shingle")
     first = (common.join(bounds, "node").withColumn("rank", F.row_number().over(rarest))
              .where(F.col("rank") <= F.col("common") - F.col("needed") + 1)
-             .select("node", "n", "component", F.col("shingle").alias("entry")))
+             .select("node", "n", "component", F.col("shingle").alias("entry"),
+                    (F.col("common") - F.col("rank") + 1).alias("rest")))
     members = scratch.keep(_in_mixed_lists(first))
     parts = members.select("entry", "component").distinct()
     meeting = (parts.withColumnRenamed("component", "left_part")
                .join(parts.withColumnRenamed("component", "right_part"), "entry").where("left_part < right_part"))
-    left, right = (members.select("entry", F.col("component").alias(part), F.col("node").alias(x), F.col("n").alias(f"n_{x}"))
+    left, right = (members.select("entry", F.col("component").alias(part), F.col("node").alias(x),
+                                  F.col("n").alias(f"n_{x}"), F.col("rest").alias(f"rest_{x}"))
                    for part, x in (("left_part", "u"), ("right_part", "v")))
     return (meeting.join(left, ["entry", "left_part"]).join(right, ["entry", "right_part"])
-            .where(100 * F.least("n_u", "n_v") >= enough * F.greatest("n_u", "n_v"))
+            .where(whole * F.least("rest_u", "rest_v") >= enough * (F.col("n_u") + F.col("n_v")))
             .select("u", "v").distinct())
 
 
