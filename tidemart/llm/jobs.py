@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemart.llm import chat_format, decontamination, quality_model, secret_scan, token_ledger, url_rules, word_bpe
 from tidemart.llm import near_duplicates as _near_duplicates
 from tidemart.llm import quality_rules as _quality_rules
+from tidemart.llm import repeated_passages as _repeated_passages
 from tidemart.llm.scratch import Scratch
 from tidemart.session import checkpoint_dir
 
@@ -86,3 +87,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
     scored = quality_model.score(features, quality_model.train(features.join(labels, "doc_id")))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document that occurred earlier, and a digest of what is left."""
+    cut = _repeated_passages.remove_repeats(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
