@@ -1,9 +1,11 @@
 """Removal of byte strings that occurred earlier in the corpus.
 
 Every byte covered by a ``LENGTH``-byte string that also starts earlier is removed. Equal strings
-have equal rarest parts: the smallest hash among the ``PART``-byte pieces inside them. Pieces that
-are smallest in some string are counted over the corpus, and only strings whose smallest piece
-occurs at least twice are compared, by a 128-bit digest; the first occurrence of each stays.
+agree in their rarest part, the leftmost smallest hash among the ``PART``-byte pieces inside them.
+Neighbouring strings mostly share that part, so a text falls into stretches of strings, and only
+stretches whose part occurs again can hold repeats. A stretch whose surroundings equal those of an
+earlier one is repeated as a whole. Where surroundings differ, the strings are put in order by
+deep-shallow suffix sorting, which brings equal ones together; the first occurrence of each stays.
 """
 
 from __future__ import annotations
@@ -17,31 +19,52 @@ from pyspark.sql import functions as F
 
 from tidemart.llm.scratch import Scratch
 from tidemart.llm.shingles import POWERS, byte_codes, mix, pieces, prefix_sums
+from tidemart.llm.suffix_order import order_strings
 
 LENGTH, PART = 100, 20
+WINDOW = LENGTH - PART + 1
+#: A part with more different surroundings than this is sorted in several blocks.
+BLOCK_ROWS = 20_000
+_PLACE_BITS = 20
 _CODES = byte_codes(fold_case=False), mix(byte_codes(fold_case=False) + np.uint64(77))
 
 
-def _hashes(sums: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the ``length`` bytes from each place on."""
-    return mix((sums[length:] - sums[:-length]) * POWERS.down[:len(sums) - length])
+def _hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes between each start and end."""
+    return mix((sums[ends] - sums[starts]) * POWERS.down[starts])
 
 
-def _sliding(values: np.ndarray, width: int, smaller: np.ufunc, fill: int) -> np.ndarray:
-    """``smaller`` over every stretch of ``width`` values."""
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbouring values."""
     count = len(values) - width + 1
-    padded = np.full(-(-len(values) // width) * width, fill, np.uint64)
+    padded = np.full(-(-len(values) // width) * width, 2**64 - 1, np.uint64)
     padded[:len(values)] = values
     blocks = padded.reshape(-1, width)
-    ahead = smaller.accumulate(blocks, axis=1).ravel()
-    behind = smaller.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return smaller(behind[:count], ahead[width - 1:width - 1 + count])
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(behind[:count], ahead[width - 1:width - 1 + count])
 
 
-def _smallest_parts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all parts of a text, and the smallest one in the string from each place on."""
-    parts = _hashes(prefix_sums(data, _CODES[0]), PART)
-    return parts, _sliding(parts, LENGTH - PART + 1, np.minimum, 2**64 - 1)
+def stretches(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Part, digest of the surroundings, first start and number of strings of each stretch of a text.
+
+    Long texts are read in blocks; a stretch that a block's end divides counts as two.
+    """
+    if len(data) < LENGTH:
+        return
+    sums, other = (prefix_sums(data, codes) for codes in _CODES)
+    step = (1 << _PLACE_BITS) - WINDOW
+    for begin in range(0, len(data) - LENGTH + 1, step):
+        at = np.arange(begin, min(begin + step + WINDOW - 1, len(data) - PART + 1))
+        parts = _hashes(sums, at, at + PART)
+        places = np.uint64((1 << _PLACE_BITS) - 1)
+        smallest = _sliding_minimum((parts & ~places) | (at - begin).astype(np.uint64), WINDOW)
+        first = np.flatnonzero(np.concatenate(([True], smallest[1:] != smallest[:-1])))
+        counts = np.diff(np.append(first, len(smallest)))
+        chosen = (smallest[first] & places).astype(np.int64)
+        shape = ((chosen - first) * LENGTH + counts).astype(np.uint64)
+        starts = first + begin
+        yield parts[chosen], mix(_hashes(other, starts, starts + counts - 1 + LENGTH) + shape), starts, counts
 
 
 def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -50,40 +73,102 @@ def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             yield first + row, data[offsets[row]:offsets[row + 1]]
 
 
-def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each occurrence of a part that is smallest in some string around it."""
-    width = LENGTH - PART + 1
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All stretches of the texts, with their place."""
     for batch in batches:
-        for row, data in _texts(batch.column(1)):
-            if len(data) >= LENGTH:
-                parts, smallest = _smallest_parts(data)
-                around = np.concatenate((np.zeros(width - 1, np.uint64), smallest, np.zeros(width - 1, np.uint64)))
-                chosen = parts[_sliding(around, width, np.maximum, 0) == parts]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(chosen), batch.column(0)[row].as_py())), pa.array(chosen.view(np.int64))], ["row", "part"])
+        found = [(row, *stretch) for row, data in _texts(batch.column(2)) for stretch in stretches(data)]
+        if found:
+            rows, parts, digests, starts, counts = zip(*found)
+            owners = pa.array(np.repeat(rows, [len(part) for part in parts]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(parts).view(np.int64)), pa.array(np.concatenate(digests).view(np.int64)),
+                 batch.column(1).take(owners), batch.column(0).take(owners),
+                 pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(counts).astype(np.int32))],
+                ["part", "digest", "doc_id", "row", "start", "n"])
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digest and place of every string whose smallest part is among the row's ``parts``."""
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes that the strings of each listed stretch cover."""
     for batch in batches:
         for row, data in _texts(batch.column(2)):
-            wanted = batch.column(3)[row].values.to_numpy().view(np.uint64)
-            starts = np.flatnonzero(np.isin(_smallest_parts(data)[1], wanted))
-            first, second = (_hashes(prefix_sums(data, codes), LENGTH)[starts].view(np.int64) for codes in _CODES)
+            wanted, text = batch.column(3)[row].values, data.tobytes()
+            starts, counts = (wanted.field(name).to_pylist() for name in ("start", "n"))
+            own = pa.array(np.full(len(wanted), row))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(first), pa.array(second), *(pa.array([batch.column(i)[row].as_py()] * len(starts), pa.int64()) for i in (1, 0)),
-                 pa.array(starts)], ["a", "b", "doc_id", "row", "start"])
+                [wanted.field("part"), wanted.field("block"), wanted.field("divided"), batch.column(1).take(own),
+                 batch.column(0).take(own), wanted.field("start"),
+                 pa.array([text[a:a + n - 1 + LENGTH] for a, n in zip(starts, counts)], pa.binary())],
+                ["part", "block", "divided", "doc_id", "row", "start", "bytes"])
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows in batches of about ``BLOCK_ROWS`` that never divide a (part, block) group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= BLOCK_ROWS:
+            joined = pa.concat_batches(held)
+            part, block = (joined.column(i).to_numpy() for i in range(2))
+            last = int(np.flatnonzero((part != part[-1]) | (block != block[-1])).max(initial=-1)) + 1
+            if last:
+                yield joined.slice(0, last)
+            held = [joined.slice(last)]
+    if sum(map(len, held)):
+        yield pa.concat_batches(held)
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of strings that equal an earlier one of their group.
+
+    Of a group that was divided into blocks, the strings that are first in their block also come
+    back, one a row with a 128-bit digest, to be compared between blocks.
+    """
+    for batch in _whole_groups(batches):
+        divided = batch.column(2).to_numpy(zero_copy_only=False)
+        unnamed = batch.column(3).is_null().to_numpy(zero_copy_only=False)
+        doc_id = batch.column(3).fill_null(0).to_numpy()
+        row, start = batch.column(4).to_numpy(), batch.column(5).to_numpy()
+        texts = batch.column(6).to_pylist()
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        sizes = np.array([len(text) for text in texts])
+        counts = sizes - LENGTH + 1
+        owner = np.repeat(np.arange(len(texts)), counts)
+        inside = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = np.repeat(np.cumsum(sizes) - sizes, counts) + inside
+        order, same = order_strings(data, at, LENGTH)
+
+        rank = np.empty(len(texts), np.int64)
+        rank[np.lexsort((start, row, doc_id, unnamed))] = np.arange(len(texts))
+        place = (rank[owner] * LENGTH + inside)[order]
+        heads = np.flatnonzero(~same)
+        repeated = np.empty(len(order), bool)
+        repeated[order] = place != np.repeat(np.minimum.reduceat(place, heads), np.diff(np.append(heads, len(order))))
+
+        edge = np.concatenate(([True], (owner[1:] != owner[:-1]) | (repeated[1:] != repeated[:-1])))
+        runs = np.flatnonzero(edge)
+        lengths = np.diff(np.append(runs, len(owner)))
+        runs, lengths = runs[repeated[runs]], lengths[repeated[runs]]
+        open_ends = np.flatnonzero(~repeated & divided[owner])
+        chosen = np.concatenate((runs, open_ends))
+        digests = [pa.array(np.concatenate((np.zeros(len(runs), np.int64), _hashes(
+            prefix_sums(data, codes), at[open_ends], at[open_ends] + LENGTH).view(np.int64)))) for codes in _CODES]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(3).take(pa.array(owner[chosen])), pa.array(row[owner[chosen]]),
+             pa.array((start[owner[chosen]] + inside[chosen]).astype(np.int32)),
+             pa.array(np.concatenate((lengths, np.ones(len(open_ends)))).astype(np.int32)),
+             pa.array(np.arange(len(chosen)) < len(runs)), *digests],
+            ["doc_id", "row", "start", "n", "repeated", "a", "b"])
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data in _texts(batch.column(1)):
             edges = np.zeros(len(data) + 1, np.int64)
-            starts = batch.column(2)[row]
-            if starts.is_valid:
-                places = starts.values.to_numpy()
-                np.add.at(edges, places, 1)
-                np.add.at(edges, places + LENGTH, -1)
+            runs = batch.column(2)[row]
+            if runs.is_valid:
+                starts, counts = (runs.values.field(name).to_numpy() for name in ("start", "n"))
+                np.add.at(edges, starts, 1)
+                np.add.at(edges, starts + counts - 1 + LENGTH, -1)
             removed = np.cumsum(edges)[:-1] > 0
             spans = int((removed & ~np.concatenate(([False], removed[:-1]))).sum()) if len(data) else 0
             yield pa.RecordBatch.from_arrays(
@@ -91,25 +176,45 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([data[~removed].tobytes()], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _later(found: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``found`` that are not the first with their keys."""
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "start")
+    first = found.groupBy(*keys).agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
+    return (found.join(first, keys).where("row <> first.row OR start <> first.start").select("row", "start", "n"))
+
+
+def remove_repeats(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Cut repeated strings out of ``docs (doc_id, text)``, one row per input row.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept``
     (the other bytes, which need not be whole characters). Texts are compared as UTF-8 in the order of
     doc_id, NULL last, and of their place; rows with one doc_id follow each other in stored order.
-    Strings are judged on the input. NULL and short texts stay as they are.
+    Strings are judged on the input. NULL and short texts stay as they are. A part with more than
+    ``block_rows`` different surroundings is sorted in blocks, whose results are then compared.
     """
     scratch = Scratch(docs.sparkSession)
     rows = scratch.keep(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
                                     F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
-    marks = scratch.keep(rows.select("row", "text").mapInArrow(_marks, "row long, part long"))
-    shared = marks.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part")
-    wanted = marks.join(shared, "part").groupBy("row").agg(F.collect_set("part").alias("parts"))
-    strings = scratch.keep(rows.join(wanted, "row").select("row", "doc_id", "text", "parts").mapInArrow(
-        _strings, "a long, b long, doc_id long, row long, start long"))
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "start")
-    first = strings.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
-    later = (strings.join(first, ["a", "b"]).where((F.col("row") != F.col("first.row")) | (F.col("start") != F.col("first.start")))
-             .groupBy("row").agg(F.collect_list("start").alias("starts")))
-    return rows.join(later, "row", "left").select("doc_id", "text", "starts").mapInArrow(
+    described = rows.mapInArrow(_describe, "part long, digest long, doc_id long, row long, start int, n int")
+    again = described.groupBy("part").agg(F.count("*").alias("times")).where("times > 1").select("part")
+    found = scratch.keep(described.join(again, "part"))
+
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "start", "n")
+    different = scratch.keep(found.groupBy("part", "digest").agg(F.min(place).alias("first")))
+    crowds = (different.groupBy("part").agg(F.count("*").alias("members")).where("members > 1")
+              .select("part", F.ceil(F.col("members") / block_rows).alias("blocks")))
+    wanted = (different.join(crowds, "part")
+              .select("first.row", F.struct("first.start", "first.n", "part", F.expr("pmod(digest, blocks)").alias("block"),
+                                            (F.col("blocks") > 1).alias("divided")).alias("stretch"))
+              .groupBy("row").agg(F.collect_list("stretch").alias("stretches")))
+    surroundings = rows.join(wanted, "row").select("row", "doc_id", "text", "stretches").mapInArrow(
+        _cut, "part long, block long, divided boolean, doc_id long, row long, start int, bytes binary")
+    compared = scratch.keep(surroundings.repartition("part", "block").sortWithinPartitions("part", "block").mapInArrow(
+        _compare, "doc_id long, row long, start int, n int, repeated boolean, a long, b long"))
+
+    repeats = (_later(found, ["part", "digest"])
+               .unionByName(compared.where("repeated").select("row", "start", "n"))
+               .unionByName(_later(compared.where("NOT repeated"), ["a", "b"]))
+               .groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("runs")))
+    return rows.join(repeats, "row", "left").select("doc_id", "text", "runs").mapInArrow(
         _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
