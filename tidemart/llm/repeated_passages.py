@@ -45,14 +45,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1:width - 1 + count])
 
 
-def stretches(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Part, digest of the surroundings, first start and number of strings of each stretch of a text.
+def _divide(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Part, its distance from the first start, first start and number of strings of each stretch of a text.
 
     Long texts are read in blocks; a stretch that a block's end divides counts as two.
     """
     if len(data) < LENGTH:
         return
-    sums, other = (prefix_sums(data, codes) for codes in _CODES)
+    sums = prefix_sums(data, _CODES[0])
     step = (1 << _PLACE_BITS) - WINDOW
     for begin in range(0, len(data) - LENGTH + 1, step):
         at = np.arange(begin, min(begin + step + WINDOW - 1, len(data) - PART + 1))
@@ -62,9 +62,15 @@ def stretches(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         first = np.flatnonzero(np.concatenate(([True], smallest[1:] != smallest[:-1])))
         counts = np.diff(np.append(first, len(smallest)))
         chosen = (smallest[first] & places).astype(np.int64)
-        shape = ((chosen - first) * LENGTH + counts).astype(np.uint64)
-        starts = first + begin
-        yield parts[chosen], mix(_hashes(other, starts, starts + counts - 1 + LENGTH) + shape), starts, counts
+        yield parts[chosen], chosen - first, first + begin, counts
+
+
+def stretches(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Part, digest of the surroundings, first start and number of strings of each stretch of a text."""
+    sums = prefix_sums(data, _CODES[1])
+    for parts, before, starts, counts in _divide(data):
+        shape = (before * LENGTH + counts).astype(np.uint64)
+        yield parts, mix(_hashes(sums, starts, starts + counts - 1 + LENGTH) + shape), starts, counts
 
 
 def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -73,6 +79,14 @@ def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             yield first + row, data[offsets[row]:offsets[row + 1]]
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The part of every stretch."""
+    for batch in batches:
+        found = [stretch[0] for _, data in _texts(batch.column(0)) for stretch in _divide(data)]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["part"])
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All stretches of the texts, with their place."""
     for batch in batches:
@@ -196,7 +210,7 @@ def remove_repeats(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     rows = scratch.keep(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
                                     F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
     described = rows.mapInArrow(_describe, "part long, digest long, doc_id long, row long, start int, n int")
-    again = described.groupBy("part").agg(F.count("*").alias("times")).where("times > 1").select("part")
+    again = rows.select("text").mapInArrow(_parts, "part long").groupBy("part").agg(F.count("*").alias("times")).where("times > 1").select("part")
     found = scratch.keep(described.join(again, "part"))
 
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "start", "n")

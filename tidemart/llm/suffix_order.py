@@ -79,14 +79,17 @@ def order_strings(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np
         symbol = symbol[moved]
         same[unsettled[1:]] &= symbol[1:] == symbol[:-1]
         unsettled = np.flatnonzero(same | np.append(same[1:], False))
-    first = np.flatnonzero(~same[unsettled])
-    heads = unsettled[first]
-    ends = heads + np.diff(np.append(first, len(unsettled)))
-    text = data.tobytes()
-    for head, end in zip(heads.tolist(), ends.tolist()):
-        members = order[head:end]
-        classes = trie_order([text[at + SHALLOW:at + length] for at in starts[members].tolist()])
+    bounds = np.append(np.flatnonzero(~same[unsettled]), len(unsettled)).tolist()
+    text, places = data.tobytes(), starts[order[unsettled]].tolist()
+    moved, heads = list(range(len(unsettled))), []
+    for begin, end in zip(bounds[:-1], bounds[1:]):
+        classes = trie_order([text[at + SHALLOW:at + length] for at in places[begin:end]])
         if len(classes) > 1:
-            order[head:end] = members[[place for places in classes for place in places]]
-            same[head + np.cumsum([len(places) for places in classes[:-1]])] = False
+            head = begin
+            for members in classes:
+                heads.append(head)
+                moved[head:head + len(members)] = [begin + member for member in members]
+                head += len(members)
+    order[unsettled] = order[unsettled[np.array(moved, np.int64)]]
+    same[unsettled[np.array(heads, np.int64)]] = False
     return order, same
