@@ -91,6 +91,8 @@ def test_quality_measures_and_verdicts(spark):
     assert all(got[i].kept for i in range(40)) and not any(got[i].kept for i in range(40, 45))
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert quality_rules.judge(empty).count() == 0
+    clashing = spark.createDataFrame([("a b", "x", "y", "z")], "text string, base_failed string, n_words string, vote_symbols string")
+    assert [(r.base_failed, r.n_words, r.kept) for r in quality_rules.judge(clashing).collect()] == [(True, 2, False)]
 
 
 def test_secrets_by_pattern_and_by_token_efficiency():

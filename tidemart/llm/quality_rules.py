@@ -123,15 +123,16 @@ def estimate(patterns: dict[tuple[int, ...], int], rounds: int = 100) -> dict[tu
 def judge(docs: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``posterior`` and ``kept`` to the rows of ``docs``, with the measures.
 
-    ``docs`` needs a column ``text``; all its other columns are returned unchanged, and
-    none may have the name of a measure. A NULL, empty or very short text fails. Repeated
+    ``docs`` needs a column ``text``; all its other columns are returned unchanged, but those
+    with the name of a measure or of a result, which are replaced. A NULL, empty or very short text fails. Repeated
     rows are judged alike, and an empty table gives an empty result.
     """
     votes = [F.expr(f"CASE WHEN {bad} THEN {BAD} WHEN {good} THEN {GOOD} ELSE {ABSTAIN} END").alias(f"vote_{name}")
              for name, (bad, good) in RULES.items()]
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    voted = Scratch(docs.sparkSession).keep(measure(docs).select("*", failed.alias("base_failed"), *votes))
     names = [f"vote_{name}" for name in RULES]
+    docs = docs.drop("base_failed", *names)
+    voted = Scratch(docs.sparkSession).keep(measure(docs).select("*", failed.alias("base_failed"), *votes))
     counts = voted.where("NOT base_failed").groupBy(*names).count().collect()
     posterior = estimate({tuple(row[:-1]): row[-1] for row in counts})
     pattern = F.concat_ws(",", *names)
