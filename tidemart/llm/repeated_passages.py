@@ -25,6 +25,8 @@ LENGTH, PART = 100, 20
 WINDOW = LENGTH - PART + 1
 #: A part with more different surroundings than this is sorted in several blocks.
 BLOCK_ROWS = 20_000
+#: Neighbouring strings that are compared between blocks together, by the bytes that all of them hold.
+NEIGHBOURS = 10
 _PLACE_BITS = 20
 _CODES = byte_codes(fold_case=False), mix(byte_codes(fold_case=False) + np.uint64(77))
 
@@ -131,11 +133,28 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.concat_batches(held)
 
 
+def _cores(data: np.ndarray, at: np.ndarray, last: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the core of each string at ``at`` starts, and the core's digest.
+
+    A string's distance from its part is rounded down to a multiple of ``NEIGHBOURS``; the core starts
+    that far before the part and lies in all strings with the same rounded distance. Equal strings thus
+    have equal cores. ``last`` is the start of the last string with the same surroundings.
+    """
+    sums = prefix_sums(data, _CODES[0])
+    ends, which = np.unique(last, return_index=True)
+    inside = ends[:, None] + np.arange(WINDOW)
+    place = ends + np.argmax(_hashes(sums, inside, inside + PART) == parts[which, None], axis=1)
+    place = place[np.searchsorted(ends, last)]
+    starts = place - (place - at) // NEIGHBOURS * NEIGHBOURS
+    return starts, _hashes(sums, starts, starts + LENGTH - NEIGHBOURS + 1)
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of strings that equal an earlier one of their group.
 
     Of a group that was divided into blocks, the strings that are first in their block also come
-    back, one a row with a 128-bit digest, to be compared between blocks.
+    back, to be compared between blocks: neighbours with one core share a row, which holds the core's
+    digest and a 128-bit digest of each string.
     """
     for batch in _whole_groups(batches):
         divided = batch.column(2).to_numpy(zero_copy_only=False)
@@ -163,15 +182,21 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = np.diff(np.append(runs, len(owner)))
         runs, lengths = runs[repeated[runs]], lengths[repeated[runs]]
         open_ends = np.flatnonzero(~repeated & divided[owner])
-        chosen = np.concatenate((runs, open_ends))
-        digests = [pa.array(np.concatenate((np.zeros(len(runs), np.int64), _hashes(
-            prefix_sums(data, codes), at[open_ends], at[open_ends] + LENGTH).view(np.int64)))) for codes in _CODES]
+        ends = np.cumsum(sizes)[owner[open_ends]] - LENGTH
+        cores, core_digests = _cores(data, at[open_ends], ends, batch.column(0).to_numpy().view(np.uint64)[owner[open_ends]])
+        edge = np.concatenate(([True], (np.diff(open_ends) > 1) | (np.diff(ends) != 0) | (np.diff(cores) != 0)))
+        groups = np.flatnonzero(edge[:len(open_ends)])
+        chosen = np.concatenate((runs, open_ends[groups]))
+        bounds = np.concatenate((np.zeros(len(runs), int), groups, [len(open_ends)]))
+        digests = [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(_hashes(
+            prefix_sums(data, codes), at[open_ends], at[open_ends] + LENGTH).view(np.int64))) for codes in _CODES]
         yield pa.RecordBatch.from_arrays(
             [batch.column(3).take(pa.array(owner[chosen])), pa.array(row[owner[chosen]]),
              pa.array((start[owner[chosen]] + inside[chosen]).astype(np.int32)),
-             pa.array(np.concatenate((lengths, np.ones(len(open_ends)))).astype(np.int32)),
-             pa.array(np.arange(len(chosen)) < len(runs)), *digests],
-            ["doc_id", "row", "start", "n", "repeated", "a", "b"])
+             pa.array(np.concatenate((lengths, np.diff(bounds)[len(runs):])).astype(np.int32)),
+             pa.array(np.arange(len(chosen)) < len(runs)),
+             pa.array(np.concatenate((np.zeros(len(runs), np.uint64), core_digests[groups])).view(np.int64)), *digests],
+            ["doc_id", "row", "start", "n", "repeated", "core", "a", "b"])
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,11 +249,17 @@ def remove_repeats(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     surroundings = rows.join(wanted, "row").select("row", "doc_id", "text", "stretches").mapInArrow(
         _cut, "part long, block long, divided boolean, doc_id long, row long, start int, bytes binary")
     compared = scratch.keep(surroundings.repartition("part", "block").sortWithinPartitions("part", "block").mapInArrow(
-        _compare, "doc_id long, row long, start int, n int, repeated boolean, a long, b long"))
+        _compare, "doc_id long, row long, start int, n int, repeated boolean, core long, a array<long>, b array<long>"))
+
+    first_in_block = compared.where("NOT repeated")
+    cores = first_in_block.groupBy("core").agg(F.count("*").alias("times")).where("times > 1").select("core")
+    strings = (first_in_block.join(cores, "core")
+               .select("doc_id", "row", "start", F.posexplode(F.arrays_zip("a", "b")).alias("place", "digest"))
+               .select("doc_id", "row", (F.col("start") + F.col("place")).alias("start"), F.lit(1).alias("n"), "digest.*"))
 
     repeats = (_later(found, ["part", "digest"])
                .unionByName(compared.where("repeated").select("row", "start", "n"))
-               .unionByName(_later(compared.where("NOT repeated"), ["a", "b"]))
+               .unionByName(_later(strings, ["a", "b"]))
                .groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("runs")))
     return rows.join(repeats, "row", "left").select("doc_id", "text", "runs").mapInArrow(
         _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
