@@ -6,7 +6,7 @@ so joining the dimension just to read the key back would add a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.dates import months_between_calendar
@@ -39,6 +39,25 @@ def customer_segment_counts(fact: DataFrame) -> DataFrame:
             .orderBy(F.col("total_customers").desc()))
 
 
+def customer_cohort_retention(fact: DataFrame) -> DataFrame:
+    """How many customers of each month of first order came back in each later month, and what they spent.
+
+    Lines without a date or a customer are left out. They are summed per customer and month
+    first, so the window over a customer sees at most one row a month.
+    """
+    month = F.trunc("order_date", "month")
+    monthly = (dated_lines(fact).where(F.col("customer_key").isNotNull())
+               .groupBy("customer_key", month.alias("month")).agg(F.sum("sales_amount").alias("sales")))
+    placed = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
+    counts = (placed.groupBy("cohort_month", months_between_calendar(F.col("cohort_month"), F.col("month")).alias("months_since"))
+              .agg(F.count("*").alias("active_customers"), F.sum("sales").alias("total_sales")))
+    # Every customer of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "total_sales")
+
+
 def customer_country_sales(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales, customers and orders per customer country over dated lines; no country is a NULL row.
 

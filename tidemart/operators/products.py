@@ -112,3 +112,34 @@ def monthly_category_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
     return (lookup_join(per_key, categories, "product_key", "__pk").groupBy("order_month", "category")
             .agg(F.sum("total_sales").alias("total_sales"), F.sum("total_quantity").alias("total_quantity"))
             .orderBy("order_month", "category"))
+
+
+def product_gross_margin(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, cost and margin per product number, each silver sales line costed as of its order date.
+
+    The cost is that of the latest version that had started, a version without start being the
+    earliest; of versions that start together the highest ``prd_id`` counts. Lines without such a
+    version, amount or quantity are only counted. Lines are summed per product and day before they
+    meet the versions, so a product on many lines is no burden to the join.
+    """
+    whole = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    daily = (sales.where(F.col("sls_order_dt").isNotNull())
+             .groupBy(F.col("sls_prd_key").alias("product_number"), F.col("sls_order_dt").alias("day"))
+             .agg(F.sum(F.when(whole, F.col("sls_sales"))).alias("sales"),
+                  F.sum(F.when(whole, F.col("sls_quantity"))).alias("quantity"),
+                  F.count(F.when(whole, 1)).alias("whole"), F.count("*").alias("lines")))
+    starts = (products.groupBy("prd_key", F.coalesce("prd_start_dt", F.lit("0001-01-01").cast("date")).alias("start"))
+              .agg(F.max(F.struct("prd_id", "prd_cost")).alias("version")))
+    following = F.lead("start").over(Window.partitionBy("prd_key").orderBy("start"))
+    versions = starts.select("prd_key", "start", F.col("version.prd_cost").alias("cost"), following.alias("next_start"))
+    valid = ((F.col("product_number") == F.col("prd_key")) & (F.col("day") >= F.col("start"))
+             & (F.col("next_start").isNull() | (F.col("day") < F.col("next_start"))))
+    costed = F.col("cost").isNotNull()
+    totals = daily.join(versions, valid, "left").groupBy("product_number").agg(
+        F.coalesce(F.sum(F.when(costed, F.col("sales"))), F.lit(0)).alias("total_sales"),
+        F.coalesce(F.sum(F.when(costed, F.col("quantity") * F.col("cost"))), F.lit(0)).alias("total_cost"),
+        F.sum(F.col("lines") - F.when(costed, F.col("whole")).otherwise(0)).alias("uncosted_lines"))
+    margin = F.col("total_sales") - F.col("total_cost")
+    return totals.select(
+        "product_number", "total_sales", "total_cost", margin.alias("gross_margin"),
+        F.when(F.col("total_sales") != 0, margin / F.col("total_sales")).alias("margin_share"), "uncosted_lines")

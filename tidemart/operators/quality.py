@@ -131,6 +131,21 @@ def lookup_rows(df: DataFrame, key: str, value) -> DataFrame:
     return df.where(F.col(key) == F.lit(value))
 
 
+def table_changes(now: DataFrame, after: DataFrame) -> DataFrame:
+    """One row that counts the rows of ``now`` which ``after`` keeps, adds and removes.
+
+    Rows are equal when all columns are, NULL included; a repeated row counts as often as it occurs.
+    One aggregation over both tables, combined before the exchange.
+    """
+    both = (now.withColumn("__now", F.lit(1)).withColumn("__after", F.lit(0))
+            .unionByName(after.withColumn("__now", F.lit(0)).withColumn("__after", F.lit(1))))
+    counts = both.groupBy(*now.columns).agg(F.sum("__now").alias("__now"), F.sum("__after").alias("__after"))
+    more = F.col("__after") - F.col("__now")
+    measures = {"rows_now": F.col("__now"), "rows_after": F.col("__after"), "unchanged": F.least("__now", "__after"),
+                "added": F.greatest(more, F.lit(0)), "removed": F.greatest(-more, F.lit(0))}
+    return counts.agg(*(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in measures.items()))
+
+
 def summarize_checks(checks: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check: its name, the number of rows it returns and whether that is zero.
 

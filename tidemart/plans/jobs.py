@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,9 @@ from tidemart.operators import star as G
 from tidemart.operators import trends as T
 from tidemart.plans import loads
 from tidemart.plans.warehouse import Warehouse
-from tidemart.schemas import FEED_TABLES
+from tidemart.schemas import BRONZE_SCHEMAS, FEED_TABLES
 from tidemart.sources import landing as L
-from tidemart.sources.tables import read_bronze, read_parquet_table
+from tidemart.sources.tables import conform, read_bronze, read_parquet_table
 
 REPORTING_DATE = dt.date(2002, 1, 1)
 
@@ -117,6 +118,14 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.quarantine_summary(_landing(spark, tables_dir))
 
 
+def delivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that loading the delivery would keep, add and remove, per bronze table; nothing is loaded."""
+    landing = _landing(spark, tables_dir)
+    changes = [Q.table_changes(_bronze(spark, tables_dir, table), conform(L.ingest_feed(landing, feed), BRONZE_SCHEMAS[table]))
+               .select(F.lit(table).alias("table_name"), "*") for feed, table in FEED_TABLES.items()]
+    return reduce(DataFrame.unionByName, changes)
+
+
 def bronze_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     return loads.bronze_load(spark, _landing(spark, tables_dir), Warehouse(spark, warehouse_dir))
 
@@ -225,6 +234,16 @@ def customer_country_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CU.customer_country_sales(st.fact, st.customers)
 
 
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returning customers and their sales by month of first order."""
+    return CU.customer_cohort_retention(build_star(spark, tables_dir).fact)
+
+
+def product_gross_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross margin per product, costed at the version valid on each order date."""
+    return PR.product_gross_margin(silver_sales(spark, tables_dir), silver_products(spark, tables_dir))
+
+
 # Trends ------------------------------------------------------------------------------------------
 
 def sales_by_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:

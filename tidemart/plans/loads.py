@@ -13,6 +13,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DoubleType,
     LongType,
     StringType,
@@ -21,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from tidemart.operators import reports, silver, star
-from tidemart.plans.warehouse import TableWrite, Warehouse
+from tidemart.plans.warehouse import TableWrite, Warehouse, WarehouseLoadError
 from tidemart.schemas import BRONZE_SCHEMAS, FEED_TABLES
 from tidemart.sources import landing as L
 from tidemart.sources.tables import conform
@@ -130,6 +131,18 @@ def gold_publish(spark: SparkSession, silver_tables: dict[str, DataFrame], wareh
     return spark.createDataFrame([(w.table_name, w.rows) for w in writes], GOLD_SUMMARY)
 
 
+def _refresh_silver(spark: SparkSession, warehouse: Warehouse, as_of: dt.date) -> dict[str, int]:
+    """Load silver from the published bronze tables; rows per table."""
+    bronze = {t: warehouse.table("bronze", t) for t in BRONZE_SCHEMAS}
+    return {r["table_name"]: r["rows_written"] for r in silver_load(spark, bronze, warehouse, as_of).collect()}
+
+
+def _refresh_gold(spark: SparkSession, warehouse: Warehouse, as_of: dt.date) -> dict[str, int]:
+    """Publish gold from the published silver tables; rows per table."""
+    silver_tables = {t: warehouse.table("silver", t) for t in BRONZE_SCHEMAS}
+    return {r["table_name"]: r["rows"] for r in gold_publish(spark, silver_tables, warehouse, as_of).collect()}
+
+
 def warehouse_refresh(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
                       as_of: dt.date) -> DataFrame:
     """Run bronze, silver and gold in order from delivered CSV lines; stop at the first failing layer.
@@ -137,12 +150,29 @@ def warehouse_refresh(spark: SparkSession, landing: DataFrame, warehouse: Wareho
     Each layer reads the tables the previous layer published. Returns ``layer,
     table_name, rows`` for the six bronze, six silver and five gold tables.
     """
-    b = bronze_load(spark, landing, warehouse).collect()
-    bronze = {t: warehouse.table("bronze", t) for t in BRONZE_SCHEMAS}
-    s = silver_load(spark, bronze, warehouse, as_of).collect()
-    silver_tables = {t: warehouse.table("silver", t) for t in BRONZE_SCHEMAS}
-    g = gold_publish(spark, silver_tables, warehouse, as_of).collect()
-    rows = ([("bronze", r["table_name"], r["rows_loaded"]) for r in b]
-            + [("silver", r["table_name"], r["rows_written"]) for r in s]
-            + [("gold", r["table_name"], r["rows"]) for r in g])
+    layers = {"bronze": {r["table_name"]: r["rows_loaded"] for r in bronze_load(spark, landing, warehouse).collect()}}
+    layers["silver"] = _refresh_silver(spark, warehouse, as_of)
+    layers["gold"] = _refresh_gold(spark, warehouse, as_of)
+    rows = [(layer, table, n) for layer, tables in layers.items() for table, n in tables.items()]
     return spark.createDataFrame(rows, REFRESH_SUMMARY)
+
+
+def resume_refresh(spark: SparkSession, warehouse: Warehouse, as_of: dt.date) -> DataFrame:
+    """Finish a refresh that stopped after a layer, from the tables that this layer published.
+
+    A layer is unfinished when it was last published before the layer it is built from, or never;
+    it and all later ones are built anew, and finished layers are not touched. Returns ``layer,
+    table_name, rows, rebuilt``. Without published bronze tables there is nothing to resume.
+    """
+    source_run, bronze = warehouse.last_run("bronze")
+    if not source_run:
+        raise WarehouseLoadError("no bronze tables are published; run the whole refresh")
+    rows, rebuilt = [("bronze", table, n, False) for table, n in bronze.items()], False
+    for layer, refresh in (("silver", _refresh_silver), ("gold", _refresh_gold)):
+        run, tables = warehouse.last_run(layer)
+        rebuilt = rebuilt or run < source_run
+        if rebuilt:
+            tables = refresh(spark, warehouse, as_of)
+        rows += [(layer, table, n, rebuilt) for table, n in tables.items()]
+        source_run = run
+    return spark.createDataFrame(rows, StructType([*REFRESH_SUMMARY.fields, StructField("rebuilt", BooleanType())]))

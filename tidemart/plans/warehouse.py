@@ -129,6 +129,14 @@ class Warehouse:
                   .agg(F.max_by("path", "run_id").alias("path")).collect())
         return {r["table_name"]: r["path"] for r in latest}
 
+    def last_run(self, layer: str) -> tuple[str, dict[str, int]]:
+        """Id of the run that published a layer last, with the rows of its tables; an empty id without one."""
+        if not self.published(layer):
+            return "", {}
+        manifest = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{self.root}/{layer}/_manifest")
+        run_id = manifest.agg(F.max("run_id")).first()[0]
+        return run_id, {r["table_name"]: r["rows"] for r in manifest.where(F.col("run_id") == run_id).collect()}
+
     def attach(self, layer: str) -> dict[str, str]:
         """Register the published tables of a layer in this session's catalog."""
         paths = self.published(layer)
