@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemart.operators import products as PR
 from tidemart.operators import quality as Q
+from tidemart.operators import reports as R
 from tidemart.operators import trends as T
 from tidemart.operators.silver import silver_categories
 from tidemart.operators.star import current_versions
@@ -98,3 +99,17 @@ def test_cost_bands_are_counted(spark):
     products = spark.createDataFrame([(1, "a", 99), (2, "b", 100), (3, "b", 500), (4, "c", 500), (5, "d", None)],
                                      "product_key long, product_name string, cost int")
     assert [r.total_products for r in PR.cost_band_counts(products).collect()] == [3, 1, 1]
+
+
+def test_dated_lines_meet_their_customers_and_products(spark):
+    fact = spark.createDataFrame(
+        [("S1", 1, 1, D(2000, 1, 1), 5, 1), ("S1", 1, 1, D(2000, 1, 1), 5, 1), ("S2", None, 9, D(2000, 1, 2), 7, 2), ("S3", 1, 1, None, 9, 9)],
+        "order_number string, product_key long, customer_key long, order_date date, sales_amount int, quantity int")
+    customers = spark.createDataFrame([(1, "CU1", "Ann", "Lee", D(1980, 6, 1))],
+                                      "customer_key long, customer_number string, first_name string, last_name string, birthdate date")
+    products = spark.createDataFrame([(1, "Bike", "Bikes", "Road", 3)],
+                                     "product_key long, product_name string, category string, subcategory string, cost int")
+    with_customers = R.sales_with_customers(fact, customers, D(2002, 1, 1)).select("order_number", "customer_number", "customer_name")
+    assert rows(with_customers)[:2] == [("S1", "CU1", "Ann Lee")] * 2 and rows(with_customers)[2][:2] == ("S2", None)
+    assert rows(R.sales_with_products(fact, products).select("order_number", "product_name", "cost")) == [
+        ("S1", "Bike", 3), ("S1", "Bike", 3), ("S2", None, None)]
