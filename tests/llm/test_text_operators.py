@@ -115,6 +115,21 @@ def test_secrets_by_pattern_and_by_token_efficiency():
     assert secret_scan.mask(text, secret_scan.find_secrets(text, path)) == "a [secret] b [secret]"
 
 
+def test_random_strings_joined_to_words_are_found():
+    path = secret_scan.vocabulary_path()
+    # These credentials are made up for the test.
+    random, other = "mWpLkVRtYq7uJnBvCxZsGh4d", "HdkQzPvXw5TnBsLyRmJc"
+    masked = lambda text: secret_scan.mask(text, secret_scan.find_secrets(text, path))
+    link = "com/documents/international/reports/download/"
+    assert masked(f"see {link}{random}/index, {link}{other}") == f"see {link}[secret]/index, {link}[secret]"
+    for text in [f"authorization_header_value={other}", f"objects/0123456789abcdef0/{random}", f"{random}/0123456789abcdef0",
+                 f"{link}{random}/international/documents/{other}"]:
+        assert random not in masked(text) and other not in masked(text), text
+    for text in ["com/documents/international/reports/2024/01/05/12/30/download/information",
+                 "international/documents/information/123e4567-e89b-12d3-a456-426614174000/reports/download"]:
+        assert secret_scan.find_secrets(text, path) == [], text
+
+
 def test_masking_keeps_rows_and_columns(spark):
     rows = [(1, None, None), (None, "", 2), (3, "token=abcdefghijkl", 3), (3, "token=abcdefghijkl", 3)]  # made up
     docs = spark.createDataFrame(rows, "secrets long, text string, start int")
