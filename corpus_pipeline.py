@@ -20,9 +20,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; rows without an id stay."""
-    dropped = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates: that with the smallest doc_id, NULL last.
+
+    Rows are told apart by a number of their own, so a doc_id may be missing or occur more than once.
+    """
+    scratch = Scratch(spark)
+    rows = scratch.keep(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")))
+    judged = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    linked = scratch.keep(judged.where("NOT kept").select(F.col("doc_id").alias("row"), F.col("component_id").alias("component")))
+    members = linked.unionByName(linked.select(F.col("component").alias("row"), "component").distinct())
+    chosen = (members.join(rows.select("row", "document.doc_id"), "row").groupBy("component")
+              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least")).select("least.row"))
+    dropped = members.select("row").join(chosen, "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
