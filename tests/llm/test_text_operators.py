@@ -6,6 +6,7 @@ import os
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tidemart.llm import decontamination, near_duplicates, quality_rules, secret_scan, token_ledger, word_bpe
@@ -176,6 +177,13 @@ def test_contained_items_match_exact_containment(spark):
     assert decontamination.contained_items(corpus, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_in_every_long_document():
+    for size in (5, 6, 8):
+        item = _text(7, size)
+        docs = pa.array([f"{item} " + " ".join(f"d{d}w{i}" for i in range(60)) for d in range(2000)])
+        assert len(list(decontamination.ItemIndex([1], [item]).search(docs))) == 2000, size
+
+
 def test_many_item_blocks_give_the_same_result(spark, monkeypatch):
     items = spark.createDataFrame([(i, _text(i, 20)) for i in range(9)], "item_id long, text string")
     docs = spark.createDataFrame([(i, f"{_text(i + 50, 30)} {_text(i, 20)}") for i in range(9)], "doc_id long, text string")

@@ -27,7 +27,6 @@ from tidemart.llm.shingles import distinct_per_text, mix, pieces, shingles
 COORDINATES = 64
 CONTAINED_PERCENT = 75
 ITEMS_PER_BLOCK = 20_000
-SMALLEST_WINDOW = 8
 
 _MULTIPLIERS = (mix(np.arange(101, 101 + COORDINATES, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -49,16 +48,16 @@ class ItemIndex:
         self.sets = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
         self.bounds = np.array(bounds)
         sizes = np.diff(self.bounds)
-        windows = np.maximum(SMALLEST_WINDOW, 2 ** np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+        windows = 2 ** np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
         self.partitions = {}
-        self.slots = 1 << max(16, int(len(self.ids)).bit_length() + 6)
         for window in np.unique(windows).tolist():
             members = np.flatnonzero(windows == window)
             lows = self._lows(members)
             order = np.argsort(lows, axis=1, kind="stable")
             values = np.take_along_axis(lows, order, axis=1)
-            marks = np.zeros((COORDINATES, self.slots), bool)
-            marks[np.arange(COORDINATES)[:, None], values & np.uint32(self.slots - 1)] = True
+            slots = 1 << max(16, len(members).bit_length() + 6)
+            marks = np.zeros((COORDINATES, slots), bool)
+            marks[np.arange(COORDINATES)[:, None], values & np.uint32(slots - 1)] = True
             self.partitions[window] = values, members[order], marks
 
     def _lows(self, members: np.ndarray) -> np.ndarray:
@@ -95,7 +94,7 @@ class ItemIndex:
                 same = owner[1:] == owner[:-1]
                 joined[:-1][same] = np.minimum(lows[:-1], lows[1:])[same]
                 values, items, marks = self.partitions[window]
-                hit = np.flatnonzero(marks[j][joined & np.uint32(self.slots - 1)])
+                hit = np.flatnonzero(marks[j][joined & np.uint32(marks.shape[1] - 1)])
                 left = np.searchsorted(values[j], joined[hit], "left")
                 count = np.searchsorted(values[j], joined[hit], "right") - left
                 if count.any():
