@@ -71,12 +71,29 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from a new ledger that is sent its batch twice."""
+    """Documents and tokens by source, language and tokenizer, from a new ledger.
+
+    The ledger is sent three batches, each twice. The first holds an early version of some documents
+    and a second copy of others; the next ones revise the early versions and delete the copies.
+    """
     ledger = token_ledger.TokenLedger(spark, f"{checkpoint_dir(spark)}/token-ledger-{uuid.uuid4().hex}")
-    inserted = _table(spark, tables_dir, "documents").withColumn("sign", F.lit(1))
-    counts = token_ledger.signed_counts(inserted, "byte_bpe_50k")
-    ledger.commit("documents", counts)
-    ledger.commit("documents", counts)
+    docs = _table(spark, tables_dir, "documents").select("source", "lang", "text")
+    tenth = F.pmod(F.xxhash64("text"), F.lit(10))
+    revised, copied = docs.where(tenth == 0), docs.where(tenth == 1)
+    early = revised.withColumn("text", F.expr("left(text, length(text) div 2)"))
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.withColumn("sign", F.lit(sign))
+
+    batches = {
+        "documents": signed(docs.where(tenth != 0).unionByName(early).unionByName(copied), 1),
+        "revisions": signed(early, -1).unionByName(signed(revised, 1)),
+        "deletions": signed(copied, -1),
+    }
+    for name, changes in batches.items():
+        counts = token_ledger.signed_counts(changes, "byte_bpe_50k")
+        ledger.commit(name, counts)
+        ledger.commit(name, counts)
     return ledger.totals()
 
 
