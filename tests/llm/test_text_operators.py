@@ -203,3 +203,11 @@ def test_ledger_counts_each_batch_once(spark, scratch):
     assert {tuple(r) for r in ledger.totals().collect()} == {("a", "en", "v1", 2, 3), (None, None, "v1", 1, 0)}
     assert ledger.commit("2", count(revised))
     assert [tuple(r) for r in ledger.totals().collect()] == [("a", "en", "v1", 2, 5)]
+
+
+def test_ledger_counts_batches_of_any_name(spark, scratch):
+    ledger = token_ledger.TokenLedger(spark, os.path.join(scratch, "named-ledger"))
+    counts = token_ledger.signed_counts(spark.createDataFrame([("a", "en", "hello", 1)], "source string, lang string, text string, sign int"), "v1")
+    for name in ("_late", ".hidden", "2024/01/05"):
+        assert ledger.commit(name, counts) and not ledger.commit(name, counts)
+    assert [tuple(r) for r in ledger.totals().collect()] == [("a", "en", "v1", 3, 3)]

@@ -3,12 +3,13 @@
 Every batch of changes adds one small table of signed sums by source, language and tokenizer
 version; a deleted text counts against the total, and a revised one is a deletion of the old text
 and an insertion of the new. A batch counts once its commit file exists. The file is created
-under the batch's name and never replaced, so a batch that is sent again, or that another job
-commits at the same time, changes nothing.
+under a digest of the batch's name, so that any name will do, and never replaced. A batch that is
+sent again, or that another job commits at the same time, therefore changes nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 
@@ -54,7 +55,7 @@ class TokenLedger:
 
     def commit(self, batch: str, counts: DataFrame) -> bool:
         """Add a batch to the totals; False, with nothing changed, if it was committed before."""
-        marker = self._path(f"{self.folder}/commits/{batch}")
+        marker = self._path(f"{self.folder}/commits/{hashlib.sha256(batch.encode()).hexdigest()}")
         if self._files.exists(marker):
             return False
         attempt = uuid.uuid4().hex
