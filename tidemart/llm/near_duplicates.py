@@ -3,14 +3,14 @@
 Every distinct shingle set is posted under each (coordinate, value) pair of its
 signature. Two sets whose Jaccard similarity reaches the threshold agree in at least
 ``MATCHES`` of ``COORDINATES`` positions (a pair exactly at 0.75 is missed about twice
-in a billion), so sets that share fewer posting lists are dropped. To find pairs, only the
-lists of the first ``PREFIX`` coordinates are merged; the others are skipped and compared once
-a pair is known. A pair at 0.75 shares none of the merged lists about twice in ten billion.
+in a billion), so sets that share fewer posting lists are dropped.
 
 Large groups of copies never form all pairs. Each set is first linked with the member of its
-lists that it meets most often; only sets that are then still in different components are
-compared with each other, and of those only pairs that share one of their rarest shingles, as
-similar sets must. Every link is confirmed on the full sets.
+lists that it meets most often. Then rounds follow, over fewer and fewer sets: those that other
+components can no longer support are dropped, and each list offers every member one partner from
+another component. Sets that are still apart after the rounds are compared with each other, but
+only pairs that share one of their rarest shingles, as similar sets must. Every link is confirmed
+on the full sets, and each step is linear in the posting lists but for that last comparison.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from tidemart.llm.shingles import distinct_per_text, mix, pieces, shingles
 
 COORDINATES = 64
 MATCHES = 24
-PREFIX = 16
+#: Rounds in which sets are offered partners from other components; the last comparison finds what they leave.
+ROUNDS = 3
 SIMILARITY_PERCENT = 75
 
 _MULTIPLIERS = (mix(np.arange(7, 7 + COORDINATES, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -94,43 +95,82 @@ def _in_mixed_lists(members: DataFrame) -> DataFrame:
     return members.drop("smallest").join(mixed, "entry")
 
 
-def _across_components(postings: DataFrame, labels: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """Pairs of sets that may be similar, share a posting list and lie in different components.
+def _placed(postings: DataFrame, labels: DataFrame) -> DataFrame:
+    """``postings`` with the component of each set; a set without links is one of its own."""
+    return (postings.drop("component").join(labels, "node", "left")
+            .withColumn("component", F.coalesce("component", "node")))
 
-    Similar sets have at least 75/175 of their summed sizes in common. With all shingles in one
-    order, rarest first, two such sets share a shingle among the first of each: as many as may be
-    missing from the common part, and one more. From their first common shingle on, enough must be
-    left in both sets. Copies of one text with many small changes all
-    share the text's own shingles, but hardly any of the changes.
+
+def _supported(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Shingles of the sets that may be similar to one in another component.
+
+    Such a set meets other components in enough lists, and has enough shingles that other components
+    hold too: similar sets have at least 75/175 of their summed sizes in common. Returns ``node``,
+    ``n``, ``component``, ``needed`` (the least number of shingles in common), ``shingle``, ``holders``
+    and ``common`` (how many of its shingles other components hold).
     """
     enough, whole = SIMILARITY_PERCENT, 100 + SIMILARITY_PERCENT
-    placed = (postings.join(labels, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    members = scratch.keep(_in_mixed_lists(placed))
-    listed = (sets.join(members.select("node").distinct(), "node", "left_semi")
-              .select("node", F.explode("members").alias("shingle")))
-    held = listed.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    common = scratch.keep(listed.join(held, "shingle"))
-    counts = common.groupBy("node").agg(F.count("*").alias("common"))
-    able = members.join(counts, "node").where(100 * F.col("common") >= enough * F.col("n"))
-    bounds = (_in_mixed_lists(able).groupBy("node", "n", "common", "component").agg(F.min("smallest").alias("smallest"))
-              .withColumn("needed", F.ceil(enough * (F.col("n") + F.greatest(
-                  "smallest", F.ceil(enough * F.col("n") / 100))) / whole)).where("common >= needed"))
+    partner = F.greatest(F.min("smallest"), F.ceil(enough * F.col("n") / 100))
+    able = (_in_mixed_lists(members).groupBy("node", "n", "component")
+            .agg(F.count("*").alias("lists"), F.ceil(enough * (F.col("n") + partner) / whole).alias("needed"))
+            .where(F.col("lists") >= MATCHES).drop("lists"))
+    listed = sets.join(able, "node").select("node", "n", "component", "needed", F.explode("members").alias("shingle"))
+    held = (listed.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("low"),
+                                          F.max("component").alias("high")).where("low < high"))
+    shared = listed.join(held.select("shingle", "holders"), "shingle")
+    return shared.withColumn("common", F.count("*").over(Window.partitionBy("node"))).where("common >= needed")
+
+
+def _offered(members: DataFrame, turn: int) -> DataFrame:
+    """One partner from another component for each member of each list, as pairs ``(u, v)``.
+
+    All lists prefer the same sets, in an order that changes with ``turn``: the first member of a list
+    is offered to the other components, and the first of those to the component of the first member.
+    """
+    order = F.xxhash64("node", F.lit(turn))
+    first = members.groupBy("entry").agg(F.min_by(F.struct("component", "node"), order).alias("first"))
+    led = members.join(first, "entry")
+    abroad = F.col("component") != F.col("first.component")
+    second = led.where(abroad).groupBy("entry").agg(F.min_by("node", order).alias("second"))
+    partner = F.when(abroad, F.col("first.node")).otherwise(F.col("second"))
+    return (led.join(second, "entry").select(F.least("node", partner).alias("u"), F.greatest("node", partner).alias("v"))
+            .distinct())
+
+
+def _agreeing(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs ``(u, v)`` of comparable size whose signatures agree in enough coordinates."""
+    agree = F.size(F.filter(F.zip_with("a", "b", lambda x, y: x == y), lambda same: same))
+    left, right = (nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("signature").alias(y))
+                   for x, y in (("u", "a"), ("v", "b")))
+    alike = 100 * F.least("n_u", "n_v") >= SIMILARITY_PERCENT * F.greatest("n_u", "n_v")
+    return pairs.join(left, "u").join(right, "v").where(alike & (agree >= MATCHES)).select("u", "v")
+
+
+def _across_components(supported: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs of sets in different components that may be similar, from the shingles of ``_supported``.
+
+    With all shingles in one order, rarest first, two similar sets share a shingle among the first of
+    each: as many as may be missing from the common part, and one more. From their first common shingle
+    on, enough must be left in both sets. Copies of one text with many small changes all share the
+    text's own shingles, but hardly any of the changes.
+    """
     rarest = Window.partitionBy("node").orderBy("holders", "shingle")
-    first = (common.join(bounds, "node").withColumn("rank", F.row_number().over(rarest))
+    first = (supported.withColumn("rank", F.row_number().over(rarest))
              .where(F.col("rank") <= F.col("common") - F.col("needed") + 1)
              .select("node", "n", "component", F.col("shingle").alias("entry"),
-                    (F.col("common") - F.col("rank") + 1).alias("rest")))
+                     (F.col("common") - F.col("rank") + 1).alias("rest")))
     members = scratch.keep(_in_mixed_lists(first))
-    parts = members.select("entry", "component").distinct()
-    meeting = (parts.withColumnRenamed("component", "left_part")
-               .join(parts.withColumnRenamed("component", "right_part"), "entry").where("left_part < right_part"))
+    parts = members.groupBy("entry", "component").agg(F.count("*").alias("size"))
+    few, many = (parts.select("entry", F.col("component").alias(part), F.struct("size", "component").alias(f"{part}_size"))
+                 for part in ("few", "many"))
+    meeting = few.join(many, "entry").where("few_size < many_size").select("entry", "few", "many")
     left, right = (members.select("entry", F.col("component").alias(part), F.col("node").alias(x),
                                   F.col("n").alias(f"n_{x}"), F.col("rest").alias(f"rest_{x}"))
-                   for part, x in (("left_part", "u"), ("right_part", "v")))
-    return (meeting.join(left, ["entry", "left_part"]).join(right, ["entry", "right_part"])
-            .where(whole * F.least("rest_u", "rest_v") >= enough * (F.col("n_u") + F.col("n_v")))
-            .select("u", "v").distinct())
+                   for part, x in (("few", "u"), ("many", "v")))
+    left_over = ((100 + SIMILARITY_PERCENT) * F.least("rest_u", "rest_v")
+                 >= SIMILARITY_PERCENT * (F.col("n_u") + F.col("n_v")))
+    alike = 100 * F.least("n_u", "n_v") >= SIMILARITY_PERCENT * F.greatest("n_u", "n_v")
+    return meeting.join(left, ["entry", "few"]).join(right, ["entry", "many"]).where(left_over & alike).select("u", "v").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -142,7 +182,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     NULL and wordless texts have an empty set and are linked with nothing. Rows that
     repeat a doc_id count as one document. A row without doc_id is linked with
-    nothing: its component is NULL and it is kept. Other columns are ignored.
+    nothing: its component is NULL and it is kept. Other columns are ignored. A text
+    is hashed whole, so its task needs about thirty times the text's size in memory.
     """
     scratch = Scratch(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -159,29 +200,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .where("length > 1"))
     shared = postings.join(lists, "entry")
     often = shared.groupBy("node").agg(F.count("*").alias("lists")).where(F.col("lists") >= MATCHES).select("node")
-    merged = scratch.keep(shared.join(often, "node"))
+    members = scratch.keep(shared.join(often, "node").select("entry", "node", "n", "hub"))
 
-    wanted = merged.select(F.col("node").alias("doc_id")).distinct()
+    wanted = members.select(F.col("node").alias("doc_id")).distinct()
     sets = scratch.keep(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "node long, members array<long>"))
-    nearest = (merged.where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("agree"))
+    nearest = (members.where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("agree"))
                .groupBy("node").agg(F.max_by("hub", F.struct("agree", -F.col("hub"))).alias("hub")))
-    links = scratch.keep(_confirmed(nearest.select(F.col("node").alias("u"), F.col("hub").alias("v")), sets))
+    links = _confirmed(nearest.select(F.col("node").alias("u"), F.col("hub").alias("v")), sets)
     labels = components(links, scratch)
 
-    prefix = merged.where(F.col("entry") < PREFIX << 32).select("node", "n", "entry")
-    signature = nodes.select("node", "signature")
-    agree = F.size(F.filter(F.zip_with("a", "b", lambda x, y: x == y), lambda same: same))
-    pairs = (_across_components(prefix, labels, sets, scratch)
-             .join(signature.select(F.col("node").alias("u"), F.col("signature").alias("a")), "u")
-             .join(signature.select(F.col("node").alias("v"), F.col("signature").alias("b")), "v")
-             .where(agree >= MATCHES).select("u", "v"))
-    more = scratch.keep(_confirmed(pairs, sets))
-    labels = components(links.unionByName(more), scratch)
+    for turn in range(ROUNDS + 1):
+        supported = scratch.keep(_supported(_placed(members, labels), sets))
+        if supported.isEmpty():
+            break
+        able = supported.select("node").distinct()
+        fewer = [scratch.keep(table.join(able, "node", "left_semi")) for table in (members, sets)]
+        scratch.drop(members, sets)
+        members, sets = fewer
+        pairs = (_offered(_in_mixed_lists(_placed(members, labels)), turn) if turn < ROUNDS
+                 else _across_components(supported, scratch))
+        known = labels.select(F.col("node").alias("u"), F.col("component").alias("v"))
+        labels = components(known.unionByName(_confirmed(_agreeing(pairs, nodes), sets)), scratch)
+        scratch.drop(supported)
 
     classes = (nodes.select("digest_a", "digest_b", "node").join(labels, "node", "left")
                .select("digest_a", "digest_b", F.coalesce("component", "node").alias("component")))
     found = described.drop("signature").join(classes, ["digest_a", "digest_b"], "left")
     component = F.when(F.col("doc_id").isNull(), None).when(
         F.col("n_shingles") > 0, F.least("component", "doc_id")).otherwise(F.col("doc_id"))
-    return (found.select("doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+    result = scratch.keep(found.select("doc_id", "n_shingles", component.alias("component_id"))
+                          .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+    scratch.drop_others(result)
+    return result
