@@ -23,6 +23,14 @@ def _join_parents(edges: DataFrame) -> DataFrame:
     return moved.unionByName(roots.select("u", F.col("m").alias("v"))).distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one other node at most, and nothing hangs on a node that hangs itself."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return (ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+            .where("up > 1 OR up = 1 AND down = 1").isEmpty())
+
+
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``(node, component)`` for every node of ``links (u, v)`` but each component's smallest.
 
@@ -33,12 +41,8 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     edges = scratch.keep(links.where("u <> v").select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    seen = None
-    while True:
+    while not _are_stars(edges):
         moved = scratch.keep(_join_parents(_to_smallest(edges)))
-        state = moved.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         scratch.drop(edges)
         edges = moved
-        if state == seen:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        seen = state
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -6,11 +6,11 @@ signature. Two sets whose Jaccard similarity reaches the threshold agree in at l
 in a billion), so sets that share fewer posting lists are dropped.
 
 Large groups of copies never form all pairs. Each set is first linked with the member of its
-lists that it meets most often. Then rounds follow, over fewer and fewer sets: those that other
-components can no longer support are dropped, and each list offers every member one partner from
-another component. Sets that are still apart after the rounds are compared with each other, but
-only pairs that share one of their rarest shingles, as similar sets must. Every link is confirmed
-on the full sets, and each step is linear in the posting lists but for that last comparison.
+lists that it meets most often. Sets without enough shingles that other components hold as well are
+done then; to the others, each list offers a few partners from other components. Sets that are still
+apart after that are compared with each other, but only pairs that share one of their rarest
+shingles, as similar sets must. Every link is confirmed on the full sets, and each step is linear
+in the posting lists but for that last comparison.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from tidemart.llm.shingles import distinct_per_text, mix, pieces, shingles
 
 COORDINATES = 64
 MATCHES = 24
-#: Rounds in which sets are offered partners from other components; the last comparison finds what they leave.
-ROUNDS = 3
+#: Partners from other components that a list offers each of its sets; the last comparison finds what they leave.
+PARTNERS = 3
 SIMILARITY_PERCENT = 75
 
 _MULTIPLIERS = (mix(np.arange(7, 7 + COORDINATES, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -121,20 +121,24 @@ def _supported(members: DataFrame, sets: DataFrame) -> DataFrame:
     return shared.withColumn("common", F.count("*").over(Window.partitionBy("node"))).where("common >= needed")
 
 
-def _offered(members: DataFrame, turn: int) -> DataFrame:
-    """One partner from another component for each member of each list, as pairs ``(u, v)``.
+def _offered(members: DataFrame) -> DataFrame:
+    """Partners from other components for each member of each list, as distinct pairs ``(u, v)``.
 
-    All lists prefer the same sets, in an order that changes with ``turn``: the first member of a list
-    is offered to the other components, and the first of those to the component of the first member.
+    All lists prefer the same sets, in ``PARTNERS`` different orders. The first member of a list is offered
+    to the other components, and the first of those to the component of the first member.
     """
-    order = F.xxhash64("node", F.lit(turn))
-    first = members.groupBy("entry").agg(F.min_by(F.struct("component", "node"), order).alias("first"))
+    turns = range(PARTNERS)
+    orders = [F.xxhash64("node", F.lit(turn)) for turn in turns]
+    first = members.groupBy("entry").agg(*(
+        F.min_by(F.struct("component", "node"), orders[turn]).alias(f"first_{turn}") for turn in turns))
     led = members.join(first, "entry")
-    abroad = F.col("component") != F.col("first.component")
-    second = led.where(abroad).groupBy("entry").agg(F.min_by("node", order).alias("second"))
-    partner = F.when(abroad, F.col("first.node")).otherwise(F.col("second"))
-    return (led.join(second, "entry").select(F.least("node", partner).alias("u"), F.greatest("node", partner).alias("v"))
-            .distinct())
+    abroad = [F.col("component") != F.col(f"first_{turn}.component") for turn in turns]
+    second = led.groupBy("entry").agg(*(
+        F.min_by("node", F.when(abroad[turn], orders[turn])).alias(f"second_{turn}") for turn in turns))
+    partners = F.array(*(F.when(abroad[turn], F.col(f"first_{turn}.node")).otherwise(F.col(f"second_{turn}"))
+                         for turn in turns))
+    return (led.join(second, "entry").select("node", F.explode(F.array_distinct(partners)).alias("partner"))
+            .select(F.least("node", "partner").alias("u"), F.greatest("node", "partner").alias("v")).distinct())
 
 
 def _agreeing(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -209,19 +213,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _confirmed(nearest.select(F.col("node").alias("u"), F.col("hub").alias("v")), sets)
     labels = components(links, scratch)
 
-    for turn in range(ROUNDS + 1):
-        supported = scratch.keep(_supported(_placed(members, labels), sets))
-        if supported.isEmpty():
-            break
-        able = supported.select("node").distinct()
-        fewer = [scratch.keep(table.join(able, "node", "left_semi")) for table in (members, sets)]
-        scratch.drop(members, sets)
-        members, sets = fewer
-        pairs = (_offered(_in_mixed_lists(_placed(members, labels)), turn) if turn < ROUNDS
-                 else _across_components(supported, scratch))
+    supported = scratch.keep(_supported(_placed(members, labels), sets))
+    able = supported.select("node").distinct()
+    members, sets = (scratch.keep(table.join(able, "node", "left_semi")) for table in (members, sets))
+
+    def with_links(pairs: DataFrame) -> DataFrame:
         known = labels.select(F.col("node").alias("u"), F.col("component").alias("v"))
-        labels = components(known.unionByName(_confirmed(_agreeing(pairs, nodes), sets)), scratch)
-        scratch.drop(supported)
+        return components(known.unionByName(_confirmed(_agreeing(pairs, nodes), sets)), scratch)
+
+    labels = with_links(_offered(_in_mixed_lists(_placed(members, labels))))
+    labels = with_links(_across_components(scratch.keep(_supported(_placed(members, labels), sets)), scratch))
 
     classes = (nodes.select("digest_a", "digest_b", "node").join(labels, "node", "left")
                .select("digest_a", "digest_b", F.coalesce("component", "node").alias("component")))
