@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import chat_format, decontamination, quality_model, secret_scan, token_ledger, url_rules, word_bpe
+from tidemart.llm import chat_format, decontamination, packing, quality_model, secret_scan, token_ledger, url_rules, word_bpe
 from tidemart.llm import near_duplicates as _near_duplicates
 from tidemart.llm import quality_rules as _quality_rules
 from tidemart.llm import repeated_passages as _repeated_passages
@@ -55,6 +55,12 @@ def token_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_bpe.round_trip_digests(_table(spark, tables_dir, "documents"))
 
 
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of every document with its place in the packed training sequences."""
+    pieces = packing.pack(_table(spark, tables_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document and benchmark item that it contains."""
     return decontamination.contained_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
