@@ -259,3 +259,75 @@ def test_failed_publish_leaves_every_table_and_roots_do_not_mix(spark, scratch,
         load(second, 7)
     assert [spark.table(f"{layer}.{t}").count() for t in ("t1", "t2")] == [5, 5]
     assert second.table(layer, "t1").count() == 5
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_null_line_is_bad_in_both_ansi_modes(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        lines = landing(spark, {"source_erp/CUST_AZ12_20020101_1.csv": ["cid,bdate,gen", None, "CU1,,F"]})
+        assert [(r.line_no, r.reason) for r in L.rejected_lines(lines).collect()] == [(2, "field_count")]
+        assert [r.cid for r in L.ingest_feed(lines, "CUST_AZ12").collect()] == ["CU1"]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_a_load_parses_its_lines_once(spark, data_dir, monkeypatch):
+    parses = []
+    parse = L.parse_lines
+    monkeypatch.setattr(L, "parse_lines", lambda *args: parses.append(1) or parse(*args))
+    land = read_parquet_table(spark, f"{data_dir}/sf0.001", "landing_lines")
+    rows = L.ingest_feed(land, "prd_info")
+    stored = [rows.inputFiles(), parses.copy()]
+    assert stored[1] == [1] and all("/landing-" in path and "__part=prd_info" in path for path in stored[0])
+    loads.bronze_load(spark, land, Warehouse(spark, tempfile.mkdtemp(prefix="tidemart-once-"))).collect()
+    assert parses == [1, 1]
+
+
+@pytest.mark.parametrize("killed", [False, True])
+def test_a_snapshot_never_mixes_runs(spark, monkeypatch, killed):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="tidemart-snapshot-"))
+
+    def publish(value):
+        run_id = warehouse.new_run_id()
+        tables = {name: spark.createDataFrame([(value,)], "key int") for name in ("dim_a", "fact_a")}
+        warehouse.commit("snap", run_id, warehouse.write_all("snap", tables, run_id))
+
+    def seen():
+        snapshot = warehouse.snapshot("snap")
+        snapshot.register("bound_")
+        return {spark.table(f"bound_{name}").first().key for name in snapshot.paths}
+
+    publish(1)
+    between = []
+    run_sql = type(spark).sql
+
+    def sql(self, text, *args, **kwargs):
+        if "SET LOCATION" in text:
+            between.append(seen())  # a reader at every table's switch
+            if killed and len(between) == 2:
+                monkeypatch.undo()
+                monkeypatch.setattr(warehouse, "_register", lambda *_: None)  # a killed process restores nothing
+                raise KeyboardInterrupt
+        return run_sql(self, text, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", sql)
+    if killed:
+        with pytest.raises(KeyboardInterrupt):
+            publish(2)
+    else:
+        publish(2)
+    assert between == [{1}, {1}] and seen() == ({1} if killed else {2})
+    monkeypatch.undo()
+    warehouse.attach("snap")
+    assert {spark.table(f"snap.{name}").first().key for name in ("dim_a", "fact_a")} == ({1} if killed else {2})
+
+
+def test_one_failing_table_publishes_nothing(spark):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="tidemart-failing-"))
+    good = spark.range(3)
+    bad = good.select(F.raise_error(F.lit("no such row")).alias("x"))
+    with pytest.raises(WarehouseLoadError, match="bad_table"):
+        warehouse.write_all("part", {"good_table": good, "bad_table": bad}, warehouse.new_run_id())
+    assert warehouse.snapshot("part").paths == {}

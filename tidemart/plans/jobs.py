@@ -120,8 +120,9 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows that loading the delivery would keep, add and remove, per bronze table; nothing is loaded."""
-    landing = _landing(spark, tables_dir)
-    changes = [Q.table_changes(_bronze(spark, tables_dir, table), conform(L.ingest_feed(landing, feed), BRONZE_SCHEMAS[table]))
+    parsed = L.store_lines(_landing(spark, tables_dir))
+    status = L.parsed_status(parsed)
+    changes = [Q.table_changes(_bronze(spark, tables_dir, table), conform(L.parsed_feed(parsed, feed, status), BRONZE_SCHEMAS[table]))
                .select(F.lit(table).alias("table_name"), "*") for feed, table in FEED_TABLES.items()]
     return reduce(DataFrame.unionByName, changes)
 
@@ -140,8 +141,8 @@ def gold_publish(spark: SparkSession, tables_dir: str, warehouse_dir: str | None
     """Cleanse the bronze tables as one silver load, then publish gold from that load."""
     wh = Warehouse(spark, warehouse_dir)
     loads.silver_load(spark, read_bronze(spark, tables_dir), wh, as_of).collect()
-    silver_tables = {t: wh.table("silver", t) for t in FEED_TABLES.values()}
-    return loads.gold_publish(spark, silver_tables, wh, as_of)
+    published = wh.snapshot("silver")
+    return loads.gold_publish(spark, {t: published.table(t) for t in FEED_TABLES.values()}, wh, as_of)
 
 
 def warehouse_refresh(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,

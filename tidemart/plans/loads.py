@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from tidemart.operators import reports, silver, star
-from tidemart.plans.warehouse import TableWrite, Warehouse, WarehouseLoadError
+from tidemart.plans.warehouse import Warehouse, WarehouseLoadError
 from tidemart.schemas import BRONZE_SCHEMAS, FEED_TABLES
 from tidemart.sources import landing as L
 from tidemart.sources.tables import conform
@@ -53,11 +53,12 @@ def bronze_load(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
     """Replace the six bronze tables with the good lines of the delivered feeds.
 
     Rejected lines are written to ``quarantine.landing_rejects`` with their file,
-    line number and reason. Returns ``table_name, files, failed_files,
+    line number and reason. The lines are parsed once. Returns ``table_name, files, failed_files,
     rows_loaded, rejected_lines, seconds``.
     """
     started = time.perf_counter()
-    status = L.file_status(landing, max_errors).persist()
+    parsed = L.store_lines(landing)
+    status = L.parsed_status(parsed, max_errors).persist()
     try:
         per_feed = {r["feed"]: r for r in (
             status.groupBy("feed")
@@ -66,11 +67,10 @@ def bronze_load(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
                  F.sum("bad_lines").alias("rejected_lines"))
             .where(F.col("feed").isin(list(FEED_TABLES))).collect())}
         run_id = warehouse.new_run_id()
-        writes: dict[str, TableWrite] = {}
-        for feed, table in FEED_TABLES.items():
-            rows = conform(L.ingest_feed(landing, feed, max_errors, status), BRONZE_SCHEMAS[table])
-            writes[table] = warehouse.write("bronze", table, rows, run_id)
-        rejects = warehouse.write(QUARANTINE, "landing_rejects", L.rejected_lines(landing, max_errors, status), run_id)
+        rows = {table: conform(L.parsed_feed(parsed, feed, status), BRONZE_SCHEMAS[table])
+                for feed, table in FEED_TABLES.items()}
+        writes = {write.table_name: write for write in warehouse.write_all("bronze", rows, run_id)}
+        rejects = warehouse.write(QUARANTINE, "landing_rejects", L.parsed_rejects(parsed, status), run_id)
     finally:
         status.unpersist()
     warehouse.commit("bronze", run_id, writes.values())
@@ -98,9 +98,8 @@ def silver_load(spark: SparkSession, bronze: dict[str, DataFrame], warehouse: Wa
     started = time.perf_counter()
     loaded_at = load_timestamp(spark)
     run_id = warehouse.new_run_id()
-    writes = []
-    for table, df in silver.build_silver(bronze, as_of).items():
-        writes.append(warehouse.write("silver", table, silver.audit_stamp(df, loaded_at), run_id))
+    writes = warehouse.write_all("silver", {
+        table: silver.audit_stamp(df, loaded_at) for table, df in silver.build_silver(bronze, as_of).items()}, run_id)
     warehouse.commit("silver", run_id, writes)
     log.info("silver load took %.2fs", time.perf_counter() - started)
     return spark.createDataFrame([(w.table_name, w.rows, w.seconds) for w in writes], SILVER_SUMMARY)
@@ -116,30 +115,31 @@ def gold_publish(spark: SparkSession, silver_tables: dict[str, DataFrame], wareh
     s = {k: v.drop("dwh_create_date") if "dwh_create_date" in v.columns else v
          for k, v in silver_tables.items()}
     run_id = warehouse.new_run_id()
-    w_cust = warehouse.write("gold", "dim_customers", star.dim_customers(
-        s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]), run_id)
-    w_prod = warehouse.write("gold", "dim_products", star.dim_products(
-        s["crm_prd_info"], s["erp_px_cat_g1v2"]), run_id)
+    w_cust, w_prod = warehouse.write_all("gold", {
+        "dim_customers": star.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
+        "dim_products": star.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])}, run_id)
     customers, products = warehouse.read_written(w_cust), warehouse.read_written(w_prod)
     w_fact = warehouse.write("gold", "fact_sales", star.fact_sales(
         s["crm_sales_details"], products, customers), run_id)
     fact = warehouse.read_written(w_fact)
-    w_rc = warehouse.write("gold", "report_customers", reports.report_customers(fact, customers, as_of), run_id)
-    w_rp = warehouse.write("gold", "report_products", reports.report_products(fact, products, as_of), run_id)
-    writes = [w_cust, w_prod, w_fact, w_rc, w_rp]
+    writes = [w_cust, w_prod, w_fact, *warehouse.write_all("gold", {
+        "report_customers": reports.report_customers(fact, customers, as_of),
+        "report_products": reports.report_products(fact, products, as_of)}, run_id)]
     warehouse.commit("gold", run_id, writes)
     return spark.createDataFrame([(w.table_name, w.rows) for w in writes], GOLD_SUMMARY)
 
 
 def _refresh_silver(spark: SparkSession, warehouse: Warehouse, as_of: dt.date) -> dict[str, int]:
     """Load silver from the published bronze tables; rows per table."""
-    bronze = {t: warehouse.table("bronze", t) for t in BRONZE_SCHEMAS}
+    published = warehouse.snapshot("bronze")
+    bronze = {t: published.table(t) for t in BRONZE_SCHEMAS}
     return {r["table_name"]: r["rows_written"] for r in silver_load(spark, bronze, warehouse, as_of).collect()}
 
 
 def _refresh_gold(spark: SparkSession, warehouse: Warehouse, as_of: dt.date) -> dict[str, int]:
     """Publish gold from the published silver tables; rows per table."""
-    silver_tables = {t: warehouse.table("silver", t) for t in BRONZE_SCHEMAS}
+    published = warehouse.snapshot("silver")
+    silver_tables = {t: published.table(t) for t in BRONZE_SCHEMAS}
     return {r["table_name"]: r["rows"] for r in gold_publish(spark, silver_tables, warehouse, as_of).collect()}
 
 

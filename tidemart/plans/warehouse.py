@@ -7,6 +7,11 @@ one manifest file per run is appended to ``<root>/<layer>/_manifest``. A load
 that fails part-way therefore leaves the previously published tables in
 place, and a rerun on the same input produces the same tables.
 
+Catalog tables are repointed one after the other. Readers that need tables of
+one layer to agree bind to a :class:`Snapshot`: one manifest names all tables of
+a run and appears as a whole, so they never meet tables of two runs, also while
+a load publishes or after one was killed.
+
 Older run folders are kept; removing them is left to the storage's retention
 policy, since a reader may still be scanning them.
 """
@@ -18,6 +23,7 @@ import logging
 import time
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -50,6 +56,21 @@ class TableWrite:
     seconds: float
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """The tables of one layer as one manifest names them; later loads do not change what it reads."""
+    spark: SparkSession
+    paths: dict[str, str]
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.paths[name])
+
+    def register(self, prefix: str = "") -> None:
+        """Make the tables queryable in this session as views named ``<prefix><table>``."""
+        for name in self.paths:
+            self.table(name).createOrReplaceTempView(f"{prefix}{name}")
+
+
 class Warehouse:
     """Layers of tables under one root folder, published run by run."""
 
@@ -80,6 +101,11 @@ class Warehouse:
         log.info("wrote %s.%s: %d rows in %.2fs", layer, table, rows, seconds)
         return TableWrite(layer, table, path, rows, seconds)
 
+    def write_all(self, layer: str, tables: dict[str, DataFrame], run_id: str) -> list[TableWrite]:
+        """Write independent tables of a run at the same time; if one fails, the others end first."""
+        with ThreadPoolExecutor(max(1, len(tables))) as pool:
+            return list(pool.map(lambda item: self.write(layer, *item, run_id), tables.items()))
+
     def read_written(self, write: TableWrite) -> DataFrame:
         return self.spark.read.parquet(write.path)
 
@@ -144,6 +170,10 @@ class Warehouse:
             self._register(layer, paths)
         return paths
 
+    def snapshot(self, layer: str) -> Snapshot:
+        """The tables of a layer as last published together."""
+        return Snapshot(self.spark, self.published(layer))
+
     def table(self, layer: str, table: str) -> DataFrame:
         """The table as last published under this root, whatever the catalog name points to."""
-        return self.spark.read.parquet(self.published(layer)[table])
+        return self.snapshot(layer).table(table)

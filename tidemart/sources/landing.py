@@ -12,13 +12,16 @@ columns and every non-empty field converts to its column type. Empty fields
 are NULL and strings are kept exactly. A file with more than ``max_errors``
 bad lines loads nothing.
 
-Everything is one projection over the lines plus a per-file aggregation of
-bad-line counts; the set of failed files is joined back with a size-checked
-broadcast, so a very large file never has to fit in one task.
+Lines are parsed once, in one projection (:func:`parse_lines`). A load stores
+that parse, divided by feed and with the reason beside each bad line
+(:func:`store_lines`); the files' status, the typed rows of every feed and the
+rejected lines all come from the stored parse. Failed files are joined back
+with a size-checked broadcast, so a very large file never has to fit in one task.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,6 +30,7 @@ from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringT
 
 from tidemart.operators.joins import lookup_join
 from tidemart.schemas import BRONZE_SCHEMAS, FEED_TABLES
+from tidemart.session import checkpoint_dir
 
 # A file with more bad lines than this loads nothing.
 MAX_BAD_LINES = 10
@@ -85,35 +89,45 @@ def _reason_sql(table: str) -> str:
         if parsed is not None:
             checks.append(f"({_FIELDS}[{i}] <> '' AND ({parsed}) IS NULL)")
     bad = " OR ".join(checks) if checks else "FALSE"
-    return (f"CASE WHEN size({_FIELDS}) <> {len(fields)} THEN 'field_count' "
+    return (f"CASE WHEN coalesce(size({_FIELDS}), -1) <> {len(fields)} THEN 'field_count' "
             f"WHEN {bad} THEN 'conversion' END")
 
 
-def _lines_with_fields(landing: DataFrame) -> DataFrame:
-    return landing.where("line_no > 1").selectExpr("file_name", "line_no", "line", _FEED_SQL, _SPLIT_SQL)
+def parse_lines(landing: DataFrame, feeds: dict[str, str] = FEED_TABLES) -> DataFrame:
+    """Every line with its ``feed``, its ``__fields`` and a ``reason`` (NULL when the line is good).
 
-
-def classify_lines(landing: DataFrame, feeds: dict[str, str] = FEED_TABLES) -> DataFrame:
-    """Data lines with ``feed`` and ``reason`` (NULL when the line is good).
-
-    Reasons are ``field_count``, ``conversion`` and ``unknown_feed``.
+    Reasons are ``field_count`` (a NULL line included), ``conversion`` and ``unknown_feed``. Header lines
+    have neither fields nor reason; they stay so that a file without data lines is seen.
     """
     branches = " ".join(f"WHEN '{feed}' THEN {_reason_sql(table)}" for feed, table in feeds.items())
-    reason = f"CASE feed {branches} ELSE 'unknown_feed' END AS reason"
-    return _lines_with_fields(landing).selectExpr("file_name", "line_no", "feed", "line", reason)
+    reason = f"CASE WHEN line_no > 1 THEN CASE feed {branches} ELSE 'unknown_feed' END END AS reason"
+    return (landing.selectExpr("file_name", "line_no", "line", _FEED_SQL, _SPLIT_SQL)
+            .selectExpr("file_name", "line_no", "line", "feed", f"if(line_no > 1, {_FIELDS}, NULL) AS {_FIELDS}", reason))
 
 
-def file_status(landing: DataFrame, max_errors: int = MAX_BAD_LINES) -> DataFrame:
-    """Per delivered file: feed, data lines, bad lines, rows loaded and ``loaded`` or ``failed``.
+def store_lines(landing: DataFrame) -> DataFrame:
+    """:func:`parse_lines` written once under the session's checkpoint folder, divided by feed.
 
-    One aggregation over all lines (header lines included, so a file with no
-    data lines still appears), combined map-side per file.
+    Good lines keep only their fields and bad ones only their text.
     """
-    branches = " ".join(f"WHEN '{feed}' THEN {_reason_sql(table)}" for feed, table in FEED_TABLES.items())
-    reason = f"CASE WHEN line_no <= 1 THEN NULL ELSE CASE feed {branches} ELSE 'unknown_feed' END END AS reason"
-    lines = landing.selectExpr("file_name", "line_no", _FEED_SQL, _SPLIT_SQL).selectExpr(
-        "file_name", "feed", "line_no", reason)
-    stats = lines.groupBy("file_name", "feed").agg(
+    spark = landing.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/landing-{uuid.uuid4().hex}"
+    known = ", ".join(f"'{feed}'" for feed in FEED_TABLES)
+    parsed = parse_lines(landing).selectExpr(
+        "file_name", "line_no", "feed", "reason", "if(reason IS NULL, NULL, line) AS line",
+        f"if(reason IS NULL, {_FIELDS}, NULL) AS {_FIELDS}", f"if(feed IN ({known}), feed, 'other') AS __part")
+    parsed.write.partitionBy("__part").parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
+
+
+def classify_lines(landing: DataFrame, feeds: dict[str, str] = FEED_TABLES) -> DataFrame:
+    """Data lines with ``feed`` and ``reason`` (NULL when the line is good)."""
+    return parse_lines(landing, feeds).where("line_no > 1").select("file_name", "line_no", "feed", "line", "reason")
+
+
+def parsed_status(parsed: DataFrame, max_errors: int = MAX_BAD_LINES) -> DataFrame:
+    """:func:`file_status` of parsed lines."""
+    stats = parsed.groupBy("file_name", "feed").agg(
         F.count(F.when(F.col("line_no") > 1, 1)).alias("data_lines"),
         F.count("reason").alias("bad_lines"))
     data, bad = F.col("data_lines"), F.col("bad_lines")
@@ -125,11 +139,12 @@ def file_status(landing: DataFrame, max_errors: int = MAX_BAD_LINES) -> DataFram
     )
 
 
-def _failed_files(classified: DataFrame, max_errors: int) -> DataFrame:
-    return (classified.where(F.col("reason").isNotNull()).groupBy("file_name")
-            .agg(F.count(F.lit(1)).alias("bad_lines"))
-            .where(F.col("bad_lines") > F.lit(max_errors))
-            .select(F.col("file_name").alias("__failed_file")))
+def file_status(landing: DataFrame, max_errors: int = MAX_BAD_LINES) -> DataFrame:
+    """Per delivered file: feed, data lines, bad lines, rows loaded and ``loaded`` or ``failed``.
+
+    One aggregation over all lines, combined map-side per file.
+    """
+    return parsed_status(parse_lines(landing), max_errors)
 
 
 def failed_files(status: DataFrame) -> DataFrame:
@@ -137,22 +152,20 @@ def failed_files(status: DataFrame) -> DataFrame:
     return status.where(F.col("status") == F.lit("failed")).select(F.col("file_name").alias("__failed_file"))
 
 
-def rejected_lines(landing: DataFrame, max_errors: int = MAX_BAD_LINES,
-                   status: DataFrame | None = None) -> DataFrame:
-    """Every bad data line with its file, line number, feed, text, reason and whether its file failed.
-
-    ``status``, the :func:`file_status` of the same lines, may be passed in to
-    avoid classifying the lines a second time.
-    """
-    classified = classify_lines(landing)
-    bad = classified.where(F.col("reason").isNotNull())
-    failed = (failed_files(status) if status is not None
-              else _failed_files(classified, max_errors)).withColumn("__flag", F.lit(True))
-    flagged = lookup_join(bad, failed, "file_name", "__failed_file")
+def parsed_rejects(parsed: DataFrame, status: DataFrame) -> DataFrame:
+    """:func:`rejected_lines` of parsed lines with their files' status."""
+    flagged = lookup_join(parsed.where(F.col("reason").isNotNull()), failed_files(status).withColumn("__flag", F.lit(True)),
+                          "file_name", "__failed_file")
     return flagged.select("file_name", "line_no", "feed", "line", "reason",
                           F.coalesce(F.col("__flag"), F.lit(False)).alias("file_failed"))
 
 
+def rejected_lines(landing: DataFrame, max_errors: int = MAX_BAD_LINES) -> DataFrame:
+    """Every bad data line with its file, line number, feed, text, reason and whether its file failed."""
+    parsed = store_lines(landing)
+    return parsed_rejects(parsed, parsed_status(parsed, max_errors))
+
+
 def quarantine_summary(landing: DataFrame) -> DataFrame:
     """Rejected lines per delivery date, feed and reason, with their share of the delivered data lines.
 
@@ -168,23 +181,19 @@ def quarantine_summary(landing: DataFrame) -> DataFrame:
             .withColumn("rejected_share", F.col("rejected_lines") / F.col("data_lines")))
 
 
-def ingest_feed(landing: DataFrame, feed: str, max_errors: int = MAX_BAD_LINES,
-                status: DataFrame | None = None) -> DataFrame:
-    """Typed rows of the good lines of one feed's loaded files: file_name, line_no, then the columns.
+def parsed_feed(parsed: DataFrame, feed: str, status: DataFrame) -> DataFrame:
+    """:func:`ingest_feed` of stored lines with their files' status; only the feed's own part is read."""
+    fields = BRONZE_SCHEMAS[FEED_TABLES[feed]].fields
+    values = [f"{_value_sql(f'{_FIELDS}[{i}]', field.dataType)} AS {field.name}" for i, field in enumerate(fields)]
+    good = parsed.where((F.col("__part") == feed) & F.col("reason").isNull() & (F.col("line_no") > 1))
+    return lookup_join(good, failed_files(status), "file_name", "__failed_file", how="left_anti").selectExpr(
+        "file_name", "line_no", *values)
 
-    ``status``, the :func:`file_status` of the same lines, may be passed in so
-    that the failed files are not recomputed for every feed.
-    """
-    table = FEED_TABLES[feed]
-    schema = BRONZE_SCHEMAS[table]
-    lines = _lines_with_fields(landing).where(F.col("feed") == F.lit(feed))
-    values = [f"{_value_sql(f'{_FIELDS}[{i}]', fld.dataType)} AS {fld.name}"
-              for i, fld in enumerate(schema.fields)]
-    parsed = lines.selectExpr("file_name", "line_no", f"{_reason_sql(table)} AS reason", *values)
-    failed = failed_files(status) if status is not None else _failed_files(parsed, max_errors)
-    good = lookup_join(parsed.where(F.col("reason").isNull()), failed, "file_name", "__failed_file",
-                       how="left_anti")
-    return good.select("file_name", "line_no", *schema.fieldNames())
+
+def ingest_feed(landing: DataFrame, feed: str, max_errors: int = MAX_BAD_LINES) -> DataFrame:
+    """Typed rows of the good lines of one feed's loaded files: file_name, line_no, then the columns."""
+    parsed = store_lines(landing.where(F.regexp_extract("file_name", FEED_PATTERN, 1) == feed))
+    return parsed_feed(parsed, feed, parsed_status(parsed, max_errors))
 
 
 def landing_lines_from_files(spark: SparkSession, root: str, patterns: Sequence[str] = ("*/*.csv",)) -> DataFrame:
