@@ -3,9 +3,9 @@
 Documents are packed where they are read, a few hundred thousand tokens at a time, so nothing is
 shuffled. A document that is longer than a sequence fills as many as it can and is cut small for the
 rest; these small pieces later even out the others. All other pieces are dealt over the windows by
-multiway differencing (Karmarkar and Karp): partial partitions with the largest imbalance are merged so
-that the fullest window of one meets the emptiest of the other, which leaves windows of nearly equal
-length. While one exceeds the capacity, long pieces are halved, and when all are small, further windows
+multiway differencing (Karmarkar and Karp), in its balanced form: partial partitions start with one piece
+a window, pieces of similar length together, and those with the largest imbalance are merged so that the
+fullest window of one meets the emptiest of the other, which leaves windows of nearly equal length. While one exceeds the capacity, long pieces are halved, and when all are small, further windows
 take what is too much. Sequences whose length is a power of two need no padding, so the last tokens of a
 task fill windows of such lengths.
 """
@@ -46,19 +46,18 @@ def differencing(sizes: list[int], windows: int, capacity: int | None = None) ->
 
     Returns by how much the groups exceed ``capacity`` together, and if they do not, the items of each group.
     """
-    heap = []
-    for item, size in enumerate(sizes):
-        sums = np.zeros(windows, np.int64)
-        sums[-1] = size
-        heap.append((-size, item, sums, None))
+    order = np.argsort(np.array(sizes, np.int64), kind="stable")
+    items = np.append(np.full(-len(order) % windows, -1), order)  # -1: no item
+    sums = np.append(np.array(sizes, np.int64), 0)[items].reshape(-1, windows)
+    heap = [(int(row[0] - row[-1]), i, row, items[i * windows:(i + 1) * windows]) for i, row in enumerate(sums)]
     heapq.heapify(heap)
     made = len(heap)
     while len(heap) > 1:
         first, second = heapq.heappop(heap), heapq.heappop(heap)
-        sums = first[2] + second[2][::-1]
-        order = np.argsort(sums, kind="stable")
-        sums = sums[order]
-        heapq.heappush(heap, (int(sums[0] - sums[-1]), made, sums, (first, second, order)))
+        total = first[2] + second[2][::-1]
+        order = np.argsort(total, kind="stable")
+        total = total[order]
+        heapq.heappush(heap, (int(total[0] - total[-1]), made, total, (first, second, order)))
         made += 1
     groups: list[list[int]] = [[] for _ in range(windows)]
     over = int(np.maximum(heap[0][2] - capacity, 0).sum()) if heap and capacity is not None else 0
@@ -67,9 +66,11 @@ def differencing(sizes: list[int], windows: int, capacity: int | None = None) ->
     # Follow each merge back to the items: window i of a partition lies in group ``at[i]``.
     rest = [(heap[0], np.arange(windows))] if heap else []
     while rest:
-        (_, item, _, merged), at = rest.pop()
-        if merged is None:
-            groups[at[-1]].append(item)
+        (*_, merged), at = rest.pop()
+        if isinstance(merged, np.ndarray):
+            for group, item in zip(at.tolist(), merged.tolist()):
+                if item >= 0:
+                    groups[group].append(item)
         else:
             first, second, order = merged
             before = np.empty(windows, np.int64)
