@@ -215,7 +215,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     supported = scratch.keep(_supported(_placed(members, labels), sets))
     able = supported.select("node").distinct()
-    members, sets = (scratch.keep(table.join(able, "node", "left_semi")) for table in (members, sets))
+    wider = members, sets
+    members, sets = (scratch.keep(table.join(able, "node", "left_semi")) for table in wider)
+    scratch.drop(*wider, supported)
 
     def with_links(pairs: DataFrame) -> DataFrame:
         known = labels.select(F.col("node").alias("u"), F.col("component").alias("v"))
