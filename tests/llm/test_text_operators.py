@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
 import pyarrow as pa
 import pytest
+import tokenizers
 
 from tidemart.llm import decontamination, near_duplicates, quality_rules, secret_scan, token_ledger, word_bpe
 
@@ -139,7 +141,6 @@ def test_masking_keeps_rows_and_columns(spark):
 
 
 def test_word_encoding_equals_the_tokenizer_library(spark):
-    tokenizers = pytest.importorskip("tokenizers")
     path = word_bpe.vocabulary_path()
     library = tokenizers.Tokenizer.from_file(path)
     odd = ["", "  ", "It'LL be 'sad' !'s a's's x'", "<|endoftext|>a<|startoftext|>", "aaaaaaaaaaaaa aaaa", "ΑΣ ΣΑΣ İi",
@@ -155,6 +156,24 @@ def test_word_encoding_equals_the_tokenizer_library(spark):
     assert [r.token_ids for r in got] == [library.encode(t or "", add_special_tokens=False).ids for t in odd]
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "ab", "a", "aeé日ß", "-=_/", "ABCdef+/"])
+def test_long_unbroken_words_have_the_ids_of_the_library(letters):
+    path = word_bpe.vocabulary_path()
+    library, ours = tokenizers.Tokenizer.from_file(path), word_bpe.load(path)
+    chosen = random.Random(letters)
+    words = ["".join(chosen.choices(letters, k=n)) for n in (word_bpe.LONG_WORD, word_bpe.LONG_WORD + 1, 3001, 20_000)]
+    text = f"{' '.join(words)} short words {words[1]}"
+    assert ours.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_a_very_long_word_takes_rounds_by_rank_and_not_by_length(monkeypatch):
+    ours = word_bpe.WordBpe(word_bpe.vocabulary_path())
+    looked_up, rank = [], ours.rank
+    monkeypatch.setattr(ours, "rank", lambda left, right: looked_up.append(len(left)) or rank(left, right))
+    ours.encode(["".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=160_000))])
+    assert sum(looked_up) < 4 * 160_000
+
+
 def test_contained_items_match_exact_containment(spark):
     items = [(i, _text(200 + i, n)) for i, n in enumerate([3, 5, 9, 12, 30, 55, 130, 0])] + [(8, None)]
     docs = [(0, None), (1, ""), (2, items[0][1]), (3, _text(1, 300))]

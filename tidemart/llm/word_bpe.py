@@ -4,12 +4,15 @@ A batch of texts is cut into words as one array of code points, and words are re
 64-bit hash. The words not met before lie in one flat array of symbols. Each round looks up the
 ranks of all neighbouring pairs by binary search over the sorted keys of the vocabulary's
 merges, and every word merges its lowest-ranked pair; words without a known pair are done.
+Very long words, such as embedded base64 data, would need many rounds over all their symbols;
+their ranks are kept from round to round, and a round touches only the places of one rank.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
+import heapq
 import json
 import os
 import unicodedata
@@ -25,6 +28,7 @@ from tidemart.llm.shingles import POWERS, mix, pieces
 
 WORD_END = "</w>"
 REMEMBERED_WORDS = 2_000_000
+LONG_WORD = 512
 SPACE, LETTER, NUMBER, OTHER, MARK = range(5)
 NO_RANK = np.iinfo(np.int64).max
 
@@ -47,6 +51,15 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
+def _every_second(overlaps: np.ndarray) -> np.ndarray:
+    """True for the pairs that merge, from the left, where True marks a pair that overlaps the one before.
+
+    Pairs overlap in a run of one repeated symbol: every second one merges.
+    """
+    places = np.arange(len(overlaps))
+    return (places - np.maximum.accumulate(np.where(overlaps, 0, places))) % 2 == 0
+
+
 def _letter_tables() -> tuple[np.ndarray, np.ndarray]:
     """For every code point: its kind, and its lower-case form without regard to neighbours."""
     surrogates = range(0xD800, 0xE000)
@@ -79,7 +92,7 @@ class WordBpe:
         pairs = [m if isinstance(m, list) else m.split(" ") for m in file["model"]["merges"]]
         keys = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in pairs])
         order = np.argsort(keys)
-        self.keys, self.ranks = keys[order], order
+        self.pairs, self.keys, self.ranks = keys, keys[order], order
         self.merged = np.array([vocabulary[a + b] for a, b in pairs])
         # Lone surrogates cannot occur in a text, so they can stand for the vocabulary's marks.
         self.marks = {text: chr(0xD800 + i) for i, text in enumerate(self.special)}
@@ -90,17 +103,71 @@ class WordBpe:
         self.hashes = np.zeros(0, np.uint64)
         self.starts = self.lengths = self.ids = np.zeros(0, np.int64)
 
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of neighbouring symbols, NO_RANK where the vocabulary does not merge it."""
+        keys = left * self.size + right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.ranks[at], NO_RANK)
+
+    def merge_long(self, symbols: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        """Merge words of many symbols in place; True for each place whose symbol remains.
+
+        A heap holds the ranks that occur, with the places of their pairs. Each round merges all
+        pairs of the lowest rank and looks up only the pairs beside them. Places that changed
+        since they were noted are recognised by their symbols.
+        """
+        count = len(symbols)
+        ends = np.append(owner[1:] != owner[:-1], True)
+        after = np.where(ends, count, np.arange(1, count + 1))
+        before = np.append(np.where(np.append(True, ends[:-1]), count, np.arange(-1, count - 1)), count)
+        now = np.append(symbols, -1)
+        waiting: dict[int, list[np.ndarray]] = {}
+        heap: list[int] = []
+
+        def note(places: np.ndarray) -> None:
+            places = places[after[places] < count]
+            ranks = self.rank(now[places], now[after[places]])
+            order = np.argsort(ranks, kind="stable")[:np.count_nonzero(ranks != NO_RANK)]
+            ranks, places = ranks[order], places[order]
+            heads = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1])[:len(ranks)]).tolist()
+            for head, end in zip(heads, [*heads[1:], len(ranks)]):
+                rank = int(ranks[head])
+                if rank not in waiting:
+                    waiting[rank] = []
+                    heapq.heappush(heap, rank)
+                waiting[rank].append(places[head:end])
+
+        note(np.arange(count))
+        while heap:
+            rank = heapq.heappop(heap)
+            left, right = divmod(int(self.pairs[rank]), self.size)
+            places = np.unique(np.concatenate(waiting.pop(rank)))
+            places = places[now[places] == left]
+            places = places[now[after[places]] == right]
+            if left == right and len(places):
+                places = places[_every_second(np.append(False, after[places[:-1]] == places[1:]))]
+            second = after[places]
+            following = after[second]
+            now[places], now[second] = self.merged[rank], -1
+            after[places], before[following] = following, places
+            beside = before[places]
+            note(np.concatenate((places, beside[beside < count])))
+        symbols[:] = now[:-1]
+        return symbols >= 0
+
     def merge(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words given as UTF-8 bytes one after the other, and how many each word has."""
         count = len(sizes)
         symbols = self.inner[data]
         symbols[np.cumsum(sizes) - 1] = self.final[data[np.cumsum(sizes) - 1]]
         owner = np.repeat(np.arange(count), sizes)
-        done_symbols, done_owner = [], []
+        long = np.repeat(sizes > LONG_WORD, sizes)
+        long_symbols, long_owner = symbols[long], owner[long]
+        stays = self.merge_long(long_symbols, long_owner) if len(long_symbols) else slice(None)
+        done_symbols, done_owner = [long_symbols[stays]], [long_owner[stays]]
+        symbols, owner = symbols[~long], owner[~long]
         while len(symbols):
-            keys = symbols[:-1] * self.size + symbols[1:]
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            ranks = np.where((self.keys[at] == keys) & (owner[1:] == owner[:-1]), self.ranks[at], NO_RANK)
+            ranks = np.where(owner[1:] == owner[:-1], self.rank(symbols[:-1], symbols[1:]), NO_RANK)
             ranks = np.append(ranks, NO_RANK)
             heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             sizes = np.diff(np.append(heads, len(owner)))
@@ -108,11 +175,8 @@ class WordBpe:
             done = lowest == NO_RANK
             done_symbols.append(symbols[done])
             done_owner.append(owner[done])
-            # In a run of one repeated symbol, pairs overlap: every second one merges, from the left.
             chosen = (ranks == lowest) & ~done
-            places = np.arange(len(chosen))
-            run = np.maximum.accumulate(np.where(chosen & ~np.append(False, chosen[:-1]), places, 0))
-            chosen &= (places - run) % 2 == 0
+            chosen &= _every_second(chosen & np.append(False, chosen[:-1]))
             symbols[chosen] = self.merged[ranks[chosen]]
             stays = ~done & ~np.append(False, chosen[:-1])
             symbols, owner = symbols[stays], owner[stays]
@@ -215,7 +279,8 @@ def _encoded(batch: pa.RecordBatch, column: int, bpe: WordBpe) -> Iterator[tuple
 def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add ``token_ids`` (array of int) to ``docs``, replacing a column of that name.
 
-    All rows and other columns stay. NULL and empty texts have no ids.
+    All rows and other columns stay. NULL and empty texts have no ids. Very long texts are encoded
+    whole, at a cost that grows with their length also where no white space divides them.
     """
     path = vocabulary or vocabulary_path()
     docs = docs.drop("token_ids").withColumn("text", F.col("text").cast("string"))
