@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from urllib.parse import urlsplit
 
 from tidemart.llm import chat_format, url_rules
@@ -41,3 +42,14 @@ def test_longest_rule_decides(spark):
         assert (row.rule, row.verdict) == (max(fitting)[1:] if fitting else (None, "allow")), url
     assert url_rules.judge_urls(pages.limit(0), []).count() == 0
     assert {r.verdict for r in url_rules.judge_urls(pages, [], otherwise="block").collect()} == {"block"}
+
+
+def test_hosts_of_very_many_labels_take_little_memory(tmp_path):
+    (tmp_path / "rules").write_bytes(url_rules.pack([("block", "b.net/"), ("allow", "a.b.net/x")]))
+    rules = url_rules.RuleFile(str(tmp_path / "rules"))
+    long = "a." * 100_000
+    tracemalloc.start()
+    found = rules.longest([f"{long}b.net", f"{long}b.net.", "b.net", "net", "", "."], ["/x"] * 6)
+    assert tracemalloc.get_traced_memory()[1] < 4 << 20
+    tracemalloc.stop()
+    assert found == [("a.b.net/x", "allow"), (None, None), ("b.net/", "block"), *[(None, None)] * 3]

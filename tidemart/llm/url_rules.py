@@ -32,8 +32,9 @@ def pack(rules: Iterable[tuple[str, str]]) -> bytes:
     texts = sorted(verdicts, key=lambda rule: xxhash.xxh64_intdigest(rule))
     raw = [text.encode() for text in texts]
     lengths = sorted({len(text) - text.index("/") for text in texts})
+    labels = max((text[:text.index("/")].count(".") + 1 for text in texts), default=0)
     out = io.BytesIO()
-    for part in (np.array([len(texts), len(lengths)], np.uint64),
+    for part in (np.array([len(texts), len(lengths), labels], np.uint64),
                  np.array([xxhash.xxh64_intdigest(text) for text in texts], np.uint64),
                  np.cumsum([0, *map(len, raw)]).astype(np.uint64), np.array(lengths, np.uint64),
                  np.array([verdicts[text] == BLOCK for text in texts], np.uint8)):
@@ -47,21 +48,28 @@ class RuleFile:
 
     def __init__(self, path: str):
         data = np.memmap(path, np.uint8, "r")
-        n, m = data[:16].view(np.uint64).tolist()
-        words = data[16:16 + 8 * (2 * n + 1 + m)].view(np.uint64)
+        n, m, self.labels = data[:24].view(np.uint64).tolist()
+        words = data[24:24 + 8 * (2 * n + 1 + m)].view(np.uint64)
         self.keys, self.offsets, self.path_lengths = words[:n], words[n:2 * n + 1], words[2 * n + 1:].tolist()
-        self.blocks = data[16 + 8 * (2 * n + 1 + m):][:n]
-        self.texts = data[16 + 8 * (2 * n + 1 + m) + n:]
+        self.blocks = data[24 + 8 * (2 * n + 1 + m):][:n]
+        self.texts = data[24 + 8 * (2 * n + 1 + m) + n:]
+
+    def suffixes(self, host: str) -> list[str]:
+        """The host and its parent domains, longest first, with no more labels than a rule's host has."""
+        found, start = [], len(host)
+        while start >= 0 and len(found) < self.labels:
+            start = host.rfind(".", 0, start)
+            found.append(host[start + 1:])
+        return [suffix for suffix in reversed(found) if suffix]
 
     def longest(self, hosts: list[str], paths: list[str]) -> list[tuple[str | None, str | None]]:
         """For each URL the longest fitting rule and its verdict; the longer host wins a tie."""
         tried, owners = [], []
         for row, (host, path) in enumerate(zip(hosts, paths)):
             starts = [path[:n] for n in self.path_lengths if n <= len(path)]
-            while host and starts:
-                tried += [host + start for start in starts]
+            for suffix in self.suffixes(host) if starts else ():
+                tried += [suffix + start for start in starts]
                 owners += [row] * len(starts)
-                host = host.partition(".")[2]
         keys = np.fromiter(map(xxhash.xxh64_intdigest, tried), np.uint64, len(tried))
         best: list[tuple[str | None, str | None]] = [(None, None)] * len(hosts)
         if not len(self.keys):
