@@ -14,7 +14,7 @@ from tidemart.llm.scratch import Scratch
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep. NULL, empty and very short texts go; repeated rows are judged alike."""
     judged = quality_rules.judge(docs.select("text", F.struct(*docs.columns).alias("document")))
     return judged.where("kept").select("document.*")
 
@@ -36,18 +36,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without benchmark items."""
+    """Documents without benchmark items. NULL and empty texts hold none and stay, repeated rows go or stay together."""
     items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
     return decontamination.without_contaminated(docs, items)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with secrets masked and the length adjusted."""
-    return secret_scan.mask_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, with secrets masked and ``n_chars``, where there is one, adjusted; NULL texts stay NULL."""
+    masked = secret_scan.mask_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents with the token ids of their text."""
+    """All documents with the token ids of their text; NULL and empty texts have none."""
     return word_bpe.encode(docs)
 
 
