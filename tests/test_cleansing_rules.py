@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemart.functions import cleanse as C
@@ -138,9 +139,13 @@ def test_audit_stamp_is_one_value(spark):
     assert {r.dwh_create_date for r in stamped.collect()} == {dt.datetime(2002, 1, 1, 12, 30)}
 
 
-def test_ranks_and_successors_within_keys(spark):
+@pytest.mark.parametrize("block_rows", [1, 2, 3, 1000])
+def test_ranks_and_successors_within_keys(spark, monkeypatch, block_rows):
+    from tidemart.operators import keys
     from tidemart.operators.keys import next_in_key, rank_versions
 
+    monkeypatch.setattr(keys, "BLOCK_ROWS", block_rows)
+
     rows = [(1, 5, "a"), (1, 3, "b"), (None, 2, "c"), (None, 1, "d"), (None, None, "e"), (9, None, "f"), (1, 4, "g")]
     df = spark.createDataFrame(rows, "k int, d int, i string").repartition(3)
     order = [F.col("d").asc_nulls_first()]

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemart.session import checkpoint_dir
+from tidemart.session import stored
 
 # monotonically_increasing_id() keeps the partition index above this bit.
 _PARTITION_SHIFT = 33
 _ROW_MASK = (1 << _PARTITION_SHIFT) - 1
+# Rows whose successors one task finds in one sorted pass.
+BLOCK_ROWS = 1_000_000
 
 
 def _positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -38,14 +40,18 @@ def rank_versions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 def next_in_key(df: DataFrame, key: str, order: Sequence[Column], value: str, name: str) -> DataFrame:
     """Add ``name``: ``value`` of the next row of the same ``key`` in ``order`` (NULL for the last).
 
-    Rows are joined to their successor by their place among all rows, a unique
-    number, so no task gathers the rows of one key; NULL is a key like any other.
+    Rows are cut into blocks of equal size by their place among all rows, so a key with many
+    rows, NULL included, is divided. Each block finds its successors in one sorted pass; only
+    its last row needs the first row of the next block, one row per block.
     """
-    placed = _positions(df, [key], order)
-    following = placed.select((F.col("__pos") - 1).alias("__before"), F.col(key).alias("__next_key"),
-                              F.col(value).alias("__next_value"))
-    successor = F.when(F.col(key).eqNullSafe(F.col("__next_key")), F.col("__next_value"))
-    return placed.join(following, F.col("__pos") == F.col("__before"), "left").select(*df.columns, successor.alias(name))
+    placed = _positions(df, [key], order).withColumn("__block", F.floor(F.col("__pos") / BLOCK_ROWS))
+    within = Window.partitionBy("__block").orderBy("__pos")
+    first = F.struct(F.col(key).alias("key"), F.col(value).alias("value"))
+    heads = (placed.where(F.col("__pos") % BLOCK_ROWS == 0)
+             .select((F.col("__block") - 1).alias("__block"), first.alias("__head")))
+    following = F.coalesce(F.lead(first).over(within), F.col("__head"))
+    return (placed.join(F.broadcast(heads), "__block", "left").withColumn("__next", following)
+            .select(*df.columns, F.when(F.col(key).eqNullSafe(F.col("__next.key")), F.col("__next.value")).alias(name)))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -64,29 +70,20 @@ def surrogate_keys(df: DataFrame, order: Sequence[Column], name: str,
                    num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1..N without gaps, following the total ``order``.
 
-    A global ``row_number`` would move every row into one task. Instead rows
-    are range-partitioned on the order and sorted within partitions; a reliable
-    checkpoint fixes that layout (range bounds are sampled, so they must not be
-    recomputed; the layout is persisted while it is checkpointed so that it is
-    computed once); per-partition row counts give each partition its offset, and
-    each row's key is its offset plus its position in the partition. The offsets,
-    one row per partition, are joined to the rows. Without ``num_partitions`` the
-    session's shuffle partitioning applies, and adaptive execution may merge
-    adjacent ranges of a small input, which keeps the order.
+    A global ``row_number`` would move every row into one task. Instead rows are
+    range-partitioned on the order, sorted within partitions and written as a table,
+    which fixes that layout: what reads the keys again, or after a lost executor, gets
+    the same ones. A row's key is its place in its range plus the rows of all earlier
+    ranges; those sums, one number per range, are part of the plan. Without
+    ``num_partitions`` the session's shuffle partitioning applies, and adaptive execution
+    may merge adjacent ranges of a small input, which keeps the order.
     """
-    checkpoint_dir(df.sparkSession)
     pos = "__pos"
     ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
-    staged = (ranged
-              .sortWithinPartitions(*order)
-              .withColumn(pos, F.monotonically_increasing_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    laid_out = staged.checkpoint(eager=True)
-    staged.unpersist()
+    laid_out = stored(ranged.sortWithinPartitions(*order).withColumn(pos, F.monotonically_increasing_id()), "ordered")
     part = F.shiftright(F.col(pos), _PARTITION_SHIFT).cast("int")
-    sizes = laid_out.groupBy(part.alias("__part")).agg(F.count("*").alias("__rows"))
-    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__part", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__offset"))
-    key = F.col("__offset") + F.col(pos).bitwiseAND(F.lit(_ROW_MASK)) + F.lit(1)
-    return (laid_out.join(F.broadcast(offsets), part == F.col("__part"))
-            .select(key.cast("bigint").alias(name), *df.columns))
+    sizes = dict(laid_out.groupBy(part).count().collect())
+    earlier = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
+    offsets = F.expr(f"array({', '.join(f'{rows}L' for rows in earlier)})")
+    key = F.get(offsets, part) + F.col(pos).bitwiseAND(F.lit(_ROW_MASK)) + F.lit(1)
+    return laid_out.select(key.cast("bigint").alias(name), *df.columns)

@@ -1,8 +1,10 @@
-"""Session-level settings the library reads: checkpoint folder and warehouse root."""
+"""Session-level settings the library reads, and tables stored under them between steps."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -22,7 +24,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as a Parquet table in the session's checkpoint folder, and read from there.
+
+    Readers take only the columns they need, and a lost executor costs no recomputation.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Default root folder for the bronze, silver and gold layers: under the session's warehouse."""
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tidemart"
-
