@@ -23,25 +23,33 @@ def _year():
     return F.trunc(F.col("order_date"), "year")
 
 
-def _monthly_measures() -> list:
-    return [F.sum("sales_amount").alias("total_sales"),
-            F.count_distinct("customer_key").alias("total_customers"),
-            F.sum("quantity").alias("total_quantity")]
+def _monthly_measures(fact: DataFrame) -> DataFrame:
+    """Sales, distinct customers and quantity per ``__month``, its first day.
+
+    Customer keys have no gaps, so a month's customers are counted exactly in bitmaps, one for
+    each 32,768 keys. Every task fills its own and only these are shuffled, not a row for each
+    month and customer.
+    """
+    customer = F.col("customer_key")
+    parts = (dated_lines(fact).groupBy(_month().alias("__month"), F.bitmap_bucket_number(customer).alias("__bucket"))
+             .agg(F.sum("sales_amount").alias("__sales"), F.sum("quantity").alias("__quantity"),
+                  F.bitmap_construct_agg(F.bitmap_bit_position(customer)).alias("__customers")))
+    return parts.groupBy("__month").agg(F.sum("__sales").alias("total_sales"),
+                                        F.sum(F.bitmap_count("__customers")).alias("total_customers"),
+                                        F.sum("__quantity").alias("total_quantity"))
 
 
 def sales_by_year_month(fact: DataFrame) -> DataFrame:
     """Sales, distinct customers and quantity per calendar year and month number, in time order."""
-    return (dated_lines(fact)
-            .groupBy(F.year("order_date").cast("int").alias("order_year"),
-                     F.month("order_date").cast("int").alias("order_month"))
-            .agg(*_monthly_measures())
+    return (_monthly_measures(fact)
+            .select(F.year("__month").cast("int").alias("order_year"), F.month("__month").cast("int").alias("order_month"),
+                    "total_sales", "total_customers", "total_quantity")
             .orderBy("order_year", "order_month"))
 
 
 def sales_by_month(fact: DataFrame) -> DataFrame:
     """Sales, distinct customers and quantity per first day of the month, in time order."""
-    return (dated_lines(fact).groupBy(_month().alias("order_month"))
-            .agg(*_monthly_measures()).orderBy("order_month"))
+    return _monthly_measures(fact).withColumnRenamed("__month", "order_month").orderBy("order_month")
 
 
 def sales_by_month_label(fact: DataFrame) -> DataFrame:
@@ -50,8 +58,8 @@ def sales_by_month_label(fact: DataFrame) -> DataFrame:
     Months and labels correspond one to one, so the lines are grouped by month
     and only the aggregated rows are formatted.
     """
-    monthly = dated_lines(fact).groupBy(_month().alias("__m")).agg(*_monthly_measures())
-    return (monthly.select(F.date_format("__m", "yyyy-MMM").alias("order_date"),
+    return (_monthly_measures(fact)
+            .select(F.date_format("__month", "yyyy-MMM").alias("order_date"),
                            "total_sales", "total_customers", "total_quantity")
             .orderBy("order_date"))
 
