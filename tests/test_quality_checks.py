@@ -113,3 +113,23 @@ def test_dated_lines_meet_their_customers_and_products(spark):
     assert rows(with_customers)[:2] == [("S1", "CU1", "Ann Lee")] * 2 and rows(with_customers)[2][:2] == ("S2", None)
     assert rows(R.sales_with_products(fact, products).select("order_number", "product_name", "cost")) == [
         ("S1", "Bike", 3), ("S1", "Bike", 3), ("S2", None, None)]
+
+
+def test_failures_of_a_table_are_counted_in_one_scan(spark):
+    rows = [(1, " a", 5), (1, "b", None), (2, None, -1), (None, "c ", 3), (3, "d", 0)]
+    df = spark.createDataFrame(rows, "id int, name string, cost int")
+    checks = {"names": [Q.untrimmed("name")], "costs": [Q.missing_or_negative("cost")],
+              "both": [Q.untrimmed("name"), Q.any_null(["name", "cost"])]}
+    for keys, expected in ((None, {}), ({"ids": "id"}, {"ids": 2})):
+        counted = Q.count_failures(df, checks, keys)
+        assert dict(counted.collect()) == {"names": 2, "costs": 2, "both": 4, **expected}
+        assert counted._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+        assert set(dict(Q.count_failures(df.limit(0), checks, keys).collect()).values()) == {0}
+
+
+def test_orphans_are_counted_for_all_dimensions_at_once(spark):
+    fact = spark.createDataFrame([(1, 1), (1, None), (7, 2), (7, 1), (None, None)], "a bigint, b bigint")
+    dims = {"no_a": (spark.createDataFrame([(1,), (2,)], "a bigint"), "a"),
+            "no_b": (spark.createDataFrame([(1,), (2,)], "b bigint"), "b")}
+    assert dict(Q.count_orphans(fact, dims).collect()) == {"no_a": 3, "no_b": 2}
+    assert dict(Q.count_orphans(fact.limit(0), dims).collect()) == {"no_a": 0, "no_b": 0}

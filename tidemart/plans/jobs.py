@@ -14,6 +14,7 @@ plausible range of birth dates. The delivered data is reported as of
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -67,10 +68,12 @@ def build_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_star(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORTING_DATE) -> Star:
-    """Silver tables, the two dimensions (materialised once) and the fact built from them."""
+    """Silver tables, the two dimensions (each stored once, both at the same time) and the fact built from them."""
     s = build_silver_tables(spark, tables_dir, as_of)
-    customers = G.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    products = G.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    with ThreadPoolExecutor(2) as pool:
+        numbered = [pool.submit(G.dim_customers, s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
+                    pool.submit(G.dim_products, s["crm_prd_info"], s["erp_px_cat_g1v2"])]
+        customers, products = (dimension.result() for dimension in numbered)
     fact = G.fact_sales(s["crm_sales_details"], products, customers)
     return Star(s, customers, products, fact)
 
@@ -328,25 +331,25 @@ def customer_segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Quality checks ----------------------------------------------------------------------------------
 
-def _raw_checks(spark: SparkSession, tables_dir: str, as_of: dt.date) -> dict[str, DataFrame]:
-    cust = _bronze(spark, tables_dir, "crm_cust_info")
-    prd = _bronze(spark, tables_dir, "crm_prd_info")
-    sales = _bronze(spark, tables_dir, "crm_sales_details")
-    demo = _bronze(spark, tables_dir, "erp_cust_az12")
-    return {
-        "check_customer_keys": Q.check_primary_key(cust, "cst_id"),
-        "check_product_keys": Q.check_primary_key(prd, "prd_id"),
-        "check_product_nulls": Q.check_not_null(prd, ["prd_cost", "prd_line", "prd_end_dt"]),
-        "check_sales_nulls": Q.check_not_null(sales, ["sls_sales", "sls_price"]),
-        "check_whitespace_names": Q.check_whitespace(cust, "cst_firstname"),
-        "check_whitespace_products": Q.check_whitespace(prd, "prd_nm"),
-        "check_whitespace_orders": Q.check_whitespace(sales, "sls_ord_num"),
-        "check_product_cost": Q.check_non_negative(prd, "prd_cost"),
-        "check_product_date_order": Q.check_date_order(prd, "prd_start_dt", "prd_end_dt"),
-        "check_sales_int_dates": Q.check_int_dates(sales, Q.SALES_DATE_COLUMNS,
-                                                   ["sls_ord_num", "sls_prd_key", "sls_cust_id"]),
-        "check_birthdate_range": Q.check_date_range(demo, "bdate", EARLIEST_BIRTHDATE, as_of),
-    }
+def _raw_failures(spark: SparkSession, tables_dir: str, as_of: dt.date) -> list[DataFrame]:
+    """Failures of the checks on raw tables; each table is read once."""
+    return [
+        Q.count_failures(_bronze(spark, tables_dir, "crm_cust_info"),
+                         {"check_whitespace_names": [Q.untrimmed("cst_firstname")]}, {"check_customer_keys": "cst_id"}),
+        Q.count_failures(_bronze(spark, tables_dir, "crm_prd_info"), {
+            "check_product_nulls": [Q.any_null(["prd_cost", "prd_line", "prd_end_dt"])],
+            "check_whitespace_products": [Q.untrimmed("prd_nm")],
+            "check_product_cost": [Q.missing_or_negative("prd_cost")],
+            "check_product_date_order": [Q.out_of_order("prd_start_dt", "prd_end_dt")],
+        }, {"check_product_keys": "prd_id"}),
+        Q.count_failures(_bronze(spark, tables_dir, "crm_sales_details"), {
+            "check_sales_nulls": [Q.any_null(["sls_sales", "sls_price"])],
+            "check_whitespace_orders": [Q.untrimmed("sls_ord_num")],
+            "check_sales_int_dates": [Q.unreal_date(c) for c in Q.SALES_DATE_COLUMNS],
+        }),
+        Q.count_failures(_bronze(spark, tables_dir, "erp_cust_az12"),
+                         {"check_birthdate_range": [Q.out_of_range("bdate", EARLIEST_BIRTHDATE, as_of)]}),
+    ]
 
 
 def check_customer_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,14 +447,15 @@ def products_missing_category(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def quality_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORTING_DATE) -> DataFrame:
-    """All sixteen row-returning checks over one load, one pass/fail row each."""
-    checks = _raw_checks(spark, tables_dir, as_of)
+    """All sixteen row-returning checks over one load, one pass/fail row each.
+
+    Repeated customers and current products are counted in the dimensions, which hold every joined row.
+    """
     st = build_star(spark, tables_dir, as_of)
-    s = st.silver
-    checks["check_customer_join_fanout"] = Q.check_customer_join_fanout(
-        s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    checks["check_single_current_product"] = Q.check_single_current(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-    checks["check_fact_orphan_customers"] = Q.check_orphans(st.fact, st.customers, "customer_key")
-    checks["check_fact_orphan_products"] = Q.check_orphans(st.fact, st.products, "product_key")
-    checks["products_missing_category"] = Q.products_missing_category(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-    return Q.summarize_checks(checks)
+    repeated = {"check_customer_join_fanout": Q.repeated_values(st.customers, "customer_id"),
+                "check_single_current_product": Q.repeated_values(st.products, "product_number"),
+                "products_missing_category": Q.products_missing_category(st.silver["crm_prd_info"], st.silver["erp_px_cat_g1v2"])}
+    orphans = {"check_fact_orphan_customers": (st.customers, "customer_key"),
+               "check_fact_orphan_products": (st.products, "product_key")}
+    return Q.summarize_checks([*_raw_failures(spark, tables_dir, as_of), Q.count_rows(repeated),
+                               Q.count_orphans(st.fact, orphans)])
