@@ -9,7 +9,7 @@ smallest id stays. The rest are rendered as text with a mark before each turn.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Turns that one window or one rendered row holds at most; longer conversations take several.
@@ -49,16 +49,26 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return whole.join(continued, ["a", "b"], "left_anti").select("conv_id")
 
 
+def _escaped(said: Column) -> Column:
+    """``said`` with a backslash put after the ``<`` of every ``<|``, so that only real turns have a mark.
+
+    Where backslashes stand there already, one is added: taking one away restores the text.
+    """
+    return F.regexp_replace(said, r"<(\\*)\|", r"<\\$1|")
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """Render the maximal conversations of ``turns (conv_id, turn, role, text)``.
 
     Returns ``conv_id``, ``part`` (0 for the first ``TURNS_PER_PART`` turn numbers, and so on),
     ``n_turns`` and ``text``. Rows without conv_id belong to no conversation and are left out; a
     repeated row counts once; a NULL role is written as "unknown" and a NULL text as empty. Turns
-    without a number come last, in a part of their own. Other columns are ignored.
+    without a number come last, in a part of their own. Other columns are ignored. A mark inside
+    a text or role is escaped: ``<|`` is written as ``<\\|``.
     """
     said = F.transform(F.array_sort("turns"), lambda t: F.concat(
-        F.lit("<|"), F.coalesce(t["role"], F.lit("unknown")), F.lit("|>\n"), F.coalesce(t["text"], F.lit("")), F.lit("\n")))
+        F.lit("<|"), _escaped(F.coalesce(t["role"], F.lit("unknown"))), F.lit("|>\n"),
+        _escaped(F.coalesce(t["text"], F.lit(""))), F.lit("\n")))
     return (_turns(turns).join(maximal_conversations(turns), "conv_id", "left_semi")
             .groupBy("conv_id", "part").agg(F.collect_list(F.struct("turn", "role", "a", "text")).alias("turns"))
             .select("conv_id", "part", F.size("turns").cast("long").alias("n_turns"), F.array_join(said, "").alias("text")))
