@@ -104,6 +104,26 @@ def test_product_report_measures(spark):
         "Low Performer", "Mid-Range", "Mid-Range", "High Performer"]
 
 
+def order_lines(spark, n=600):
+    """Lines of orders that mix products and customers, some unknown."""
+    return fact(spark, [(f"SO{i % 150}", i % 7 or None, i % 11 or None, D(2001, 1 + i % 12, 1), None, None, i, 1, i)
+                        for i in range(n)])
+
+
+def test_reports_hold_each_line_once(spark, monkeypatch):
+    monkeypatch.setattr(R, "TASK_LINES", 20)
+    f = order_lines(spark)
+    assert R.dated_lines_by_order(f).select(F.spark_partition_id()).distinct().count() > 20
+    customers, products = spark.createDataFrame([], DIM_C), spark.createDataFrame([], DIM_P)
+    for report, key, other, total in (
+            (R.report_customers(f, customers, AS_OF), "customer_key", "product_key", "total_products"),
+            (R.report_products(f, products, AS_OF), "product_key", "customer_key", "total_customers")):
+        assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+        expected = f.groupBy(key).agg(F.count_distinct("order_number"), F.count_distinct(other), F.sum("sales_amount"))
+        assert ({tuple(r) for r in report.select(key, "total_orders", total, "total_sales").collect()}
+                == {tuple(r) for r in expected.collect()})
+
+
 def test_percent_labels(spark):
     df = spark.createDataFrame([(12.5,), (100.0,), (3.0749,), (3.075,), (None,), (0.0,), (-1.005,)], "s double")
     got = [r[0] for r in df.select(percent_label(F.col("s"))).collect()]

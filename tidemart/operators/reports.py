@@ -4,13 +4,18 @@ Both reports aggregate the fact by its surrogate key first and only then join
 the dimension's descriptive columns, so the join sees one row per customer or
 product instead of one per sales line. This equals grouping the joined lines
 by key and attributes, because the surrogate key is unique in its dimension.
+
+Distinct orders are counted where all lines of an order lie in one partition of
+bounded size. Counting them together with distinct products or customers in one
+aggregation would hold several copies of every line of a task in memory.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions import codes
@@ -18,12 +23,31 @@ from tidemart.functions.dates import months_between_calendar, years_between_cale
 from tidemart.functions.numbers import ratio_or
 from tidemart.operators.joins import lookup_join
 
+# Sales lines that one task groups by order.
+TASK_LINES = 500_000
+
 
 def dated_lines(fact: DataFrame) -> DataFrame:
     """Fact rows that have an order date."""
     return fact.where(F.col("order_date").isNotNull())
 
 
+def dated_lines_by_order(fact: DataFrame, lines: int | None = None) -> DataFrame:
+    """Dated lines with each order in one partition, and about ``TASK_LINES`` lines in a partition.
+
+    ``lines`` is the rough number of rows of ``fact``, which is counted where it is not given.
+    """
+    rows = fact.count() if lines is None else lines
+    parts = max(fact.sparkSession.sparkContext.defaultParallelism, ceil(rows / TASK_LINES))
+    return dated_lines(fact).repartition(parts, "order_number")
+
+
+def mark_orders(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``new_order``: 1 on one row of each order of each ``key``, else 0, so that its sum counts distinct orders."""
+    place = F.row_number().over(Window.partitionBy(key, "order_number").orderBy("order_number"))
+    return rows.withColumn("new_order", ((place == 1) & F.col("order_number").isNotNull()).cast("int"))
+
+
 def full_name(first: Column, last: Column) -> Column:
     """First name, a space, last name; a missing part reads as empty."""
     return F.concat(F.coalesce(first, F.lit("")), F.lit(" "), F.coalesce(last, F.lit("")))
@@ -82,16 +106,26 @@ def sales_with_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     return lookup_join(lines, attrs, "product_key", "__pk")
 
 
-def report_customers(fact: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row per customer with a dated sale (and one NULL-key row for lines without customer)."""
-    per_key = dated_lines(fact).groupBy("customer_key").agg(
-        F.count_distinct("order_number").alias("total_orders"),
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("product_key").alias("total_products"),
+def report_customers(fact: DataFrame, customers: DataFrame, as_of: dt.date, lines: int | None = None) -> DataFrame:
+    """One row per customer with a dated sale (and one NULL-key row for lines without customer).
+
+    ``lines`` is the rough number of rows of ``fact``, if known.
+    """
+    per_product = mark_orders(dated_lines_by_order(fact, lines), "customer_key").groupBy("customer_key", "product_key").agg(
+        F.sum("new_order").alias("orders"),
+        F.sum("sales_amount").alias("sales"),
+        F.sum("quantity").alias("units"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
     )
+    per_key = per_product.groupBy("customer_key").agg(
+        F.sum("orders").alias("total_orders"),
+        F.sum("sales").alias("total_sales"),
+        F.sum("units").alias("total_quantity"),
+        F.count("product_key").alias("total_products"),
+        F.min("first_order").alias("first_order"),
+        F.max("last_order").alias("last_order"),
+    )
     attrs = customers.select(F.col("customer_key").alias("__ck"), "customer_number",
                              "first_name", "last_name", "birthdate")
     j = lookup_join(per_key, attrs, "customer_key", "__ck")
@@ -119,18 +153,30 @@ def report_customers(fact: DataFrame, customers: DataFrame, as_of: dt.date) -> D
     )
 
 
-def report_products(fact: DataFrame, products: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row per product with a dated sale (and one NULL-key row for lines without product)."""
+def report_products(fact: DataFrame, products: DataFrame, as_of: dt.date, lines: int | None = None) -> DataFrame:
+    """One row per product with a dated sale (and one NULL-key row for lines without product).
+
+    ``lines`` is the rough number of rows of ``fact``, if known.
+    """
     unit = F.when((F.col("quantity") != 0) & F.col("sales_amount").isNotNull(),
                   F.col("sales_amount").cast("double") / F.col("quantity").cast("double"))
-    per_key = dated_lines(fact).groupBy("product_key").agg(
+    per_customer = mark_orders(dated_lines_by_order(fact, lines), "product_key").groupBy("product_key", "customer_key").agg(
         F.min("order_date").alias("first_sale"),
-        F.max("order_date").alias("last_sale_date"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_customers"),
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        F.avg(unit).alias("__avg_price"),
+        F.max("order_date").alias("last_sale"),
+        F.sum("new_order").alias("orders"),
+        F.sum("sales_amount").alias("sales"),
+        F.sum("quantity").alias("units"),
+        F.sum(unit).alias("prices"),
+        F.count(unit).alias("priced"),
+    )
+    per_key = per_customer.groupBy("product_key").agg(
+        F.min("first_sale").alias("first_sale"),
+        F.max("last_sale").alias("last_sale_date"),
+        F.sum("orders").alias("total_orders"),
+        F.count("customer_key").alias("total_customers"),
+        F.sum("sales").alias("total_sales"),
+        F.sum("units").alias("total_quantity"),
+        F.try_divide(F.sum("prices"), F.sum("priced")).alias("__avg_price"),
     )
     attrs = products.select(F.col("product_key").alias("__pk"), "product_name", "category",
                             "subcategory", "cost")

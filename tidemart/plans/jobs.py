@@ -50,6 +50,10 @@ class Star:
     products: DataFrame
     fact: DataFrame
 
+    def sales_lines(self) -> int:
+        """Rows of the sales table, read from its files' footers; the fact has about as many."""
+        return self.silver["crm_sales_details"].count()
+
 
 def build_silver_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORTING_DATE) -> dict[str, DataFrame]:
     return S.build_silver(read_bronze(spark, tables_dir), as_of)
@@ -208,12 +212,12 @@ def fact_sales(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORTING_
 
 def report_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORTING_DATE) -> DataFrame:
     st = build_star(spark, tables_dir, as_of)
-    return R.report_customers(st.fact, st.customers, as_of)
+    return R.report_customers(st.fact, st.customers, as_of, st.sales_lines())
 
 
 def report_products(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORTING_DATE) -> DataFrame:
     st = build_star(spark, tables_dir, as_of)
-    return R.report_products(st.fact, st.products, as_of)
+    return R.report_products(st.fact, st.products, as_of, st.sales_lines())
 
 
 def sales_with_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORTING_DATE) -> DataFrame:

@@ -123,8 +123,8 @@ def gold_publish(spark: SparkSession, silver_tables: dict[str, DataFrame], wareh
         s["crm_sales_details"], products, customers), run_id)
     fact = warehouse.read_written(w_fact)
     writes = [w_cust, w_prod, w_fact, *warehouse.write_all("gold", {
-        "report_customers": reports.report_customers(fact, customers, as_of),
-        "report_products": reports.report_products(fact, products, as_of)}, run_id)]
+        "report_customers": reports.report_customers(fact, customers, as_of, w_fact.rows),
+        "report_products": reports.report_products(fact, products, as_of, w_fact.rows)}, run_id)]
     warehouse.commit("gold", run_id, writes)
     return spark.createDataFrame([(w.table_name, w.rows) for w in writes], GOLD_SUMMARY)
 
