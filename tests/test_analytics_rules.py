@@ -189,6 +189,18 @@ def test_monthly_category_and_country_sales(spark):
         ("Germany", 20, 1, 1), ("n/a", 7, 1, 1), (None, 5, 1, 2)}
 
 
+def test_country_sales_hold_each_order_once(spark, monkeypatch):
+    monkeypatch.setattr(R, "TASK_LINES", 20)
+    f = order_lines(spark)
+    customers = spark.createDataFrame([(k, "Germany" if k % 3 else None) for k in range(1, 9)],
+                                      "customer_key bigint, country string")
+    sales = CU.customer_country_sales(f, customers)
+    assert "Expand" not in sales._jdf.queryExecution().executedPlan().toString()
+    expected = f.join(customers, "customer_key", "left").groupBy("country").agg(
+        F.sum("sales_amount"), F.count_distinct("customer_key"), F.count_distinct("order_number"))
+    assert {tuple(r) for r in sales.collect()} == {tuple(r) for r in expected.collect()}
+
+
 def test_orphan_checks_keep_null_keys(spark):
     dim = spark.createDataFrame([(1,)], "customer_key bigint")
     f = fact(spark, [("a", 1, 1), ("b", 1, None), ("c", 1, 3), ("c", 1, 3)]).select(*FACT_COLUMNS)

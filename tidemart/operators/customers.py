@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.dates import months_between_calendar
 from tidemart.operators.reports import customer_segment
 from tidemart.operators.joins import lookup_join
-from tidemart.operators.reports import dated_lines
+from tidemart.operators.reports import dated_lines, dated_lines_by_order, mark_orders
 
 
 def customer_spending(fact: DataFrame) -> DataFrame:
@@ -58,14 +58,19 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
         (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "total_sales")
 
 
-def customer_country_sales(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_country_sales(fact: DataFrame, customers: DataFrame, lines: int | None = None) -> DataFrame:
     """Sales, customers and orders per customer country over dated lines; no country is a NULL row.
 
     Lines are first summed per customer and order, so that only those sums meet the
-    dimension; an order with lines in two countries counts in both.
+    dimension; an order with lines in two countries counts in both. ``lines`` is the
+    rough number of rows of ``fact``, if known.
     """
-    per_order = dated_lines(fact).groupBy("customer_key", "order_number").agg(F.sum("sales_amount").alias("sales"))
+    per_order = (dated_lines_by_order(fact, lines).groupBy("customer_key", "order_number")
+                 .agg(F.sum("sales_amount").alias("sales")))
     countries = customers.select(F.col("customer_key").alias("__ck"), "country")
-    return (lookup_join(per_order, countries, "customer_key", "__ck").groupBy("country")
-            .agg(F.sum("sales").alias("total_sales"), F.count_distinct("customer_key").alias("total_customers"),
-                 F.count_distinct("order_number").alias("total_orders")))
+    per_customer = (mark_orders(lookup_join(per_order, countries, "customer_key", "__ck"), "country")
+                    .groupBy("country", "customer_key")
+                    .agg(F.sum("sales").alias("sales"), F.sum("new_order").alias("orders")))
+    return per_customer.groupBy("country").agg(
+        F.sum("sales").alias("total_sales"), F.count("customer_key").alias("total_customers"),
+        F.sum("orders").alias("total_orders"))

@@ -239,7 +239,7 @@ def monthly_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_country_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales, customers and orders per customer country."""
     st = build_star(spark, tables_dir)
-    return CU.customer_country_sales(st.fact, st.customers)
+    return CU.customer_country_sales(st.fact, st.customers, st.sales_lines())
 
 
 def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
