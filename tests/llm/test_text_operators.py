@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 import tokenizers
 
-from tidemart.llm import decontamination, near_duplicates, quality_rules, secret_scan, token_ledger, word_bpe
+from tidemart.llm import decontamination, near_duplicates, quality_rules, secret_scan, shingles, token_ledger, word_bpe
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -64,6 +64,12 @@ def test_near_duplicates_match_all_pairs(spark, texts):
         i: (len(sets[i]), label[i], label[i] == i) for i in sets}
 
 
+def test_first_batch_may_hold_only_empty_texts(monkeypatch):
+    monkeypatch.setattr(shingles, "POWERS", shingles.Powers())
+    hashes, bounds = shingles.shingles(*shingles.utf8(pa.array(["", None])))
+    assert not len(hashes) and bounds.tolist() == [0, 0, 0]
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f")],
                                  "doc_id long, text string")

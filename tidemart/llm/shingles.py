@@ -107,6 +107,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     without words has none.
     """
     starts, ends = word_spans(data, offsets)
+    POWERS.until(WORDS_PER_SHINGLE)  # texts may all be empty
     sums = prefix_sums(data, _FOLDED)
     words = mix((sums[ends] - sums[starts]) * POWERS.down[starts] + (ends - starts).astype(np.uint64))
     bounds = np.searchsorted(starts, offsets)
