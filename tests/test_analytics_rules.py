@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tidemart.compare import multiset_diff
 from tidemart.functions.numbers import percent_label
 from tidemart.operators import customers as CU
 from tidemart.operators import products as PR
@@ -124,6 +125,18 @@ def test_reports_hold_each_line_once(spark, monkeypatch):
                 == {tuple(r) for r in expected.collect()})
 
 
+def test_both_reports_from_one_pass_over_the_fact(spark):
+    f = order_lines(spark)
+    customers, products = spark.createDataFrame([], DIM_C), spark.createDataFrame([], DIM_P)
+    per_customer, per_product = R.customer_and_product_totals(f)
+    for shared, alone in (
+            (R.report_customers(f, customers, AS_OF, totals=per_customer), R.report_customers(f, customers, AS_OF)),
+            (R.report_products(f, products, AS_OF, totals=per_product), R.report_products(f, products, AS_OF))):
+        assert "Window" not in shared._jdf.queryExecution().executedPlan().toString()
+        assert shared.dtypes == alone.dtypes
+        assert multiset_diff(shared.collect(), alone.collect()) == ([], [])
+
+
 def test_percent_labels(spark):
     df = spark.createDataFrame([(12.5,), (100.0,), (3.0749,), (3.075,), (None,), (0.0,), (-1.005,)], "s double")
     got = [r[0] for r in df.select(percent_label(F.col("s"))).collect()]

@@ -8,6 +8,7 @@ by key and attributes, because the surrogate key is unique in its dimension.
 Distinct orders are counted where all lines of an order lie in one partition of
 bounded size. Counting them together with distinct products or customers in one
 aggregation would hold several copies of every line of a task in memory.
+The totals per customer and product that follow serve either report, or both at once.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from tidemart.functions import codes
 from tidemart.functions.dates import months_between_calendar, years_between_calendar
 from tidemart.functions.numbers import ratio_or
 from tidemart.operators.joins import lookup_join
+from tidemart.session import stored
 
 # Sales lines that one task groups by order.
-TASK_LINES = 500_000
+TASK_LINES = 250_000
 
 
 def dated_lines(fact: DataFrame) -> DataFrame:
@@ -42,10 +44,10 @@ def dated_lines_by_order(fact: DataFrame, lines: int | None = None) -> DataFrame
     return dated_lines(fact).repartition(parts, "order_number")
 
 
-def mark_orders(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``new_order``: 1 on one row of each order of each ``key``, else 0, so that its sum counts distinct orders."""
+def mark_orders(rows: DataFrame, key: str, name: str = "new_order") -> DataFrame:
+    """Add ``name``: 1 on one row of each order of each ``key``, else 0, so that its sum counts distinct orders."""
     place = F.row_number().over(Window.partitionBy(key, "order_number").orderBy("order_number"))
-    return rows.withColumn("new_order", ((place == 1) & F.col("order_number").isNotNull()).cast("int"))
+    return rows.withColumn(name, ((place == 1) & F.col("order_number").isNotNull()).cast("int"))
 
 
 def full_name(first: Column, last: Column) -> Column:
@@ -106,26 +108,48 @@ def sales_with_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     return lookup_join(lines, attrs, "product_key", "__pk")
 
 
-def report_customers(fact: DataFrame, customers: DataFrame, as_of: dt.date, lines: int | None = None) -> DataFrame:
-    """One row per customer with a dated sale (and one NULL-key row for lines without customer).
-
-    ``lines`` is the rough number of rows of ``fact``, if known.
-    """
-    per_product = mark_orders(dated_lines_by_order(fact, lines), "customer_key").groupBy("customer_key", "product_key").agg(
-        F.sum("new_order").alias("orders"),
-        F.sum("sales_amount").alias("sales"),
-        F.sum("quantity").alias("units"),
+def pair_totals(fact: DataFrame, lines: int | None = None) -> DataFrame:
+    """Totals of the dated lines per customer and product, each order counted once per customer and once per product."""
+    marked = mark_orders(mark_orders(dated_lines_by_order(fact, lines), "customer_key", "customer_orders"),
+                         "product_key", "product_orders")
+    unit = F.when((F.col("quantity") != 0) & F.col("sales_amount").isNotNull(),
+                  F.col("sales_amount").cast("double") / F.col("quantity").cast("double"))
+    return marked.groupBy("customer_key", "product_key").agg(
+        F.sum("customer_orders").alias("customer_orders"),
+        F.sum("product_orders").alias("product_orders"),
+        F.sum("sales_amount").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
+        F.sum(unit).alias("prices"),
+        F.count(unit).alias("priced"),
     )
-    per_key = per_product.groupBy("customer_key").agg(
-        F.sum("orders").alias("total_orders"),
-        F.sum("sales").alias("total_sales"),
-        F.sum("units").alias("total_quantity"),
-        F.count("product_key").alias("total_products"),
-        F.min("first_order").alias("first_order"),
-        F.max("last_order").alias("last_order"),
-    )
+
+
+def merged_pairs() -> list[Column]:
+    """Aggregates that merge the rows of ``pair_totals`` of one customer or one product."""
+    sums = ("customer_orders", "product_orders", "total_sales", "total_quantity", "prices", "priced")
+    return [*(F.sum(c).alias(c) for c in sums),
+            F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"),
+            F.count("customer_key").alias("total_customers"), F.count("product_key").alias("total_products")]
+
+
+def customer_and_product_totals(fact: DataFrame, lines: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Totals per customer and totals per product from one pass over ``fact``, stored for both reports."""
+    keys = ["customer_key", "product_key"]
+    totals = stored(pair_totals(fact, lines).groupingSets([[key] for key in keys], *keys)
+                    .agg(F.grouping("product_key").alias("of_customer"), *merged_pairs()), "report-totals")
+    return totals.where("of_customer = 1"), totals.where("of_customer = 0")
+
+
+def report_customers(fact: DataFrame, customers: DataFrame, as_of: dt.date, lines: int | None = None,
+                     totals: DataFrame | None = None) -> DataFrame:
+    """One row per customer with a dated sale (and one NULL-key row for lines without customer).
+
+    ``lines`` is the rough number of rows of ``fact``, if known. ``totals`` are the matching ones
+    of ``customer_and_product_totals``; without them they are computed from ``fact``.
+    """
+    per_key = pair_totals(fact, lines).groupBy("customer_key").agg(*merged_pairs()) if totals is None else totals
     attrs = customers.select(F.col("customer_key").alias("__ck"), "customer_number",
                              "first_name", "last_name", "birthdate")
     j = lookup_join(per_key, attrs, "customer_key", "__ck")
@@ -135,7 +159,7 @@ def report_customers(fact: DataFrame, customers: DataFrame, as_of: dt.date, line
         "customer_key", "customer_number",
         full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"),
         age.alias("customer_age"),
-        "last_order", "total_quantity", "total_products", "total_orders", "total_sales",
+        "last_order", "total_quantity", "total_products", F.col("customer_orders").alias("total_orders"), "total_sales",
         lifespan.alias("lifespan"),
     )
     return out.select(
@@ -153,42 +177,25 @@ def report_customers(fact: DataFrame, customers: DataFrame, as_of: dt.date, line
     )
 
 
-def report_products(fact: DataFrame, products: DataFrame, as_of: dt.date, lines: int | None = None) -> DataFrame:
+def report_products(fact: DataFrame, products: DataFrame, as_of: dt.date, lines: int | None = None,
+                    totals: DataFrame | None = None) -> DataFrame:
     """One row per product with a dated sale (and one NULL-key row for lines without product).
 
-    ``lines`` is the rough number of rows of ``fact``, if known.
+    ``lines`` is the rough number of rows of ``fact``, if known. ``totals`` are the matching ones
+    of ``customer_and_product_totals``; without them they are computed from ``fact``.
     """
-    unit = F.when((F.col("quantity") != 0) & F.col("sales_amount").isNotNull(),
-                  F.col("sales_amount").cast("double") / F.col("quantity").cast("double"))
-    per_customer = mark_orders(dated_lines_by_order(fact, lines), "product_key").groupBy("product_key", "customer_key").agg(
-        F.min("order_date").alias("first_sale"),
-        F.max("order_date").alias("last_sale"),
-        F.sum("new_order").alias("orders"),
-        F.sum("sales_amount").alias("sales"),
-        F.sum("quantity").alias("units"),
-        F.sum(unit).alias("prices"),
-        F.count(unit).alias("priced"),
-    )
-    per_key = per_customer.groupBy("product_key").agg(
-        F.min("first_sale").alias("first_sale"),
-        F.max("last_sale").alias("last_sale_date"),
-        F.sum("orders").alias("total_orders"),
-        F.count("customer_key").alias("total_customers"),
-        F.sum("sales").alias("total_sales"),
-        F.sum("units").alias("total_quantity"),
-        F.try_divide(F.sum("prices"), F.sum("priced")).alias("__avg_price"),
-    )
+    per_key = pair_totals(fact, lines).groupBy("product_key").agg(*merged_pairs()) if totals is None else totals
     attrs = products.select(F.col("product_key").alias("__pk"), "product_name", "category",
                             "subcategory", "cost")
     j = lookup_join(per_key, attrs, "product_key", "__pk")
-    lifespan = months_between_calendar(F.col("first_sale"), F.col("last_sale_date"))
-    j = j.withColumn("lifespan", lifespan)
+    lifespan = months_between_calendar(F.col("first_order"), F.col("last_order"))
+    j = j.withColumn("lifespan", lifespan).withColumnsRenamed({"last_order": "last_sale_date", "product_orders": "total_orders"})
     return j.select(
         "product_key", "product_name", "category", "subcategory", "cost", "last_sale_date",
         months_between_calendar(F.col("last_sale_date"), F.lit(as_of)).alias("recency_in_months"),
         product_segment(F.col("total_sales")).alias("product_segment"),
         "lifespan", "total_orders", "total_sales", "total_quantity", "total_customers",
-        F.round(F.col("__avg_price"), 1).alias("average_selling_price"),
+        F.round(F.try_divide(F.col("prices"), F.col("priced")), 1).alias("average_selling_price"),
         ratio_or(F.col("total_sales"), F.col("total_orders"), F.lit(0).cast("bigint"))
         .cast("bigint").alias("average_order_revenue"),
         ratio_or(F.col("total_sales"), F.col("lifespan"), F.col("total_sales"))

@@ -110,7 +110,8 @@ def gold_publish(spark: SparkSession, silver_tables: dict[str, DataFrame], wareh
     """Build and publish the star schema and both reports from one silver snapshot.
 
     The fact is built from the dimension tables as written in this run, so its
-    surrogate keys agree with the published dimensions. Returns ``table_name, rows``.
+    surrogate keys agree with the published dimensions. Both reports share one pass
+    over the fact. Returns ``table_name, rows``.
     """
     s = {k: v.drop("dwh_create_date") if "dwh_create_date" in v.columns else v
          for k, v in silver_tables.items()}
@@ -122,9 +123,10 @@ def gold_publish(spark: SparkSession, silver_tables: dict[str, DataFrame], wareh
     w_fact = warehouse.write("gold", "fact_sales", star.fact_sales(
         s["crm_sales_details"], products, customers), run_id)
     fact = warehouse.read_written(w_fact)
+    per_customer, per_product = reports.customer_and_product_totals(fact, w_fact.rows)
     writes = [w_cust, w_prod, w_fact, *warehouse.write_all("gold", {
-        "report_customers": reports.report_customers(fact, customers, as_of, w_fact.rows),
-        "report_products": reports.report_products(fact, products, as_of, w_fact.rows)}, run_id)]
+        "report_customers": reports.report_customers(fact, customers, as_of, w_fact.rows, per_customer),
+        "report_products": reports.report_products(fact, products, as_of, w_fact.rows, per_product)}, run_id)]
     warehouse.commit("gold", run_id, writes)
     return spark.createDataFrame([(w.table_name, w.rows) for w in writes], GOLD_SUMMARY)
 
