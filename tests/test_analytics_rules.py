@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemart.compare import multiset_diff
@@ -125,6 +126,25 @@ def test_reports_hold_each_line_once(spark, monkeypatch):
                 == {tuple(r) for r in expected.collect()})
 
 
+@pytest.mark.parametrize("key_lines", [5, 60, 100_000])
+def test_keys_with_many_lines_count_like_others(spark, monkeypatch, key_lines):
+    monkeypatch.setattr(R, "KEY_LINES", key_lines)
+    f = order_lines(spark).unionByName(fact(spark, [(None, 1, 1, D(2001, 1, 1), None, None, 5, 0, 5)] * 3))
+    for key, other in (("customer_key", "product_key"), ("product_key", "customer_key")):
+        totals = R.key_totals(f, key, other, "others").select(key, "total_orders", "others", "total_sales", "priced")
+        priced = F.count(F.when(F.col("quantity") != 0, 1))
+        expected = f.groupBy(key).agg(F.count_distinct("order_number"), F.count_distinct(other), F.sum("sales_amount"), priced)
+        assert multiset_diff(totals.collect(), expected.collect()) == ([], [])
+
+
+def test_a_report_moves_its_lines_once(spark):
+    f = order_lines(spark)
+    for key, other in (("customer_key", "product_key"), ("product_key", "customer_key")):
+        plan = R.key_totals(f, key, other, "others")._jdf.queryExecution().executedPlan().toString()
+        below_totals = plan[plan.rindex("HashAggregate"):]
+        assert below_totals.count("Exchange") == 1 and "REPARTITION_BY_NUM" in below_totals
+
+
 def test_both_reports_from_one_pass_over_the_fact(spark):
     f = order_lines(spark)
     customers, products = spark.createDataFrame([], DIM_C), spark.createDataFrame([], DIM_P)

report_customers: keep each customer's lines together instead of moving them three times

Symptom: report_customers shuffled 335 MB for 70 MB of tables: all sales lines by order, then by customer and product, then partial totals by customer.
Evidence: The three exchanges wrote 124, 150 and 43 MB over 6 million lines, although almost every customer's lines fit in one task, where orders and products can both be counted.
Fix: Lines are shuffled once by customer. Customers with more than 10,000 lines, found by a count beforehand, are spread by order, so no task waits for one customer.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 836 -> 904 s, shuffle 3.88 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.01 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 508 -> 728 MB; at 6 GB of input CPU 4826 -> 4048 s, shuffle 35.82 -> 20.18 GB, spill 0.52 -> 0.79 GB, read 4.27 -> 6.00 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 1680 -> 1680 MB; with hot keys, at 1 GB of input CPU 914 -> 1056 s, shuffle 3.52 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.00 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 508 -> 694 MB.

@@ -9,6 +9,8 @@ Distinct orders are counted where all lines of an order lie in one partition of
 bounded size. Counting them together with distinct products or customers in one
 aggregation would hold several copies of every line of a task in memory.
 The totals per customer and product that follow serve either report, or both at once.
+One report alone keeps all lines of a key together, where its orders and its products or
+customers are both counted; only a key with more lines than fit a task is spread by order.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from tidemart.session import stored
 
 # Sales lines that one task groups by order.
 TASK_LINES = 250_000
+# Sales lines of one customer or product that are kept together in one task.
+KEY_LINES = 10_000
 
 
 def dated_lines(fact: DataFrame) -> DataFrame:
@@ -34,20 +38,40 @@ def dated_lines(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("order_date").isNotNull())
 
 
-def dated_lines_by_order(fact: DataFrame, lines: int | None = None) -> DataFrame:
+def keys_with_many_lines(fact: DataFrame, key: str) -> list[int | None]:
+    """Each ``key``, NULL included, with more than ``KEY_LINES`` lines; there are at most 25 for every task."""
+    return [row[0] for row in fact.groupBy(key).count().where(F.col("count") > KEY_LINES).select(key).collect()]
+
+
+def dated_lines_by_order(fact: DataFrame, lines: int | None = None, key: str | None = None) -> DataFrame:
     """Dated lines with each order in one partition, and about ``TASK_LINES`` lines in a partition.
 
     ``lines`` is the rough number of rows of ``fact``, which is counted where it is not given.
+    With ``key``, all lines of a key are in one partition and ``spread`` is NULL. A key with more
+    than ``KEY_LINES`` lines has each of its orders in one partition, and their hash in ``spread``.
     """
     rows = fact.count() if lines is None else lines
     parts = max(fact.sparkSession.sparkContext.defaultParallelism, ceil(rows / TASK_LINES))
-    return dated_lines(fact).repartition(parts, "order_number")
+    if key is None:
+        return dated_lines(fact).repartition(parts, "order_number")
+    large = keys_with_many_lines(fact, key)
+    if not large:
+        return dated_lines(fact).repartition(parts, key).withColumn("spread", F.lit(None).cast("int"))
+    is_large = (F.when(F.col(key).isNull(), F.lit(None in large))
+                .otherwise(F.col(key).isin([k for k in large if k is not None])))
+    spread = F.when(is_large, F.hash("order_number"))
+    return dated_lines(fact).repartition(parts, key, spread).withColumn("spread", spread)
+
 
+def mark_first(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: 1 on one row of each ``value`` of the same ``keys``, else 0; a NULL value has no such row."""
+    place = F.row_number().over(Window.partitionBy(*keys, value).orderBy(value))
+    return rows.withColumn(name, ((place == 1) & F.col(value).isNotNull()).cast("int"))
 
-def mark_orders(rows: DataFrame, key: str, name: str = "new_order") -> DataFrame:
-    """Add ``name``: 1 on one row of each order of each ``key``, else 0, so that its sum counts distinct orders."""
-    place = F.row_number().over(Window.partitionBy(key, "order_number").orderBy("order_number"))
-    return rows.withColumn(name, ((place == 1) & F.col("order_number").isNotNull()).cast("int"))
+
+def mark_orders(rows: DataFrame, *keys: str, name: str = "new_order") -> DataFrame:
+    """Add ``name``: 1 on one row of each order of the same ``keys``, else 0, so that its sum counts distinct orders."""
+    return mark_first(rows, list(keys), "order_number", name)
 
 
 def full_name(first: Column, last: Column) -> Column:
@@ -108,30 +132,47 @@ def sales_with_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     return lookup_join(lines, attrs, "product_key", "__pk")
 
 
-def pair_totals(fact: DataFrame, lines: int | None = None) -> DataFrame:
-    """Totals of the dated lines per customer and product, each order counted once per customer and once per product."""
-    marked = mark_orders(mark_orders(dated_lines_by_order(fact, lines), "customer_key", "customer_orders"),
-                         "product_key", "product_orders")
+def line_totals() -> list[Column]:
+    """Aggregates of sales lines: sales, quantity, first and last order date, and the sum and number of unit prices."""
     unit = F.when((F.col("quantity") != 0) & F.col("sales_amount").isNotNull(),
                   F.col("sales_amount").cast("double") / F.col("quantity").cast("double"))
+    return [F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"),
+            F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"),
+            F.sum(unit).alias("prices"), F.count(unit).alias("priced")]
+
+
+def merged_totals() -> list[Column]:
+    """Aggregates that merge rows of ``line_totals``."""
+    return [*(F.sum(c).alias(c) for c in ("total_sales", "total_quantity", "prices", "priced")),
+            F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order")]
+
+
+def key_totals(fact: DataFrame, key: str, other: str, others: str, lines: int | None = None) -> DataFrame:
+    """Totals of the dated lines per ``key``: ``total_orders``, distinct ``other`` keys as ``others``, and ``line_totals``.
+
+    A task that holds all lines of a key sends one row for it. Of a key that is spread by
+    order, it sends one row per ``other`` key, since several tasks may meet the same one.
+    """
+    marked = mark_first(mark_orders(dated_lines_by_order(fact, lines, key), key, "spread"), [key, "spread"], other, "new_other")
+    partial = marked.groupBy(key, F.when(F.col("spread").isNotNull(), F.col(other)).alias("met")).agg(
+        F.sum("new_order").alias("orders"), F.sum("new_other").alias("others"), *line_totals())
+    return partial.groupBy(key).agg(
+        F.sum("orders").alias("total_orders"),
+        F.sum(F.when(F.col("met").isNotNull(), 1).otherwise(F.col("others"))).alias(others), *merged_totals())
+
+
+def pair_totals(fact: DataFrame, lines: int | None = None) -> DataFrame:
+    """Totals of the dated lines per customer and product, each order counted once per customer and once per product."""
+    marked = mark_orders(mark_orders(dated_lines_by_order(fact, lines), "customer_key", name="customer_orders"),
+                         "product_key", name="product_orders")
     return marked.groupBy("customer_key", "product_key").agg(
-        F.sum("customer_orders").alias("customer_orders"),
-        F.sum("product_orders").alias("product_orders"),
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        F.min("order_date").alias("first_order"),
-        F.max("order_date").alias("last_order"),
-        F.sum(unit).alias("prices"),
-        F.count(unit).alias("priced"),
-    )
+        F.sum("customer_orders").alias("customer_orders"), F.sum("product_orders").alias("product_orders"), *line_totals())
 
 
 def merged_pairs() -> list[Column]:
     """Aggregates that merge the rows of ``pair_totals`` of one customer or one product."""
-    sums = ("customer_orders", "product_orders", "total_sales", "total_quantity", "prices", "priced")
-    return [*(F.sum(c).alias(c) for c in sums),
-            F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"),
-            F.count("customer_key").alias("total_customers"), F.count("product_key").alias("total_products")]
+    return [F.sum("customer_orders").alias("customer_orders"), F.sum("product_orders").alias("product_orders"),
+            F.count("customer_key").alias("total_customers"), F.count("product_key").alias("total_products"), *merged_totals()]
 
 
 def customer_and_product_totals(fact: DataFrame, lines: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -139,7 +180,8 @@ def customer_and_product_totals(fact: DataFrame, lines: int | None = None) -> tu
     keys = ["customer_key", "product_key"]
     totals = stored(pair_totals(fact, lines).groupingSets([[key] for key in keys], *keys)
                     .agg(F.grouping("product_key").alias("of_customer"), *merged_pairs()), "report-totals")
-    return totals.where("of_customer = 1"), totals.where("of_customer = 0")
+    return (totals.where("of_customer = 1").withColumnRenamed("customer_orders", "total_orders"),
+            totals.where("of_customer = 0").withColumnRenamed("product_orders", "total_orders"))
 
 
 def report_customers(fact: DataFrame, customers: DataFrame, as_of: dt.date, lines: int | None = None,
@@ -149,7 +191,7 @@ def report_customers(fact: DataFrame, customers: DataFrame, as_of: dt.date, line
     ``lines`` is the rough number of rows of ``fact``, if known. ``totals`` are the matching ones
     of ``customer_and_product_totals``; without them they are computed from ``fact``.
     """
-    per_key = pair_totals(fact, lines).groupBy("customer_key").agg(*merged_pairs()) if totals is None else totals
+    per_key = key_totals(fact, "customer_key", "product_key", "total_products", lines) if totals is None else totals
     attrs = customers.select(F.col("customer_key").alias("__ck"), "customer_number",
                              "first_name", "last_name", "birthdate")
     j = lookup_join(per_key, attrs, "customer_key", "__ck")
@@ -159,7 +201,7 @@ def report_customers(fact: DataFrame, customers: DataFrame, as_of: dt.date, line
         "customer_key", "customer_number",
         full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"),
         age.alias("customer_age"),
-        "last_order", "total_quantity", "total_products", F.col("customer_orders").alias("total_orders"), "total_sales",
+        "last_order", "total_quantity", "total_products", "total_orders", "total_sales",
         lifespan.alias("lifespan"),
     )
     return out.select(
@@ -184,12 +226,13 @@ def report_products(fact: DataFrame, products: DataFrame, as_of: dt.date, lines:
     ``lines`` is the rough number of rows of ``fact``, if known. ``totals`` are the matching ones
     of ``customer_and_product_totals``; without them they are computed from ``fact``.
     """
-    per_key = pair_totals(fact, lines).groupBy("product_key").agg(*merged_pairs()) if totals is None else totals
+    per_key = (pair_totals(fact, lines).groupBy("product_key").agg(*merged_pairs())
+               .withColumnRenamed("product_orders", "total_orders")) if totals is None else totals
     attrs = products.select(F.col("product_key").alias("__pk"), "product_name", "category",
                             "subcategory", "cost")
     j = lookup_join(per_key, attrs, "product_key", "__pk")
     lifespan = months_between_calendar(F.col("first_order"), F.col("last_order"))
-    j = j.withColumn("lifespan", lifespan).withColumnsRenamed({"last_order": "last_sale_date", "product_orders": "total_orders"})
+    j = j.withColumn("lifespan", lifespan).withColumnRenamed("last_order", "last_sale_date")
     return j.select(
         "product_key", "product_name", "category", "subcategory", "cost", "last_sale_date",
         months_between_calendar(F.col("last_sale_date"), F.lit(as_of)).alias("recency_in_months"),
