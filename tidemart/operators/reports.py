@@ -226,8 +226,7 @@ def report_products(fact: DataFrame, products: DataFrame, as_of: dt.date, lines:
     ``lines`` is the rough number of rows of ``fact``, if known. ``totals`` are the matching ones
     of ``customer_and_product_totals``; without them they are computed from ``fact``.
     """
-    per_key = (pair_totals(fact, lines).groupBy("product_key").agg(*merged_pairs())
-               .withColumnRenamed("product_orders", "total_orders")) if totals is None else totals
+    per_key = key_totals(fact, "product_key", "customer_key", "total_customers", lines) if totals is None else totals
     attrs = products.select(F.col("product_key").alias("__pk"), "product_name", "category",
                             "subcategory", "cost")
     j = lookup_join(per_key, attrs, "product_key", "__pk")
